@@ -231,6 +231,14 @@ def reader_visibility(effective: DataFrame, users: DataFrame, fact: DataFrame) -
                      .alias("visible_answers")))
 
 
+def effective_privileges_held(grants: DataFrame) -> DataFrame:
+    """Grants in force: (principal, privilege, securable) whose last change is a GRANT."""
+    securable = ["privilege", "securable_type", "catalog_name", "schema_name", "table_name"]
+    return (grants.groupBy("principal", *securable)
+            .agg(F.max_by("action", "change_id").alias("_last"))
+            .where(F.col("_last") == "GRANT").drop("_last"))
+
+
 def effective_privileges(grants: DataFrame, members: DataFrame) -> DataFrame:
     """Who can read or modify each table, replaying the grant history.
 
@@ -241,9 +249,7 @@ def effective_privileges(grants: DataFrame, members: DataFrame) -> DataFrame:
     PRIVILEGES instead of SELECT.
     """
     securable = ["privilege", "securable_type", "catalog_name", "schema_name", "table_name"]
-    held = (grants.groupBy("principal", *securable)
-            .agg(F.max_by("action", "change_id").alias("_last"))
-            .where(F.col("_last") == "GRANT").drop("_last"))
+    held = effective_privileges_held(grants)
     via_group = (members.select(F.col("principal").alias("_member"), "group_name")
                  .join(held, F.col("group_name") == held.principal)
                  .select(F.col("_member").alias("principal"), *securable))
