@@ -17,7 +17,7 @@ import io
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -129,13 +129,38 @@ def file_headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     found as the earliest line of the split that starts at offset 0.
     """
     lines = (spark.read.text(list(paths))
-             .select(F.col("_metadata.file_path").alias("file"),
+             .select(decode_path(F.col("_metadata.file_path")).alias("file"),
                      F.col("_metadata.file_block_start").alias("_start"),
                      F.monotonically_increasing_id().alias("_line"), "value"))
     return (lines.where(F.col("_start") == 0)
             .groupBy("file").agg(F.min_by("value", "_line").alias("header")))
 
 
+def decode_path(path: Column) -> Column:
+    """A file path as stored on disk: percent escapes decoded, ``+`` kept as is."""
+    return F.url_decode(F.regexp_replace(path, "[+]", "%2B"))
+
+
+def _without_file_scheme(path: str) -> str:
+    if path.startswith("file:"):
+        path = "/" + path[len("file:"):].lstrip("/")
+    return path.rstrip("/")
+
+
+def relocate(path: Column, physical_root: str | None, logical_root: str | None) -> Column:
+    """A file path re-rooted from ``physical_root`` to ``logical_root``.
+
+    Landed files are identified by their path under the landing root, so a
+    landing folder can move between storage locations without reloading.
+    """
+    path = decode_path(path)
+    if physical_root is None or logical_root is None:
+        return path
+    physical = _without_file_scheme(physical_root)
+    local = F.regexp_replace(path, "^file:/+", "/")
+    return F.concat(F.lit(logical_root.rstrip("/")), F.substring(local, len(physical) + 1, 1 << 30))
+
+
 def read_csv_files(spark: SparkSession, files: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Read files sharing one header as text columns, matched by header name."""
     schema = StructType([StructField(c, StringType()) for c in columns])
@@ -163,12 +188,9 @@ def read_landing(spark: SparkSession, paths: Sequence[str], types: Mapping[str,
     for header, files in groups.items():
         names = parse_header(header)
         raw = read_csv_files(spark, sorted(files), names)
-        path = F.col("_file")
-        if physical_root is not None and logical_root is not None:
-            path = F.concat(F.lit(logical_root.rstrip("/")),
-                            F.expr(f"substring(_file, {len(physical_root.rstrip('/')) + 1})"))
         parts.append(raw.select(*[F.col(n).cast(types.get(n, "string")).alias(n) for n in names],
-                                path.alias("source_file")))
+                                relocate(F.col("_file"), physical_root, logical_root)
+                                .alias("source_file")))
     merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     ordered = [c for c in types if c in merged.columns]
     extra = [c for c in merged.columns if c not in types and c != "source_file"]

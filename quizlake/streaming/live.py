@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from quizlake.functions.metrics import count_answered, outcome_int, pct_half_up_1dp
 from quizlake.operators.quality import LIVE_ANSWER_RULES, expect_or_drop, rule_failure_metrics
 from quizlake.sources.catalog import Lakehouse
-from quizlake.sources.landing import CSV_OPTIONS
+from quizlake.sources.landing import CSV_OPTIONS, relocate
 
 COUNTS_SCHEMA = "domain STRING, attempts BIGINT, answered BIGINT, correct BIGINT"
 QUALITY_LOG_SCHEMA = ("batch_id BIGINT, rule STRING, failed BIGINT, kept BIGINT")
@@ -38,7 +38,8 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, schema: StructTy
 
 
 def stream_landed_csv(spark: SparkSession, folder: str, pattern: str, schema: StructType,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, physical_root: str | None = None,
+                      logical_root: str | None = None) -> DataFrame:
     """New CSV files of one kind in a landing folder, with a fixed schema and path.
 
     Only files matching ``pattern`` are read (a landing folder may hold other
@@ -49,7 +50,8 @@ def stream_landed_csv(spark: SparkSession, folder: str, pattern: str, schema: St
     reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.csv(folder).withColumn("source_file", F.col("_metadata.file_path"))
+    return reader.csv(folder).withColumn(
+        "source_file", relocate(F.col("_metadata.file_path"), physical_root, logical_root))
 
 
 def drain_to_table(stream: DataFrame, lh: Lakehouse, table: str, checkpoint: str):
