@@ -26,10 +26,17 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "quizlake",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs assume."""
+                  shuffle_partitions: int = 8, driver_memory: str = "8g",
+                  extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs assume.
+
+    ``driver_memory`` matters in local mode only, where the driver JVM also
+    runs every task.
+    """
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.driver.memory", driver_memory)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**SESSION_DEFAULTS, **(extra or {})}.items():
         builder = builder.config(key, value)
