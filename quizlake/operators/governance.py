@@ -255,7 +255,9 @@ def effective_privileges(grants: DataFrame, members: DataFrame) -> DataFrame:
                  .select(F.col("_member").alias("principal"), *securable))
     holds = held.unionByName(via_group).distinct()
 
-    table_rights = (holds.where(F.col("securable_type") == "TABLE")
+    named_table = (F.col("securable_type") == "TABLE") & F.col("schema_name").isNotNull() \
+        & F.col("table_name").isNotNull()
+    table_rights = (holds.where(named_table)
                     .groupBy("principal", "catalog_name", "schema_name", "table_name")
                     .agg(F.bool_or(F.col("privilege").isin("SELECT", "ALL PRIVILEGES")).alias("_sel"),
                          F.bool_or(F.col("privilege").isin("MODIFY", "ALL PRIVILEGES")).alias("_mod")))
