@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
+import os
 from collections import Counter
 
+import duckdb
+
 
 def norm(value):
     if isinstance(value, float):
@@ -24,3 +28,13 @@ def norm(value):
 def bag(rows) -> Counter:
     """Rows as an order-insensitive multiset of normalised tuples."""
     return Counter(tuple(norm(v) for v in row) for row in rows)
+
+
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with every input table of ``folder`` registered under its name."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con

@@ -8,8 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck
-from helpers import bag
+from helpers import bag, duck
 from quizlake.plans import governed, models, pipeline, quiz, reports
 
 CASES = [
