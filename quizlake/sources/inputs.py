@@ -12,27 +12,32 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The raw inputs and their landing columns, in file order.
-RAW_COLUMNS = {
-    "learners": ["user_id", "display_name", "email", "region", "department", "is_owner",
-                 "phone", "source_file"],
-    "question_bank": ["question_id", "domain", "question", "options_json", "answer",
-                      "explanation", "concept", "source_file"],
-    "attempt_log": ["attempt_id", "user_id", "session_id", "mode", "question_id", "is_correct",
-                    "answered_at", "client", "source_file"],
-    "access_rules": ["principal_email", "allowed_region", "pii_access", "source_file"],
-    "app_answers": ["attempt_id", "principal", "session_id", "mode", "question_id", "domain",
-                    "is_correct", "answered_at"],
-    "quiz_sessions": ["session_id", "principal", "started_at"],
-    "quiz_responses": ["session_id", "position", "question_id", "chosen"],
-    "audit_events": ["event_id", "event_time", "service_name", "action_name", "user_identity",
-                     "request_params"],
-    "load_history": ["source_file", "table_name", "loaded_at"],
-    "column_tags": ["catalog_name", "schema_name", "table_name", "column_name", "tag_name",
-                    "tag_value"],
-    "privilege_grants": ["change_id", "action", "privilege", "securable_type", "catalog_name",
-                         "schema_name", "table_name", "principal", "changed_at"],
-    "group_members": ["principal", "group_name"],
+# Declared schemas of the inputs. Reading with a declared schema skips schema
+# inference on every read and fails fast when a producer changes a type.
+INPUT_SCHEMAS = {
+    "learners": "user_id BIGINT, display_name STRING, email STRING, region STRING, "
+                "department STRING, is_owner INT, phone STRING, source_file STRING",
+    "question_bank": "question_id BIGINT, domain STRING, question STRING, options_json STRING, "
+                     "answer INT, explanation STRING, concept STRING, source_file STRING",
+    "attempt_log": "attempt_id BIGINT, user_id BIGINT, session_id STRING, mode STRING, "
+                   "question_id BIGINT, is_correct INT, answered_at TIMESTAMP, client STRING, "
+                   "source_file STRING",
+    "access_rules": "principal_email STRING, allowed_region STRING, pii_access INT, "
+                    "source_file STRING",
+    "app_answers": "attempt_id STRING, principal STRING, session_id STRING, mode STRING, "
+                   "question_id BIGINT, domain STRING, is_correct INT, answered_at TIMESTAMP",
+    "quiz_sessions": "session_id STRING, principal STRING, started_at TIMESTAMP",
+    "quiz_responses": "session_id STRING, position INT, question_id BIGINT, chosen INT",
+    "audit_events": "event_id BIGINT, event_time TIMESTAMP, service_name STRING, "
+                    "action_name STRING, user_identity STRUCT<email: STRING>, "
+                    "request_params STRUCT<full_name_arg: STRING>",
+    "load_history": "source_file STRING, table_name STRING, loaded_at TIMESTAMP",
+    "column_tags": "catalog_name STRING, schema_name STRING, table_name STRING, "
+                   "column_name STRING, tag_name STRING, tag_value STRING",
+    "privilege_grants": "change_id BIGINT, action STRING, privilege STRING, "
+                        "securable_type STRING, catalog_name STRING, schema_name STRING, "
+                        "table_name STRING, principal STRING, changed_at TIMESTAMP",
+    "group_members": "principal STRING, group_name STRING",
 }
 
 # Landing input -> raw (bronze) table it loads into.
@@ -50,8 +55,11 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str,
                columns: Iterable[str] | None = None) -> DataFrame:
-    """Read one input table, optionally projected to ``columns``."""
-    df = spark.read.parquet(input_path(data_dir, name))
+    """Read one input table with its declared schema, optionally projected to ``columns``."""
+    reader = spark.read
+    if name in INPUT_SCHEMAS:
+        reader = reader.schema(INPUT_SCHEMAS[name])
+    df = reader.parquet(input_path(data_dir, name))
     if columns is not None:
         df = df.select(*columns)
     return df
