@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from quizlake.functions.text import mask_at_level, mask_phone, normalize_text, redact_email
 from quizlake.operators.ranking import rank_small
+from quizlake.session import cut_lineage
 
 EMAIL_TAG = "class.email_address"
 PHONE_TAG = "class.phone_number"
@@ -196,11 +197,14 @@ def reader_visibility(effective: DataFrame, users: DataFrame, fact: DataFrame) -
     """Per principal: clear emails or not, visible distinct users and their answers.
 
     Principals with an ``'ALL'`` rule see every user; their totals are one
-    scalar computed once. Regional principals are joined to users on region,
-    which yields at most (policy rows) x (users) pairs. Answers are counted
-    per user before that join.
+    scalar computed once, so no principal is paired with every user.
+    Regional principals are joined to users on region, which yields at most
+    (regional policy rows) x (users) pairs. Answers are counted per user
+    before that join.
     """
-    answers_per_user = fact.groupBy("user_id").agg(F.count(F.lit(1)).alias("_answers"))
+    # Per-user answer counts feed both the totals and the regional pairs; they
+    # are materialised once (one row per learner) so the answers are read once.
+    answers_per_user = cut_lineage(fact.groupBy("user_id").agg(F.count(F.lit(1)).alias("_answers")))
     user_ids = users.select("user_id").distinct()
     totals = (user_ids.join(answers_per_user, "user_id", "left")
               .agg(F.count(F.lit(1)).alias("_users"),
@@ -219,8 +223,9 @@ def reader_visibility(effective: DataFrame, users: DataFrame, fact: DataFrame) -
                     .groupBy("principal")
                     .agg(F.count(F.lit(1)).alias("_users"),
                          F.coalesce(F.sum("_answers"), F.lit(0)).alias("_answers")))
-    total_users = totals.select("_users").scalar()
-    total_answers = totals.select("_all_answers").scalar()
+    # One scalar subquery for both totals, so the answers are aggregated once.
+    both = totals.select(F.struct("_users", "_all_answers").alias("_t")).scalar()
+    total_users, total_answers = both.getField("_users"), both.getField("_all_answers")
     return (flags.join(per_regional, "principal", "left")
             .select("principal", "pii_clear",
                     F.when(F.col("_sees_all"), total_users)
