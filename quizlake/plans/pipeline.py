@@ -19,7 +19,7 @@ import datetime as dt
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quizlake.operators import accuracy as acc
@@ -108,6 +108,48 @@ def bronze_load(lh: Lakehouse, landed: Mapping[str, DataFrame],
     return report
 
 
+def load_landing_folder(lh: Lakehouse, table: str, paths: list[str], types: Mapping[str, str],
+                        physical_root: str | None = None, logical_root: str | None = None,
+                        loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Load new CSV files of one kind from a landing folder into a raw table.
+
+    Only files the load history does not list are read. The table is created
+    from the first file's header when absent and gains the columns later
+    headers add. Rows added are counted on the append itself. Returns one
+    report row: table, files and rows added, and rows the table then holds.
+    """
+    spark = lh.spark
+    lh.ensure("load_history", HISTORY_SCHEMA)
+    before = lh.read(table).count() if lh.exists(table) else 0
+    new = landing.new_landed_files(spark, paths, lh.read("load_history"), table, physical_root,
+                                   logical_root)
+    added = 0
+    if new:
+        files = [f for f, _ in new]
+        headers = landing.file_headers(spark, files)
+        if not lh.exists(table):
+            first = landing.parse_header(landing.first_line(spark, files[0]))
+            lh.ensure(table, ", ".join(f"`{c}` {types.get(c, 'string')}" for c in first)
+                      + ", `source_file` string")
+        have = set(lh.read(table).columns)
+        later = [c for h in headers for c in landing.parse_header(h) if c not in have]
+        lh.add_columns(table, [(c, types.get(c, "string")) for c in dict.fromkeys(later)])
+        rows = landing.read_landing(spark, paths, types, physical_root, logical_root, files=files)
+        target = lh.read(table).schema
+        counted = Observation("landing_load")
+        rows = rows.observe(counted, F.count(F.lit(1)).alias("rows"))
+        lh.append(rows.select(*[F.col(f.name).cast(f.dataType) if f.name in rows.columns
+                                else F.lit(None).cast(f.dataType).alias(f.name)
+                                for f in target.fields]), table)
+        added = int(counted.get["rows"])
+        stamp = loaded_at or _now()
+        lh.append(spark.createDataFrame([(p, table, stamp) for _, p in new], HISTORY_SCHEMA),
+                  "load_history")
+    return spark.createDataFrame([(table, len(new), added, before + added)],
+                                 "table_name STRING, files_added BIGINT, rows_added BIGINT, "
+                                 "rows_total BIGINT")
+
+
 # ------------------------------------------------------------------ silver
 
 def silver_clean(lh: Lakehouse, bronze: Mapping[str, DataFrame] | None = None,

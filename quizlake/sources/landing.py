@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import csv
 import io
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -122,18 +123,42 @@ def parse_header(line: str) -> list[str]:
     return next(csv.reader(io.StringIO(line)))
 
 
-def file_headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The header line of every file under ``paths`` (globs allowed).
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    Files are read as lines in parallel; a file's header is its first line,
-    found as the earliest line of the split that starts at offset 0.
-    """
-    lines = (spark.read.text(list(paths))
-             .select(decode_path(F.col("_metadata.file_path")).alias("file"),
-                     F.col("_metadata.file_block_start").alias("_start"),
-                     F.monotonically_increasing_id().alias("_line"), "value"))
-    return (lines.where(F.col("_start") == 0)
-            .groupBy("file").agg(F.min_by("value", "_line").alias("header")))
+
+def list_files(spark: SparkSession, patterns: Sequence[str]) -> list[str]:
+    """Files matching ``patterns`` (globs allowed), from file-system metadata only."""
+    found = []
+    for pattern in patterns:
+        hpath, fs = _hadoop_path(spark, pattern)
+        for status in fs.globStatus(hpath) or []:
+            if status.isFile():
+                found.append(status.getPath().toString())
+    return sorted(set(found))
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a file (its CSV header), reading nothing else."""
+    hpath, fs = _hadoop_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hpath), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
+def file_headers(spark: SparkSession, files: Sequence[str], threads: int = 16) -> dict[str, list[str]]:
+    """Files grouped by their header line: one line read per file, in parallel."""
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        headers = list(pool.map(lambda f: first_line(spark, f), files))
+    groups: dict[str, list[str]] = {}
+    for f, h in zip(files, headers):
+        groups.setdefault(h, []).append(f)
+    return groups
 
 
 def decode_path(path: Column) -> Column:
@@ -169,25 +194,24 @@ def read_csv_files(spark: SparkSession, files: Sequence[str], columns: Sequence[
 
 
 def read_landing(spark: SparkSession, paths: Sequence[str], types: Mapping[str, str],
-                 physical_root: str | None = None, logical_root: str | None = None) -> DataFrame:
+                 physical_root: str | None = None, logical_root: str | None = None,
+                 files: Sequence[str] | None = None) -> DataFrame:
     """Parse landed CSV files whose headers may differ, matching columns by name.
 
-    Files are grouped by header and each group is read apart (a multi-file
-    CSV read matches columns by position). Values are cast to ``types``
-    strictly, so text that does not fit an existing type fails the load;
-    columns unknown to ``types`` stay text. Missing columns are null.
-    ``source_file`` is the file path, re-rooted from ``physical_root`` to
-    ``logical_root`` when both are given.
+    ``files`` (or the files matching ``paths``) are grouped by header and each
+    group is read apart (a multi-file CSV read matches columns by position).
+    Values are cast to ``types`` strictly, so text that does not fit an
+    existing type fails the load; columns unknown to ``types`` stay text.
+    Missing columns are null. ``source_file`` is the file path, re-rooted from
+    ``physical_root`` to ``logical_root`` when both are given.
     """
-    groups: dict[str, list[str]] = {}
-    for row in file_headers(spark, paths).collect():
-        groups.setdefault(row.header, []).append(row.file)
-    if not groups:
+    files = list(files) if files is not None else list_files(spark, paths)
+    if not files:
         raise FileNotFoundError(f"no landed files under {list(paths)}")
     parts = []
-    for header, files in groups.items():
+    for header, group in file_headers(spark, files).items():
         names = parse_header(header)
-        raw = read_csv_files(spark, sorted(files), names)
+        raw = read_csv_files(spark, group, names)
         parts.append(raw.select(*[F.col(n).cast(types.get(n, "string")).alias(n) for n in names],
                                 relocate(F.col("_file"), physical_root, logical_root)
                                 .alias("source_file")))
@@ -195,3 +219,22 @@ def read_landing(spark: SparkSession, paths: Sequence[str], types: Mapping[str,
     ordered = [c for c in types if c in merged.columns]
     extra = [c for c in merged.columns if c not in types and c != "source_file"]
     return merged.select(*ordered, *extra, "source_file")
+
+
+def new_landed_files(spark: SparkSession, paths: Sequence[str], history: DataFrame, table_name: str,
+                     physical_root: str | None = None,
+                     logical_root: str | None = None) -> list[tuple[str, str]]:
+    """(file, recorded path) of landed files not yet loaded into ``table_name``.
+
+    Found before reading any data: the file listing is metadata, matched
+    against the load history by the same path the load records, so a run
+    reads only new files.
+    """
+    listed = list_files(spark, paths)
+    if not listed:
+        return []
+    names = spark.createDataFrame([(f,) for f in listed], "_file string")
+    named = names.select("_file", relocate(F.col("_file"), physical_root, logical_root)
+                         .alias("source_file"))
+    fresh = named.join(loaded_files(history, table_name), "source_file", "left_anti")
+    return sorted((r._file, r.source_file) for r in fresh.collect())

@@ -122,3 +122,24 @@ def test_live_refresh_resumes_without_double_counting(spark):
     failures = lh.read("live_quality_log").groupBy("rule").agg(F.sum("failed").alias("f")).collect()
     assert {r.rule: r.f for r in failures} == {"valid_is_correct": 1, "valid_question_id": 1,
                                                "valid_answered_at": 0}
+
+
+def test_landing_folder_loads_only_new_files(spark):
+    root = tempfile.mkdtemp(prefix="landing-test-")
+    lh = Lakehouse.for_run(spark, "folder")
+    _write(f"{root}/att", "attempts_1.csv", 'attempt_id,mode\n1,"exam"\n2,"practice"\n')
+    types = {"attempt_id": "bigint", "mode": "string", "client": "string"}
+    pattern = [f"{root}/att/attempts_*.csv"]
+    first = pipeline.load_landing_folder(lh, "bronze_attempts", pattern, types, root, "/landing").first()
+    assert (first.files_added, first.rows_added, first.rows_total) == (1, 2, 2)
+    again = pipeline.load_landing_folder(lh, "bronze_attempts", pattern, types, root, "/landing").first()
+    assert (again.files_added, again.rows_added, again.rows_total) == (0, 0, 2)
+    _write(f"{root}/att", "attempts_2.csv", 'attempt_id,mode,client\n3,"exam","web"\n')
+    _write(f"{root}/att", "attempts_1 (1).csv", 'attempt_id,mode\n1,"exam"\n2,"practice"\n')
+    third = pipeline.load_landing_folder(lh, "bronze_attempts", pattern, types, root, "/landing").first()
+    assert (third.files_added, third.rows_added, third.rows_total) == (2, 3, 5)
+    table = lh.read("bronze_attempts")
+    assert table.columns == ["attempt_id", "mode", "source_file", "client"]
+    assert {r.source_file for r in table.collect()} == {
+        "/landing/att/attempts_1.csv", "/landing/att/attempts_2.csv", "/landing/att/attempts_1 (1).csv"}
+    assert table.where("client = 'web'").count() == 1
