@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quizlake.functions.metrics import (count_answered, count_true, count_true_or_zero,
@@ -201,3 +201,23 @@ def approx_distinct_actors(answers: DataFrame, lg_k: int = 12) -> DataFrame:
                  F.count(F.lit(1)).alias("attempts"))
             .select("domain", F.hll_sketch_estimate("_sketch").cast("bigint").alias("actors"),
                     "attempts"))
+
+
+def learner_progress(fact: DataFrame) -> DataFrame:
+    """Weekly accuracy per learner and the change since the learner's previous active week.
+
+    Answers are first counted per (learner, week), so the window that looks
+    back one week runs over at most one row per week per learner, however
+    many answers a learner gives. Weeks start on Monday (UTC); answers
+    without a time are left out.
+    """
+    weekly = (fact.where(F.col("answered_at").isNotNull())
+              .groupBy("user_id", F.to_date(F.date_trunc("week", F.col("answered_at"))).alias("week_start"))
+              .agg(F.count(F.lit(1)).alias("attempts"),
+                   count_answered(F.col("is_correct")).alias("_answered"),
+                   count_true_or_zero(F.col("is_correct")).alias("correct"))
+              .select("user_id", "week_start", "attempts", "correct",
+                      pct_half_up_1dp("correct", "_answered").alias("accuracy_pct")))
+    previous = F.lag("accuracy_pct").over(Window.partitionBy("user_id").orderBy("week_start"))
+    return (weekly.withColumn("previous_pct", previous)
+            .withColumn("change_pct", F.round(F.col("accuracy_pct") - F.col("previous_pct"), 1)))

@@ -386,3 +386,19 @@ def approx_distinct_actors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct actors per domain (HLL sketches) with exact answer counts."""
     return acc.approx_distinct_actors(answer_union(Inputs(spark, data_dir)))
 
+
+
+def learner_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly accuracy of every learner and its change since the previous active week."""
+    return acc.learner_progress(history_facts(Inputs(spark, data_dir)))
+
+
+LEARNER_PROGRESS_SQL = with_ctes(HISTORY, f"""
+SELECT user_id, week_start, attempts, correct, accuracy_pct,
+       lag(accuracy_pct) OVER (PARTITION BY user_id ORDER BY week_start) AS previous_pct,
+       round(accuracy_pct - lag(accuracy_pct) OVER (PARTITION BY user_id ORDER BY week_start), 1)
+         AS change_pct
+FROM (SELECT user_id, CAST(date_trunc('week', answered_at) AS DATE) AS week_start,
+             count(*) AS attempts, count(*) FILTER (WHERE is_correct) AS correct,
+             {pct('count(*) FILTER (WHERE is_correct)', 'count(is_correct)')} AS accuracy_pct
+      FROM fact WHERE answered_at IS NOT NULL GROUP BY ALL) w""")

@@ -40,6 +40,7 @@ CASES = [
     (reports.hard_questions, reports.HARD_QUESTIONS_SQL),
     (reports.questions_below, reports.QUESTIONS_BELOW_SQL),
     (reports.weakest_domain, reports.WEAKEST_DOMAIN_SQL),
+    (reports.learner_progress, reports.LEARNER_PROGRESS_SQL),
     (governed.mask_email, governed.MASK_EMAIL_SQL),
     (governed.row_filter, governed.ROW_FILTER_SQL),
     (governed.governed_read, governed.GOVERNED_READ_SQL),
