@@ -12,6 +12,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quizlake.session import apply_session_defaults
+
 # Declared schemas of the inputs. Reading with a declared schema skips schema
 # inference on every read and fails fast when a producer changes a type.
 INPUT_SCHEMAS = {
@@ -66,9 +68,14 @@ def read_input(spark: SparkSession, data_dir: str, name: str,
 
 
 class Inputs:
-    """Lazy access to all input tables of one data folder."""
+    """Lazy access to all input tables of one data folder.
+
+    Times in the inputs are UTC; opening a folder pins the session settings
+    the jobs rely on (UTC session time zone, ANSI casts, adaptive execution).
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        apply_session_defaults(spark)
         self.spark = spark
         self.data_dir = data_dir
 
