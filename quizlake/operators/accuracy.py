@@ -221,3 +221,36 @@ def learner_progress(fact: DataFrame) -> DataFrame:
     previous = F.lag("accuracy_pct").over(Window.partitionBy("user_id").orderBy("week_start"))
     return (weekly.withColumn("previous_pct", previous)
             .withColumn("change_pct", F.round(F.col("accuracy_pct") - F.col("previous_pct"), 1)))
+
+
+def item_discrimination(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Classical discrimination index per question: upper-third minus lower-third accuracy.
+
+    Learners are scored by their overall accuracy on answers with an outcome.
+    The tertile cut points come from one approximate-percentile sketch
+    (mergeable, rank error at most 1/``accuracy``), used as a scalar, so no
+    task holds every score. Learners at or above the upper cut form the
+    upper group, those at or below the lower cut the lower group. A question
+    that strong and weak learners answer equally well scores near 0.
+    """
+    answered = fact.where(F.col("is_correct").isNotNull())
+    scores = (answered.groupBy("user_id")
+              .agg(F.avg(F.col("is_correct").cast("double")).alias("_score")))
+    cuts = scores.agg(F.percentile_approx("_score", [1 / 3, 2 / 3], accuracy).alias("_c")).scalar()
+    groups = scores.select(
+        "user_id",
+        F.when(F.col("_score") >= cuts[1], "upper").when(F.col("_score") <= cuts[0], "lower")
+        .alias("_group")).where(F.col("_group").isNotNull())
+    per = (answered.groupBy("user_id", "question_id")
+           .agg(F.count(F.lit(1)).alias("_n"), count_true_or_zero(F.col("is_correct")).alias("_k"))
+           .join(groups, "user_id")
+           .groupBy("question_id")
+           .agg(F.sum(F.when(F.col("_group") == "upper", F.col("_n"))).cast("bigint").alias("upper_answers"),
+                F.sum(F.when(F.col("_group") == "upper", F.col("_k"))).cast("bigint").alias("_uk"),
+                F.sum(F.when(F.col("_group") == "lower", F.col("_n"))).cast("bigint").alias("lower_answers"),
+                F.sum(F.when(F.col("_group") == "lower", F.col("_k"))).cast("bigint").alias("_lk")))
+    return per.select("question_id", "upper_answers", "lower_answers",
+                      pct_half_up_1dp("_uk", "upper_answers").alias("upper_pct"),
+                      pct_half_up_1dp("_lk", "lower_answers").alias("lower_pct"),
+                      F.round(pct_half_up_1dp("_uk", "upper_answers")
+                              - pct_half_up_1dp("_lk", "lower_answers"), 1).alias("discrimination"))

@@ -402,3 +402,8 @@ FROM (SELECT user_id, CAST(date_trunc('week', answered_at) AS DATE) AS week_star
              count(*) AS attempts, count(*) FILTER (WHERE is_correct) AS correct,
              {pct('count(*) FILTER (WHERE is_correct)', 'count(is_correct)')} AS accuracy_pct
       FROM fact WHERE answered_at IS NOT NULL GROUP BY ALL) w""")
+
+
+def item_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each question separates the strongest third of learners from the weakest."""
+    return acc.item_discrimination(history_facts(Inputs(spark, data_dir)))

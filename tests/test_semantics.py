@@ -231,3 +231,30 @@ def test_approximate_distinct_is_exact_when_small_and_close_when_large(spark):
     out = {r.domain: r for r in acc.approx_distinct_actors(small.unionByName(large)).collect()}
     assert out["a"].actors == 80 and out["a"].attempts == 80
     assert abs(out["b"].actors - 7000) / 7000 < 0.05 and out["b"].attempts == 20000
+
+
+def test_item_discrimination_matches_brute_force(spark):
+    # Made-up answers: 9 learners of rising skill, 2 questions.
+    rows = []
+    for u in range(9):
+        for i in range(6):
+            rows.append((u, 1, i < u * 6 // 9))       # question 1 tracks skill
+            rows.append((u, 2, i % 2 == 0))            # question 2 does not
+    rows.append((0, 1, None))
+    fact = spark.createDataFrame(rows, "user_id bigint, question_id bigint, is_correct boolean")
+    out = {r.question_id: r for r in acc.item_discrimination(fact).collect()}
+    scores = {}
+    for u, q, y in rows:
+        if y is not None:
+            scores.setdefault(u, []).append(y)
+    avg = {u: sum(v) / len(v) for u, v in scores.items()}
+    ordered = sorted(avg.values())
+    lo, hi = ordered[(len(ordered) - 1) // 3], ordered[(2 * len(ordered) - 1) // 3]
+    upper = {u for u, a in avg.items() if a >= hi}
+    lower = {u for u, a in avg.items() if a <= lo}
+    for q in (1, 2):
+        up = [y for u, qq, y in rows if qq == q and u in upper and y is not None]
+        low = [y for u, qq, y in rows if qq == q and u in lower and y is not None]
+        assert out[q].upper_answers == len(up) and out[q].lower_answers == len(low)
+        assert out[q].upper_pct == round(100 * sum(up) / len(up) + 1e-9, 1)
+    assert out[1].discrimination > 50 and abs(out[2].discrimination) < 20
