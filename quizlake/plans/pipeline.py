@@ -200,8 +200,14 @@ def gold_model(lh: Lakehouse) -> DataFrame:
     return acc.domain_rollup(lh.read("agg_domain_accuracy"))
 
 
-def register_enriched_view(lh: Lakehouse, catalog: str = D.CATALOG, schema: str = D.SCHEMA) -> DataFrame:
-    """``v_attempt_enriched``: answers joined to the user dimension as the bound reader sees it."""
+def register_enriched_view(lh: Lakehouse, catalog: str = D.CATALOG,
+                           schema: str = D.SCHEMA) -> DataFrame | None:
+    """``v_attempt_enriched``: answers joined to the user dimension as the bound reader sees it.
+
+    Registered once the fact table and the governed user view exist.
+    """
+    if not (lh.exists("fact_attempt") and lh.exists("dim_user_governed")):
+        return None
     return lh.view("v_attempt_enriched", f"""
         SELECT f.attempt_id, f.user_id, u.display_name, u.email, u.region, u.department,
                f.question_id, f.domain, f.is_correct, f.mode, f.answered_at

@@ -23,6 +23,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quizlake.session import new_work_dir
 
@@ -102,9 +103,15 @@ class Lakehouse:
         return True
 
     def append(self, df: DataFrame, table: str) -> None:
-        """Append ``df`` (matched by column name) to an existing table."""
-        columns = self.read(table).columns
-        df.select(*columns).write.mode("append").parquet(self.location(table))
+        """Append ``df`` to an existing table, columns matched by name and cast to its types.
+
+        The cast follows the session's ANSI setting, so a value that does not
+        fit the table's type fails the append instead of writing a file the
+        table cannot read.
+        """
+        target = self.read(table).schema
+        df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields]) \
+          .write.mode("append").parquet(self.location(table))
         self.spark.catalog.refreshTable(self.name(table))
 
     def add_columns(self, table: str, columns: Sequence[tuple[str, str]]) -> None:

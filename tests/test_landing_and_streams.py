@@ -143,3 +143,30 @@ def test_landing_folder_loads_only_new_files(spark):
     assert {r.source_file for r in table.collect()} == {
         "/landing/att/attempts_1.csv", "/landing/att/attempts_2.csv", "/landing/att/attempts_1 (1).csv"}
     assert table.where("client = 'web'").count() == 1
+
+
+def test_governance_survives_a_rebuild_of_the_user_dimension(spark):
+    # Made-up users, policy rows and tags.
+    lh = Lakehouse.for_run(spark, "govtest")
+    users = spark.createDataFrame([(1, "Ann", "ann@x.org", "North", "Ops", False),
+                                   (2, "Bo", "bo@x.org", "East", "Ops", False)],
+                                  "user_id bigint, display_name string, email string, region string, "
+                                  "department string, is_owner boolean")
+    rules = spark.createDataFrame([("r@x.org", "East", False)], "principal_email string, "
+                                                               "allowed_region string, pii_access boolean")
+    lh.replace(rules, "silver_access_control")
+    lh.replace(users, "dim_user")
+    tags = spark.createDataFrame([], "catalog_name string, schema_name string, table_name string, "
+                                     "column_name string, tag_name string, tag_value string")
+    pipeline.governance_apply(lh, "runner@x.org", "North", tags, "cat", "sch")
+    pipeline.bind_policy_functions(lh, "r@x.org", "cat", "sch")
+    before = lh.read("dim_user_governed").collect()
+    assert [(r.user_id, r.email) for r in before] == [(2, "***@x.org")]
+    lh.replace(users.unionByName(spark.createDataFrame(
+        [(3, "Cy", "cy@x.org", "East", "Ops", False)], users.schema)), "dim_user")
+    after = sorted((r.user_id, r.email) for r in lh.read("dim_user_governed").collect())
+    assert after == [(2, "***@x.org"), (3, "***@x.org")]
+    policy = {(r.principal, r.allowed_region, r.pii_access) for r in lh.read("access_policy").collect()}
+    assert ("runner@x.org", "North", False) in policy and ("r@x.org", "East", False) in policy
+    tag_rows = {(r.table_name, r.column_name, r.tag_name) for r in lh.read("column_tags").collect()}
+    assert ("dim_user", "email", "class.email_address") in tag_rows
