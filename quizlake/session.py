@@ -37,6 +37,9 @@ def build_session(master: str = "local[*]", app_name: str = "quizlake",
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.driver.memory", driver_memory)
+               # Reliable checkpoints of RDDs that are no longer referenced are
+               # removed by Spark's cleaner instead of accumulating.
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**SESSION_DEFAULTS, **(extra or {})}.items():
         builder = builder.config(key, value)
