@@ -58,8 +58,8 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, staging copies and run tables.
 
     Read from ``spark.checkpoint.dir`` (or a checkpoint folder already set on
-    the context). When neither exists, a new local folder is made and set as
-    the checkpoint folder, which is only suitable for single-machine runs.
+    the context). When neither exists, a local run gets a new local folder
+    as its checkpoint folder; a cluster run stops with an error instead.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -69,6 +69,9 @@ def work_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage: staged tables "
+                           "and checkpoints must survive the loss of any one machine")
     local = tempfile.mkdtemp(prefix="quizlake-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
