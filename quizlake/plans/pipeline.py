@@ -431,15 +431,84 @@ def force_reload(spark: SparkSession, data_dir: str, files: list[str] | None = N
 
 
 def bootstrap_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns each raw table is created with from its first file, 0 rows each."""
-    parts = [landing.bootstrap_schema(rows, table)
-             for table, rows in landed_inputs(Inputs(spark, data_dir)).items()]
+    """Create each raw table empty from its first landed file, then report its columns.
+
+    A table that already exists is left unchanged. Columns are reported from
+    the catalog in table order (the file's columns; the load adds
+    ``source_file``), with the row count right after creation.
+    """
+    lh = Lakehouse.for_run(spark, "bronze")
+    parts = []
+    for table, rows in landed_inputs(Inputs(spark, data_dir)).items():
+        types = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
+        first = [r.column_name for r in
+                 landing.first_file_columns(rows, [c for c in rows.columns if c != "source_file"])
+                 .orderBy("ordinal").collect()]
+        lh.ensure(table, ", ".join(f"`{c}` {types[c]}" for c in first + ["source_file"]))
+        created = lh.read(table)
+        columns = [(f.name, f.dataType.simpleString(), i + 1) for i, f in enumerate(created.schema.fields)
+                   if f.name != "source_file"]
+        info = spark.createDataFrame(columns, "column_name STRING, data_type STRING, ordinal INT")
+        parts.append(info.select(F.lit(table).alias("table_name"), "column_name", "data_type",
+                                 "ordinal", F.lit(created.count()).cast("bigint").alias("rows")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def fact_attempt_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the answer fact table laid out by (domain, user_id) and read it back."""
+    return clustered_write(spark, data_dir)
+
+
+def user_domain_accuracy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the learner-domain accuracy table ``agg_domain_accuracy`` and read it back."""
+    from quizlake.plans.reports import history_facts
+    lh = Lakehouse.for_run(spark, "gold")
+    return lh.replace(acc.user_domain_accuracy(history_facts(Inputs(spark, data_dir))),
+                      "agg_domain_accuracy")
+
+
+def app_question_bank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overwrite the quiz app's bank ``questions_app`` with every landed question row."""
+    lh = Lakehouse.for_run(spark, "app")
+    bank = clean.app_question_bank(Inputs(spark, data_dir)("question_bank"))
+    lh.replace(bank, "questions_app")
+    return lh.replace(bank, "questions_app")
+
+
+def _policy_namespace(spark: SparkSession, data_dir: str) -> Lakehouse:
+    lh = Lakehouse.for_run(spark, "policy")
+    rules = clean.clean_access_control(Inputs(spark, data_dir)("access_rules"))
+    lh.replace(gov.policy_table(rules), "access_policy")
+    return lh
+
+
+def replace_policy_job(spark: SparkSession, data_dir: str, principal: str = D.RUNNER,
+                       pii_access: bool = True, allowed_region: str = gov.ALL_REGIONS) -> DataFrame:
+    """Replace one principal's policy rows by one row, rewriting the table through a staged copy."""
+    lh = _policy_namespace(spark, data_dir)
+    return lh.replace(gov.replace_by_key(lh.read("access_policy"), principal, pii_access,
+                                         allowed_region), "access_policy")
+
+
+def update_policy_job(spark: SparkSession, data_dir: str, principal: str = D.RUNNER,
+                      pii_access: bool = False, allowed_region: str = D.RUNNER_REGION) -> DataFrame:
+    """Set PII flag and region on one principal's policy rows, through a staged copy."""
+    lh = _policy_namespace(spark, data_dir)
+    return lh.replace(gov.update_where(lh.read("access_policy"), principal, pii_access,
+                                       allowed_region), "access_policy")
+
+
+def expect_or_drop_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream live answers through the quality gate into ``ldp_app_attempts``; read it back."""
+    inp = Inputs(spark, data_dir)
+    lh = Lakehouse.for_run(spark, "live")
+    source = live.stream_input(spark, data_dir, "app_answers", inp("app_answers").schema)
+    return live.gate_live_answers(lh, source, new_work_dir(spark, "checkpoint"))
+
+
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the user dimension in full from the cleaned users (twice: idempotent)."""
     lh = Lakehouse.for_run(spark, "dims")

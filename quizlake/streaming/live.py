@@ -91,22 +91,18 @@ def live_domain_accuracy(fact: DataFrame, gated_live: DataFrame) -> DataFrame:
     return merge_domain_counts(history_domain_counts(fact), live)
 
 
-def refresh_live_metrics(lh: Lakehouse, live_stream: DataFrame, fact: DataFrame, checkpoint_root: str,
-                         rules: Mapping[str, str] = LIVE_ANSWER_RULES) -> DataFrame:
-    """Drain new live answers through the gate and refresh the stored accuracy table.
+def gate_live_answers(lh: Lakehouse, live_stream: DataFrame, checkpoint: str,
+                      rules: Mapping[str, str] = LIVE_ANSWER_RULES) -> DataFrame:
+    """Append new live answers passing every rule to ``ldp_app_attempts``.
 
-    Returns ``mv_domain_accuracy`` as rewritten by this run. Failures per
-    rule of each micro-batch are appended to ``live_quality_log``.
+    The file sink commits each micro-batch exactly once; failures per rule
+    are observed on the way, before the gate drops rows, and appended to
+    ``live_quality_log`` per micro-batch. Returns the gated table.
     """
     spark = lh.spark
-    lh.ensure("live_domain_counts", COUNTS_SCHEMA)
     lh.ensure("live_quality_log", QUALITY_LOG_SCHEMA)
-    root = checkpoint_root.rstrip("/")
-
-    # The file sink commits each micro-batch exactly once; failures per rule
-    # are observed on the way, before the gate drops rows.
     observed = live_stream.observe("live_quality", *rule_failure_metrics(rules))
-    gate = drain_to_table(expect_or_drop(observed, rules), lh, "ldp_app_attempts", f"{root}/gate")
+    gate = drain_to_table(expect_or_drop(observed, rules), lh, "ldp_app_attempts", checkpoint)
     log_rows = []
     for progress in gate.recentProgress:
         metrics = (progress.observedMetrics or {}).get("live_quality")
@@ -115,6 +111,21 @@ def refresh_live_metrics(lh: Lakehouse, live_stream: DataFrame, fact: DataFrame,
                          for name in rules]
     if log_rows:
         lh.append(spark.createDataFrame(log_rows, QUALITY_LOG_SCHEMA), "live_quality_log")
+    return lh.read("ldp_app_attempts")
+
+
+def refresh_live_metrics(lh: Lakehouse, live_stream: DataFrame, fact: DataFrame, checkpoint_root: str,
+                         rules: Mapping[str, str] = LIVE_ANSWER_RULES) -> DataFrame:
+    """Drain new live answers through the gate and refresh the stored accuracy table.
+
+    Returns ``mv_domain_accuracy`` as rewritten by this run. Failures per
+    rule of each micro-batch are appended to ``live_quality_log``.
+    """
+    spark = lh.spark
+    lh.ensure("live_domain_counts", COUNTS_SCHEMA)
+    root = checkpoint_root.rstrip("/")
+
+    gate_live_answers(lh, live_stream, f"{root}/gate", rules)
 
     live_counts = (spark.readStream.table(lh.name("ldp_app_attempts"))
                    .groupBy("domain")

@@ -87,6 +87,12 @@ STAGE_CASES = [
     (pipeline.governance_apply_job, pipeline.GOVERNANCE_APPLY_SQL),
     (pipeline.stream_attempts, "SELECT * FROM app_answers"),
     (pipeline.live_metrics_refresh_job, pipeline.LIVE_DOMAIN_ACCURACY_SQL),
+    (pipeline.fact_attempt_job, reports.FACT_ATTEMPT_SQL),
+    (pipeline.user_domain_accuracy_job, reports.USER_DOMAIN_ACCURACY_SQL),
+    (pipeline.app_question_bank_job, reports.APP_QUESTION_BANK_SQL),
+    (pipeline.replace_policy_job, governed.REPLACE_BY_KEY_SQL),
+    (pipeline.update_policy_job, governed.UPDATE_WHERE_SQL),
+    (pipeline.expect_or_drop_job, quiz.GATE_SQL),
 ]
 
 
