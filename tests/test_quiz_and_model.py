@@ -145,3 +145,17 @@ def test_app_bank_keeps_every_row(spark):
                                   (None, "x", "q", "[]", 0, None, None, "f")],
                                  BANK + ", source_file string")
     assert clean.app_question_bank(bank).count() == 3
+
+
+def test_stamps_are_fresh_v4_uuids_with_writer_and_time(spark):
+    import re
+    responses = spark.createDataFrame([("s1", 1, 5, 0), ("s1", 2, 6, None), ("s2", 1, 5, 1)],
+                                      "session_id string, position int, question_id bigint, chosen int")
+    rows = quiz.stamp_rows(responses, "quiz-app", "2026-05-01 10:00:00").collect()
+    ids = [r.attempt_id for r in rows]
+    pattern = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")
+    assert len(rows) == 3 and len(set(ids)) == 3 and all(pattern.match(i) for i in ids)
+    assert {r.saved_by for r in rows} == {"quiz-app"}
+    assert {r.saved_at for r in rows} == {dt.datetime(2026, 5, 1, 10, 0)}
+    again = {r.attempt_id for r in quiz.stamp_rows(responses, "quiz-app", "2026-05-01 10:00:00").collect()}
+    assert again.isdisjoint(ids)
