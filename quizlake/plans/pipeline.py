@@ -30,7 +30,8 @@ from quizlake.plans import reference_sql as _ref
 from quizlake.session import cut_lineage, new_work_dir
 from quizlake.sources import landing
 from quizlake.sources.catalog import Lakehouse
-from quizlake.sources.inputs import BRONZE_TABLE_OF, Inputs
+from quizlake.operators.ranking import with_position
+from quizlake.sources.inputs import BRONZE_TABLE_OF, Inputs, input_path
 from quizlake.streaming import live
 
 log = logging.getLogger(__name__)
@@ -558,6 +559,58 @@ def governance_apply_job(spark: SparkSession, data_dir: str, runner: str = D.RUN
     return governance_apply(lh, runner, region, inp("column_tags"))
 
 
+def reporting_namespace(spark: SparkSession, data_dir: str, reader: str) -> Lakehouse:
+    """A namespace for ad-hoc reporting over one input folder, with the views registered.
+
+    The live answers and tags are attached in place (read-only external
+    tables); the user and question dimensions, the clustered fact table and
+    the policy table are built from the landed rows. ``analysis_views`` then
+    registers the reporting views for ``reader``; they see rows appended to
+    the attached live answers on their next read.
+    """
+    inp = Inputs(spark, data_dir)
+    lh = Lakehouse.for_run(spark, "reports")
+    lh.attach("app_attempts", input_path(data_dir, "app_answers"))
+    lh.attach("column_tags", input_path(data_dir, "column_tags"))
+    questions = clean.clean_questions(inp("question_bank"))
+    lh.replace(clean.clean_users(inp("learners")), "dim_user")
+    lh.replace(questions, "dim_question")
+    lh.replace(clustered(model.fact_attempt(clean.clean_attempts(inp("attempt_log")), lh.read("dim_question")),
+                         FACT_LAYOUT_KEYS, ["attempt_id"]), "fact_attempt")
+    lh.replace(gov.policy_table(clean.clean_access_control(inp("access_rules"))), "access_policy")
+    analysis_views(lh, reader)
+    return lh
+
+
+def all_attempts_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer union read through the registered view ``v_all_attempts``."""
+    return reporting_namespace(spark, data_dir, D.READER).read("v_all_attempts")
+
+
+def domain_summary_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy by domain read through the registered view ``v_domain_summary``."""
+    return reporting_namespace(spark, data_dir, D.READER).read("v_domain_summary")
+
+
+def hard_questions_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hardest questions read through ``v_hard_questions``, ranked from the hardest."""
+    hard = reporting_namespace(spark, data_dir, D.READER).read("v_hard_questions")
+    return with_position(hard, [F.col("accuracy_pct").asc_nulls_last(), F.col("question_id").asc_nulls_first(),
+                                F.col("domain").asc_nulls_first(), F.col("question").asc_nulls_first()],
+                         "rank")
+
+
+def region_summary_view_job(spark: SparkSession, data_dir: str, reader: str = D.READER) -> DataFrame:
+    """Accuracy by region for the reader, read through ``v_region_summary``."""
+    return reporting_namespace(spark, data_dir, reader).read("v_region_summary")
+
+
+def attempt_enriched_view_job(spark: SparkSession, data_dir: str,
+                              reader: str = D.MASKED_READER) -> DataFrame:
+    """Answers with governed user columns for the reader, read through ``v_attempt_enriched``."""
+    return reporting_namespace(spark, data_dir, reader).read("v_attempt_enriched")
+
+
 def stream_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy live answers into a downstream table with a checkpoint, then read it."""
     inp = Inputs(spark, data_dir)

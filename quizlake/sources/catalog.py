@@ -120,6 +120,16 @@ class Lakehouse:
             cols = ", ".join(f"{_ident(c)} {t}" for c, t in columns)
             self.spark.sql(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({cols})")
 
+    def attach(self, table: str, path: str, fmt: str = "parquet") -> DataFrame:
+        """Register existing data at ``path`` as an external table (read in place).
+
+        Nothing is copied; reads see files added at ``path`` later. Attached
+        tables are for reading: the namespace never writes to them.
+        """
+        if not self.exists(table):
+            self.spark.sql(f"CREATE TABLE {self.name(table)} USING {fmt} LOCATION {_sql_string(path)}")
+        return self.read(table)
+
     def view(self, name: str, sql: str) -> DataFrame:
         """Register (or replace) a view from SQL text over this namespace's tables."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(name)} AS {sql}")

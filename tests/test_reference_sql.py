@@ -93,6 +93,11 @@ STAGE_CASES = [
     (pipeline.replace_policy_job, governed.REPLACE_BY_KEY_SQL),
     (pipeline.update_policy_job, governed.UPDATE_WHERE_SQL),
     (pipeline.expect_or_drop_job, quiz.GATE_SQL),
+    (pipeline.all_attempts_view_job, reports.ALL_ATTEMPTS_SQL),
+    (pipeline.domain_summary_view_job, reports.DOMAIN_SUMMARY_SQL),
+    (pipeline.hard_questions_view_job, reports.HARD_QUESTIONS_SQL),
+    (pipeline.region_summary_view_job, governed.REGION_SUMMARY_SQL),
+    (pipeline.attempt_enriched_view_job, governed.ATTEMPT_ENRICHED_SQL),
 ]
 
 
