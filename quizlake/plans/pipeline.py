@@ -71,12 +71,15 @@ def landed_inputs(inp: Inputs) -> dict[str, DataFrame]:
 # ------------------------------------------------------------------ bronze
 
 def bronze_load(lh: Lakehouse, landed: Mapping[str, DataFrame],
-                loaded_at: dt.datetime | None = None) -> DataFrame:
+                loaded_at: dt.datetime | None = None,
+                force_files: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Append each raw table's new landed files and record them as loaded.
 
     A raw table is created empty from its first file's columns when absent;
     columns that later files add are added to the table first. Returns the
     load report (files and rows added, rows landed) computed before loading.
+    ``force_files`` maps a table to a DataFrame of ``source_file`` paths to
+    load again whether or not they were loaded before (nothing is replaced).
     """
     spark = lh.spark
     loaded_at = loaded_at or _now()
@@ -86,8 +89,12 @@ def bronze_load(lh: Lakehouse, landed: Mapping[str, DataFrame],
                                    "table_name STRING, files_added BIGINT, rows_added BIGINT, "
                                    "rows_total BIGINT")
     for table, rows in landed.items():
-        new_files = cut_lineage(landing.new_file_rows(rows.select("source_file"), history, table)
-                                .distinct())
+        if force_files and table in force_files:
+            chosen = rows.select("source_file").join(force_files[table].select("source_file"),
+                                                     "source_file", "left_semi")
+        else:
+            chosen = landing.new_file_rows(rows.select("source_file"), history, table)
+        new_files = cut_lineage(chosen.distinct())
         new_rows = rows.join(new_files, "source_file", "left_semi")
         types = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
         if not lh.exists(table):

@@ -170,3 +170,15 @@ def test_governance_survives_a_rebuild_of_the_user_dimension(spark):
     assert ("runner@x.org", "North", False) in policy and ("r@x.org", "East", False) in policy
     tag_rows = {(r.table_name, r.column_name, r.tag_name) for r in lh.read("column_tags").collect()}
     assert ("dim_user", "email", "class.email_address") in tag_rows
+
+
+def test_forced_reload_appends_loaded_files_again(spark):
+    lh = Lakehouse.for_run(spark, "forcetest")
+    landed = _landed(spark, [(1, None, "/l/a.csv"), (2, None, "/l/a.csv"), (3, None, "/l/b.csv")])
+    pipeline.bronze_load(lh, {"bronze_t": landed})
+    files = spark.createDataFrame([("/l/a.csv",), ("/l/missing.csv",)], "source_file string")
+    report = pipeline.bronze_load(lh, {"bronze_t": landed}, force_files={"bronze_t": files}).first()
+    assert (report.files_added, report.rows_added) == (0, 0)
+    assert lh.read("bronze_t").where("source_file = '/l/a.csv'").count() == 4
+    assert lh.read("bronze_t").count() == 5
+    assert lh.read("load_history").where("source_file = '/l/a.csv'").count() == 2
