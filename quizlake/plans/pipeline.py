@@ -372,13 +372,25 @@ def grant_table_access(lh: Lakehouse, principal: str, catalog: str, schema: str,
     lh.append(spark.createDataFrame(rows, GRANTS_SCHEMA), "privilege_grants")
 
 
+def save_graded_answers(lh: Lakehouse, responses: DataFrame, sessions: DataFrame,
+                        now: dt.datetime | str, graded: DataFrame | None = None) -> DataFrame:
+    """Append graded answers not saved before to ``app_attempts`` in one append.
+
+    Returns the appended rows (materialised before the append, so they do
+    not change once the table holds them).
+    """
+    graded = graded if graded is not None else quiz.grade_answers(responses, lh.read("questions_app"))
+    lh.ensure("app_attempts", model.APP_ATTEMPTS_SCHEMA)
+    to_save = cut_lineage(quiz.attempts_to_save(graded, sessions, lh.read("app_attempts"), now))
+    lh.append(to_save, "app_attempts")
+    return to_save
+
+
 def quiz_round_save(lh: Lakehouse, responses: DataFrame, sessions: DataFrame,
                     now: dt.datetime | str) -> DataFrame:
     """Grade submitted rounds, save their answers once as live attempts, return scores."""
     graded = cut_lineage(quiz.grade_answers(responses, lh.read("questions_app")))
-    lh.ensure("app_attempts", model.APP_ATTEMPTS_SCHEMA)
-    to_save = cut_lineage(quiz.attempts_to_save(graded, sessions, lh.read("app_attempts"), now))
-    lh.append(to_save, "app_attempts")
+    save_graded_answers(lh, responses, sessions, now, graded)
     return quiz.session_score(graded)
 
 
