@@ -1,422 +1,35 @@
-"""The scheduled batch and the app's table jobs, stage by stage.
+"""Jobs over one input folder: loading, tables, streams and reports.
 
-Each stage reads only what earlier stages wrote to the namespace
-(``Lakehouse``) and writes whole tables through staged replacements, so a
-rerun with no new input leaves every table as it was:
-
-    bronze_load -> silver_clean -> gold_model -> governance_apply -> analysis_views
-
-Governance lives outside the governed tables: the policy table, the tag table
-and two SQL functions bound to a reader (``abac_mask_email`` and
-``abac_filter_region``). A rebuild of ``dim_user`` therefore keeps its masks
-and filter. Until a reader is bound the functions fail closed: nothing is
-visible and every email is masked.
+Each job takes a Spark session and the folder holding the input tables and
+returns a DataFrame. Jobs that write tables do so in a fresh namespace under
+the shared work folder, using the stages in ``quizlake.plans.stages``; the
+reference SQL of each job (``*_SQL``) sits at the end of this module.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import logging
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quizlake.operators import accuracy as acc
-from quizlake.operators import clean, governance as gov, model, quiz
+from quizlake.operators import clean, governance as gov, model
 from quizlake.operators.layout import clustered, file_layout
+from quizlake.operators.ranking import with_position
 from quizlake.plans import defaults as D
 from quizlake.plans import reference_sql as _ref
-from quizlake.session import cut_lineage, new_work_dir
+from quizlake.plans import stages
+from quizlake.session import new_work_dir
 from quizlake.sources import landing
 from quizlake.sources.catalog import Lakehouse
-from quizlake.operators.ranking import with_position
 from quizlake.sources.inputs import BRONZE_TABLE_OF, Inputs, input_path
 from quizlake.streaming import live
 
-log = logging.getLogger(__name__)
-
-HISTORY_SCHEMA = "source_file STRING, table_name STRING, loaded_at TIMESTAMP"
-POLICY_SCHEMA = "principal STRING, pii_access BOOLEAN, allowed_region STRING"
-TAGS_SCHEMA = ("catalog_name STRING, schema_name STRING, table_name STRING, column_name STRING, "
-               "tag_name STRING, tag_value STRING")
-GRANTS_SCHEMA = ("change_id BIGINT, action STRING, privilege STRING, securable_type STRING, "
-                 "catalog_name STRING, schema_name STRING, table_name STRING, principal STRING, "
-                 "changed_at TIMESTAMP")
-FACT_LAYOUT_KEYS = ["domain", "user_id"]
-SILVER_TABLES = ["silver_users", "silver_questions", "silver_attempts", "silver_access_control"]
-
-
-def _spark_pct(c: str, n: str) -> str:
-    """Spark SQL text of the exact half-up percentage (see ``pct_half_up_1dp``)."""
-    return (f"CASE WHEN {n} > 0 AND {c} IS NOT NULL "
-            f"THEN CAST((2000 * {c} + {n}) div (2 * {n}) AS DOUBLE) / 10 END")
-
-
-def _lit(value: str | None) -> str:
-    if value is None:
-        return "NULL"
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc)
-
 
 def landed_inputs(inp: Inputs) -> dict[str, DataFrame]:
     """The landing content of each raw table: parsed rows with their file path."""
     return {table: inp(name) for name, table in BRONZE_TABLE_OF.items()}
 
 
-# ------------------------------------------------------------------ bronze
-
-def bronze_load(lh: Lakehouse, landed: Mapping[str, DataFrame],
-                loaded_at: dt.datetime | None = None,
-                force_files: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """Append each raw table's new landed files and record them as loaded.
-
-    A raw table is created empty from its first file's columns when absent;
-    columns that later files add are added to the table first. Returns the
-    load report (files and rows added, rows landed) computed before loading.
-    ``force_files`` maps a table to a DataFrame of ``source_file`` paths to
-    load again whether or not they were loaded before (nothing is replaced).
-    """
-    spark = lh.spark
-    loaded_at = loaded_at or _now()
-    lh.ensure("load_history", HISTORY_SCHEMA)
-    history = lh.read("load_history")
-    report = spark.createDataFrame(landing.load_report(landed, history).collect(),
-                                   "table_name STRING, files_added BIGINT, rows_added BIGINT, "
-                                   "rows_total BIGINT")
-    for table, rows in landed.items():
-        if force_files and table in force_files:
-            chosen = rows.select("source_file").join(force_files[table].select("source_file"),
-                                                     "source_file", "left_semi")
-        else:
-            chosen = landing.new_file_rows(rows.select("source_file"), history, table)
-        new_files = cut_lineage(chosen.distinct())
-        new_rows = rows.join(new_files, "source_file", "left_semi")
-        types = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
-        if not lh.exists(table):
-            first = [r.column_name for r in
-                     landing.first_file_columns(rows, [c for c in rows.columns if c != "source_file"])
-                     .orderBy("ordinal").collect()]
-            lh.ensure(table, ", ".join(f"`{c}` {types[c]}" for c in first + ["source_file"]))
-        have = set(lh.read(table).columns)
-        missing = [c for c in rows.columns if c not in have]
-        if missing:
-            present = new_rows.agg(*[F.max(F.col(c).isNotNull().cast("int")).alias(c)
-                                     for c in missing]).collect()[0]
-            lh.add_columns(table, [(c, types[c]) for c in missing if present[c]])
-        target = lh.read(table).schema
-        lh.append(new_rows.select(*[F.col(f.name).cast(f.dataType) if f.name in rows.columns
-                                    else F.lit(None).cast(f.dataType).alias(f.name)
-                                    for f in target.fields]), table)
-        lh.append(landing.record_loads(new_files, table, loaded_at), "load_history")
-    return report
-
-
-def load_landing_folder(lh: Lakehouse, table: str, paths: list[str], types: Mapping[str, str],
-                        physical_root: str | None = None, logical_root: str | None = None,
-                        loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Load new CSV files of one kind from a landing folder into a raw table.
-
-    Only files the load history does not list are read. The table is created
-    from the first file's header when absent and gains the columns later
-    headers add. Rows added are counted on the append itself. Returns one
-    report row: table, files and rows added, and rows the table then holds.
-    """
-    spark = lh.spark
-    lh.ensure("load_history", HISTORY_SCHEMA)
-    before = lh.read(table).count() if lh.exists(table) else 0
-    new = landing.new_landed_files(spark, paths, lh.read("load_history"), table, physical_root,
-                                   logical_root)
-    added = 0
-    if new:
-        files = [f for f, _ in new]
-        headers = landing.file_headers(spark, files)
-        if not lh.exists(table):
-            first = landing.parse_header(landing.first_line(spark, files[0]))
-            lh.ensure(table, ", ".join(f"`{c}` {types.get(c, 'string')}" for c in first)
-                      + ", `source_file` string")
-        have = set(lh.read(table).columns)
-        later = [c for h in headers for c in landing.parse_header(h) if c not in have]
-        lh.add_columns(table, [(c, types.get(c, "string")) for c in dict.fromkeys(later)])
-        rows = landing.read_landing(spark, paths, types, physical_root, logical_root, files=files)
-        target = lh.read(table).schema
-        counted = Observation("landing_load")
-        rows = rows.observe(counted, F.count(F.lit(1)).alias("rows"))
-        lh.append(rows.select(*[F.col(f.name).cast(f.dataType) if f.name in rows.columns
-                                else F.lit(None).cast(f.dataType).alias(f.name)
-                                for f in target.fields]), table)
-        added = int(counted.get["rows"])
-        stamp = loaded_at or _now()
-        lh.append(spark.createDataFrame([(p, table, stamp) for _, p in new], HISTORY_SCHEMA),
-                  "load_history")
-    return spark.createDataFrame([(table, len(new), added, before + added)],
-                                 "table_name STRING, files_added BIGINT, rows_added BIGINT, "
-                                 "rows_total BIGINT")
-
-
-# ------------------------------------------------------------------ silver
-
-def silver_clean(lh: Lakehouse, bronze: Mapping[str, DataFrame] | None = None,
-                 lenient: bool = False) -> DataFrame:
-    """Rebuild the four cleaned tables and report their row counts.
-
-    ``bronze`` defaults to the namespace's raw tables. Casts are strict (bad
-    text fails the job) unless ``lenient`` is set.
-    """
-    raw = bronze or {t: lh.read(t) for t in BRONZE_TABLE_OF.values()}
-    built = {
-        "silver_users": clean.clean_users(raw["bronze_users"], lenient),
-        "silver_questions": clean.clean_questions(raw["bronze_questions"], lenient),
-        "silver_attempts": clean.clean_attempts(raw["bronze_attempts"], lenient),
-        "silver_access_control": clean.clean_access_control(raw["bronze_access_control"], lenient),
-    }
-    for table, df in built.items():
-        lh.replace(df, table)
-    return table_counts(lh, SILVER_TABLES)
-
-
-def table_counts(lh: Lakehouse, tables: list[str]) -> DataFrame:
-    """One row per table: its name and row count."""
-    parts = [lh.read(t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
-             for t in tables]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-# -------------------------------------------------------------------- gold
-
-def gold_model(lh: Lakehouse) -> DataFrame:
-    """Rebuild dimensions, the clustered fact table and the learner-domain aggregate.
-
-    Returns accuracy by domain rolled up from ``agg_domain_accuracy``, lowest
-    first. Also registers ``v_attempt_enriched`` over the governed users.
-    """
-    lh.replace(lh.read("silver_users"), "dim_user")
-    lh.replace(lh.read("silver_questions"), "dim_question")
-    fact = model.fact_attempt(lh.read("silver_attempts"), lh.read("dim_question"))
-    lh.replace(clustered(fact, FACT_LAYOUT_KEYS, ["attempt_id"]), "fact_attempt")
-    lh.replace(acc.user_domain_accuracy(lh.read("fact_attempt")), "agg_domain_accuracy")
-    if not (lh.spark.catalog.functionExists(f"{lh.database}.abac_filter_region")):
-        bind_policy_functions(lh, None)
-    register_enriched_view(lh)
-    return acc.domain_rollup(lh.read("agg_domain_accuracy"))
-
-
-def register_enriched_view(lh: Lakehouse, catalog: str = D.CATALOG,
-                           schema: str = D.SCHEMA) -> DataFrame | None:
-    """``v_attempt_enriched``: answers joined to the user dimension as the bound reader sees it.
-
-    Registered once the fact table and the governed user view exist.
-    """
-    if not (lh.exists("fact_attempt") and lh.exists("dim_user_governed")):
-        return None
-    return lh.view("v_attempt_enriched", f"""
-        SELECT f.attempt_id, f.user_id, u.display_name, u.email, u.region, u.department,
-               f.question_id, f.domain, f.is_correct, f.mode, f.answered_at
-        FROM {lh.name('fact_attempt')} f JOIN {lh.name('dim_user_governed')} u
-          ON f.user_id = u.user_id""")
-
-
-# -------------------------------------------------------------- governance
-
-def bind_policy_functions(lh: Lakehouse, reader: str | None,
-                          catalog: str = D.CATALOG, schema: str = D.SCHEMA) -> None:
-    """(Re)bind the mask and filter SQL functions, and the governed user view, to a reader.
-
-    With ``reader`` None nothing is visible and every email is masked. The
-    governed view masks every ``dim_user`` column tagged as an email address.
-    """
-    spark = lh.spark
-    lh.ensure("access_policy", POLICY_SCHEMA)
-    lh.ensure("column_tags", TAGS_SCHEMA)
-    who = _lit(reader)
-    policy = lh.name("access_policy")
-    db = f"`{lh.database}`"
-    spark.sql(f"""
-        CREATE OR REPLACE FUNCTION {db}.abac_mask_email(email STRING) RETURNS STRING
-        RETURN CASE WHEN (SELECT coalesce(bool_or(coalesce(pii_access, false)), false)
-                          FROM {policy} WHERE principal = {who})
-               THEN email ELSE concat('***@', get(split(email, '@'), 1)) END""")
-    spark.sql(f"""
-        CREATE OR REPLACE FUNCTION {db}.abac_filter_region(region STRING) RETURNS BOOLEAN
-        RETURN EXISTS (SELECT 1 FROM {policy} p WHERE p.principal = {who}
-                       AND (p.allowed_region = 'ALL' OR p.allowed_region = region))""")
-    users = lh.read("dim_user") if lh.exists("dim_user") else None
-    if users is None:
-        return
-    masked = set(gov.tagged_column_names(lh.read("column_tags"), catalog, schema, "dim_user",
-                                         gov.EMAIL_TAG))
-    cols = ", ".join(f"{db}.abac_mask_email(`{c}`) AS `{c}`" if c in masked else f"`{c}`"
-                     for c in users.columns)
-    lh.view("dim_user_governed", f"SELECT {cols} FROM {lh.name('dim_user')} "
-                                 f"WHERE {db}.abac_filter_region(region)")
-
-
-def _seed_if_empty(lh: Lakehouse, table: str, schema: str, rows: DataFrame) -> None:
-    """Create ``table`` if needed and fill it from ``rows`` while it holds nothing."""
-    lh.ensure(table, schema)
-    if lh.read(table).isEmpty():
-        lh.append(rows, table)
-
-
-def governance_apply(lh: Lakehouse, runner: str, region: str, tags: DataFrame | None = None,
-                     catalog: str = D.CATALOG, schema: str = D.SCHEMA) -> DataFrame:
-    """Give the runner a policy row, bind filter and mask, tag the email column.
-
-    The policy table starts from ``silver_access_control``. The runner's rows
-    are replaced by (runner, true, 'ALL') and then narrowed to (runner,
-    false, region). Returns the runner's governed read of ``dim_user``.
-    Any failure to bind the filter stops the job (fail closed).
-    """
-    _seed_if_empty(lh, "access_policy", POLICY_SCHEMA,
-                   gov.policy_table(lh.read("silver_access_control")))
-    if tags is not None:
-        _seed_if_empty(lh, "column_tags", TAGS_SCHEMA, tags.select(*gov.TAG_COLUMNS))
-    lh.replace(gov.replace_by_key(lh.read("access_policy"), runner, True, gov.ALL_REGIONS),
-               "access_policy")
-    lh.replace(gov.update_where(lh.read("access_policy"), runner, False, region), "access_policy")
-    lh.replace(gov.set_tag(lh.read("column_tags"), catalog, schema, "dim_user", "email",
-                           gov.EMAIL_TAG, ""), "column_tags")
-    lh.replace(gov.set_tag(lh.read("column_tags"), catalog, schema, "dim_user", None,
-                           gov.CERTIFICATION_TAG, "certified"), "column_tags")
-    listed = gov.tagged_columns(lh.read("column_tags"), catalog, schema, gov.EMAIL_TAG).collect()
-    log.info("email-tagged columns: %s", [(r.table_name, r.column_name) for r in listed])
-    bind_policy_functions(lh, runner, catalog, schema)
-    register_enriched_view(lh, catalog, schema)
-    governed = gov.governed_read(lh.read("dim_user"), gov.reader_rows(lh.read("access_policy"), runner),
-                                 lh.read("column_tags"), catalog, schema, "dim_user")
-    return governed.select("user_id", "display_name", "email", "region")
-
-
-# ------------------------------------------------------------------- views
-
-def analysis_views(lh: Lakehouse, reader: str, min_attempts: int = D.MIN_ATTEMPTS) -> DataFrame:
-    """Register the reporting views over history plus live answers.
-
-    ``v_all_attempts``, ``v_domain_summary``, ``v_hard_questions`` and, for
-    ``reader``, ``v_region_summary``. Views are SQL text, re-resolved on every
-    read. Returns the answer count per source, read through the views.
-    """
-    lh.ensure("app_attempts", model.APP_ATTEMPTS_SCHEMA)
-    bind_policy_functions(lh, reader)
-    lh.view("v_all_attempts", f"""
-        SELECT 'seed' AS source, CAST(user_id AS STRING) AS actor, question_id, domain, is_correct,
-               mode, answered_at FROM {lh.name('fact_attempt')}
-        UNION ALL
-        SELECT 'app' AS source, principal AS actor, question_id, domain,
-               is_correct <> 0 AS is_correct, mode, answered_at FROM {lh.name('app_attempts')}""")
-    lh.view("v_domain_summary", f"""
-        SELECT domain, attempts, correct, {_spark_pct('correct', 'answered')} AS accuracy_pct
-        FROM (SELECT domain, count(*) AS attempts, count(is_correct) AS answered,
-                     CAST(sum(CAST(is_correct AS INT)) AS BIGINT) AS correct
-              FROM {lh.name('v_all_attempts')} GROUP BY domain) g""")
-    lh.view("v_hard_questions", f"""
-        SELECT question_id, domain, question, attempts, {_spark_pct('c', 'n')} AS accuracy_pct
-        FROM (SELECT a.question_id, a.domain, q.question, count(*) AS attempts,
-                     count(a.is_correct) AS n, count_if(a.is_correct) AS c
-              FROM {lh.name('v_all_attempts')} a JOIN {lh.name('dim_question')} q
-                ON a.question_id = q.question_id
-              GROUP BY a.question_id, a.domain, q.question) g
-        WHERE attempts >= {int(min_attempts)}""")
-    lh.view("v_region_summary", f"""
-        SELECT region, attempts, {_spark_pct('c', 'n')} AS accuracy_pct
-        FROM (SELECT u.region, count(*) AS attempts, count(f.is_correct) AS n,
-                     count_if(f.is_correct) AS c
-              FROM {lh.name('fact_attempt')} f JOIN {lh.name('dim_user_governed')} u
-                ON f.user_id = u.user_id
-              GROUP BY u.region) g""")
-    register_enriched_view(lh)
-    return acc.source_counts(lh.read("v_all_attempts"))
-
-
-# ---------------------------------------------------------------- app side
-
-def app_tables_load(lh: Lakehouse, question_bank: DataFrame, app_principal: str = "app-service",
-                    catalog: str = D.CATALOG, schema: str = D.SCHEMA) -> DataFrame:
-    """Load the app's question bank and make sure the live answer table exists.
-
-    ``questions_app`` is replaced; ``app_attempts`` is created only when
-    absent, keeping its rows. The app principal is granted read on the bank
-    and modify on the answers (recorded in ``privilege_grants``).
-    """
-    lh.replace(clean.app_question_bank(question_bank), "questions_app")
-    lh.ensure("app_attempts", model.APP_ATTEMPTS_SCHEMA)
-    grant_table_access(lh, app_principal, catalog, schema,
-                       [("SELECT", "questions_app"), ("MODIFY", "app_attempts")])
-    return table_counts(lh, ["questions_app", "app_attempts"])
-
-
-def grant_table_access(lh: Lakehouse, principal: str, catalog: str, schema: str,
-                       grants: list[tuple[str, str]]) -> None:
-    """Record table grants (and the catalog and schema use they need) if not yet held."""
-    spark = lh.spark
-    lh.ensure("privilege_grants", GRANTS_SCHEMA)
-    wanted = [("USE CATALOG", "CATALOG", None, None), ("USE SCHEMA", "SCHEMA", schema, None)]
-    wanted += [(p, "TABLE", schema, t) for p, t in grants]
-    held = {(r.privilege, r.securable_type, r.catalog_name, r.schema_name, r.table_name)
-            for r in gov.effective_privileges_held(lh.read("privilege_grants"))
-            .where(F.col("principal") == principal).collect()}
-    todo = [w for w in wanted if (w[0], w[1], catalog, w[2], w[3]) not in held]
-    if not todo:
-        return
-    start = lh.read("privilege_grants").agg(F.coalesce(F.max("change_id"), F.lit(0))).collect()[0][0]
-    now = _now()
-    rows = [(int(start) + i + 1, "GRANT", p, s, catalog, sch, t, principal, now)
-            for i, (p, s, sch, t) in enumerate(todo)]
-    lh.append(spark.createDataFrame(rows, GRANTS_SCHEMA), "privilege_grants")
-
-
-def save_graded_answers(lh: Lakehouse, responses: DataFrame, sessions: DataFrame,
-                        now: dt.datetime | str, graded: DataFrame | None = None) -> DataFrame:
-    """Append graded answers not saved before to ``app_attempts`` in one append.
-
-    Returns the appended rows (materialised before the append, so they do
-    not change once the table holds them).
-    """
-    graded = graded if graded is not None else quiz.grade_answers(responses, lh.read("questions_app"))
-    lh.ensure("app_attempts", model.APP_ATTEMPTS_SCHEMA)
-    to_save = cut_lineage(quiz.attempts_to_save(graded, sessions, lh.read("app_attempts"), now))
-    lh.append(to_save, "app_attempts")
-    return to_save
-
-
-def quiz_round_save(lh: Lakehouse, responses: DataFrame, sessions: DataFrame,
-                    now: dt.datetime | str) -> DataFrame:
-    """Grade submitted rounds, save their answers once as live attempts, return scores."""
-    graded = cut_lineage(quiz.grade_answers(responses, lh.read("questions_app")))
-    save_graded_answers(lh, responses, sessions, now, graded)
-    return quiz.session_score(graded)
-
-
-def live_metrics_refresh(lh: Lakehouse, live_stream: DataFrame, checkpoint_root: str) -> DataFrame:
-    """Drain new live answers through the gate and rewrite ``mv_domain_accuracy``."""
-    return live.refresh_live_metrics(lh, live_stream, lh.read("fact_attempt"), checkpoint_root)
-
-
-# ----------------------------------------------------------------- the job
-
-def nightly_batch_refresh(lh: Lakehouse, landed: Mapping[str, DataFrame], runner: str,
-                          region: str, tags: DataFrame | None = None,
-                          question_bank: DataFrame | None = None) -> DataFrame:
-    """Landing files to raw, cleaned, modelled and governed tables, then the weakest-domain report."""
-    report = bronze_load(lh, landed)
-    log.info("bronze load: %s", report.collect())
-    log.info("silver rows: %s", silver_clean(lh).collect())
-    gold_model(lh)
-    governance_apply(lh, runner, region, tags)
-    if question_bank is not None:
-        app_tables_load(lh, question_bank)
-    lh.ensure("app_attempts", model.APP_ATTEMPTS_SCHEMA)
-    analysis_views(lh, runner)
-    return acc.domains_weakest_first(lh.read("v_domain_summary"))
-
-
 # ------------------------------------------- jobs over the input tables
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -542,7 +155,7 @@ def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
     from quizlake.plans.reports import history_facts
     lh = Lakehouse.for_run(spark, "gold")
     fact = history_facts(Inputs(spark, data_dir))
-    return lh.replace(clustered(fact, FACT_LAYOUT_KEYS, ["attempt_id"]), "fact_attempt")
+    return lh.replace(clustered(fact, stages.FACT_LAYOUT_KEYS, ["attempt_id"]), "fact_attempt")
 
 
 def recluster_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -550,22 +163,22 @@ def recluster_table(spark: SparkSession, data_dir: str) -> DataFrame:
     from quizlake.plans.reports import history_facts
     lh = Lakehouse.for_run(spark, "gold")
     lh.replace(history_facts(Inputs(spark, data_dir)), "fact_attempt")
-    rewritten = lh.replace(clustered(lh.read("fact_attempt"), FACT_LAYOUT_KEYS, ["attempt_id"]),
+    rewritten = lh.replace(clustered(lh.read("fact_attempt"), stages.FACT_LAYOUT_KEYS, ["attempt_id"]),
                            "fact_attempt")
-    return file_layout(rewritten, FACT_LAYOUT_KEYS)
+    return file_layout(rewritten, stages.FACT_LAYOUT_KEYS)
 
 
 def silver_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the four cleaned tables from the landed raw rows; report their counts."""
     lh = Lakehouse.for_run(spark, "silver")
-    return silver_clean(lh, landed_inputs(Inputs(spark, data_dir)))
+    return stages.silver_clean(lh, landed_inputs(Inputs(spark, data_dir)))
 
 
 def gold_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, then rebuild the gold tables and show accuracy by domain."""
     lh = Lakehouse.for_run(spark, "gold")
-    silver_clean(lh, landed_inputs(Inputs(spark, data_dir)))
-    return gold_model(lh)
+    stages.silver_clean(lh, landed_inputs(Inputs(spark, data_dir)))
+    return stages.gold_model(lh)
 
 
 def governance_apply_job(spark: SparkSession, data_dir: str, runner: str = D.RUNNER,
@@ -573,9 +186,9 @@ def governance_apply_job(spark: SparkSession, data_dir: str, runner: str = D.RUN
     """Clean and model, then apply governance for the runner; show its restricted view."""
     inp = Inputs(spark, data_dir)
     lh = Lakehouse.for_run(spark, "gov")
-    silver_clean(lh, landed_inputs(inp))
-    gold_model(lh)
-    return governance_apply(lh, runner, region, inp("column_tags"))
+    stages.silver_clean(lh, landed_inputs(inp))
+    stages.gold_model(lh)
+    return stages.governance_apply(lh, runner, region, inp("column_tags"))
 
 
 def reporting_namespace(spark: SparkSession, data_dir: str, reader: str) -> Lakehouse:
@@ -583,7 +196,7 @@ def reporting_namespace(spark: SparkSession, data_dir: str, reader: str) -> Lake
 
     The live answers and tags are attached in place (read-only external
     tables); the user and question dimensions, the clustered fact table and
-    the policy table are built from the landed rows. ``analysis_views`` then
+    the policy table are built from the landed rows. ``stages.analysis_views`` then
     registers the reporting views for ``reader``; they see rows appended to
     the attached live answers on their next read.
     """
@@ -595,9 +208,9 @@ def reporting_namespace(spark: SparkSession, data_dir: str, reader: str) -> Lake
     lh.replace(clean.clean_users(inp("learners")), "dim_user")
     lh.replace(questions, "dim_question")
     lh.replace(clustered(model.fact_attempt(clean.clean_attempts(inp("attempt_log")), lh.read("dim_question")),
-                         FACT_LAYOUT_KEYS, ["attempt_id"]), "fact_attempt")
+                         stages.FACT_LAYOUT_KEYS, ["attempt_id"]), "fact_attempt")
     lh.replace(gov.policy_table(clean.clean_access_control(inp("access_rules"))), "access_policy")
-    analysis_views(lh, reader)
+    stages.analysis_views(lh, reader)
     return lh
 
 
@@ -654,7 +267,7 @@ def live_metrics_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lh = Lakehouse.for_run(spark, "live")
     lh.replace(history_facts(inp), "fact_attempt")
     source = live.stream_input(spark, data_dir, "app_answers", inp("app_answers").schema)
-    return live_metrics_refresh(lh, source, new_work_dir(spark, "checkpoint"))
+    return stages.live_metrics_refresh(lh, source, new_work_dir(spark, "checkpoint"))
 
 
 # ------------------------------------------------------- reference SQL

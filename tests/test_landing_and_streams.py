@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quizlake.operators.layout import clustered, file_layout
 from quizlake.operators.quality import expect_or_drop
-from quizlake.plans import pipeline
+from quizlake.plans import stages
 from quizlake.sources import landing
 from quizlake.sources.catalog import Lakehouse
 from quizlake.streaming import live
@@ -59,13 +59,13 @@ def _landed(spark, rows):
 def test_load_twice_then_renamed_copy(spark):
     lh = Lakehouse.for_run(spark, "loadtest")
     first = _landed(spark, [(1, None, "/l/a.csv"), (2, None, "/l/a.csv")])
-    report = pipeline.bronze_load(lh, {"bronze_t": first}).collect()[0]
+    report = stages.bronze_load(lh, {"bronze_t": first}).collect()[0]
     assert (report.files_added, report.rows_added) == (1, 2)
     assert lh.read("bronze_t").columns == ["n", "source_file"]
-    again = pipeline.bronze_load(lh, {"bronze_t": first}).collect()[0]
+    again = stages.bronze_load(lh, {"bronze_t": first}).collect()[0]
     assert (again.files_added, again.rows_added, again.rows_total) == (0, 0, 2)
     renamed = first.unionByName(_landed(spark, [(1, "x", "/l/a (1).csv"), (2, None, "/l/a (1).csv")]))
-    third = pipeline.bronze_load(lh, {"bronze_t": renamed}).collect()[0]
+    third = stages.bronze_load(lh, {"bronze_t": renamed}).collect()[0]
     assert (third.files_added, third.rows_added) == (1, 2)
     table = lh.read("bronze_t")
     assert table.columns == ["n", "source_file", "extra"] and table.count() == 4
@@ -111,10 +111,10 @@ def test_live_refresh_resumes_without_double_counting(spark):
     batch1.write.parquet(f"{source}/1")
     checkpoint = tempfile.mkdtemp(prefix="live-ck-")
     stream = lambda: spark.readStream.schema(batch1.schema).option("recursiveFileLookup", "true").parquet(source)
-    pipeline.live_metrics_refresh(lh, stream(), checkpoint)
+    stages.live_metrics_refresh(lh, stream(), checkpoint)
     batch2.write.parquet(f"{source}/2")
-    pipeline.live_metrics_refresh(lh, stream(), checkpoint)
-    pipeline.live_metrics_refresh(lh, stream(), checkpoint)
+    stages.live_metrics_refresh(lh, stream(), checkpoint)
+    stages.live_metrics_refresh(lh, stream(), checkpoint)
     expected = live.live_domain_accuracy(fact, expect_or_drop(batch1.unionByName(batch2)))
     got = {tuple(r) for r in lh.read("mv_domain_accuracy").collect()}
     assert got == {tuple(r) for r in expected.collect()}
@@ -130,13 +130,13 @@ def test_landing_folder_loads_only_new_files(spark):
     _write(f"{root}/att", "attempts_1.csv", 'attempt_id,mode\n1,"exam"\n2,"practice"\n')
     types = {"attempt_id": "bigint", "mode": "string", "client": "string"}
     pattern = [f"{root}/att/attempts_*.csv"]
-    first = pipeline.load_landing_folder(lh, "bronze_attempts", pattern, types, root, "/landing").first()
+    first = stages.load_landing_folder(lh, "bronze_attempts", pattern, types, root, "/landing").first()
     assert (first.files_added, first.rows_added, first.rows_total) == (1, 2, 2)
-    again = pipeline.load_landing_folder(lh, "bronze_attempts", pattern, types, root, "/landing").first()
+    again = stages.load_landing_folder(lh, "bronze_attempts", pattern, types, root, "/landing").first()
     assert (again.files_added, again.rows_added, again.rows_total) == (0, 0, 2)
     _write(f"{root}/att", "attempts_2.csv", 'attempt_id,mode,client\n3,"exam","web"\n')
     _write(f"{root}/att", "attempts_1 (1).csv", 'attempt_id,mode\n1,"exam"\n2,"practice"\n')
-    third = pipeline.load_landing_folder(lh, "bronze_attempts", pattern, types, root, "/landing").first()
+    third = stages.load_landing_folder(lh, "bronze_attempts", pattern, types, root, "/landing").first()
     assert (third.files_added, third.rows_added, third.rows_total) == (2, 3, 5)
     table = lh.read("bronze_attempts")
     assert table.columns == ["attempt_id", "mode", "source_file", "client"]
@@ -158,8 +158,8 @@ def test_governance_survives_a_rebuild_of_the_user_dimension(spark):
     lh.replace(users, "dim_user")
     tags = spark.createDataFrame([], "catalog_name string, schema_name string, table_name string, "
                                      "column_name string, tag_name string, tag_value string")
-    pipeline.governance_apply(lh, "runner@x.org", "North", tags, "cat", "sch")
-    pipeline.bind_policy_functions(lh, "r@x.org", "cat", "sch")
+    stages.governance_apply(lh, "runner@x.org", "North", tags, "cat", "sch")
+    stages.bind_policy_functions(lh, "r@x.org", "cat", "sch")
     before = lh.read("dim_user_governed").collect()
     assert [(r.user_id, r.email) for r in before] == [(2, "***@x.org")]
     lh.replace(users.unionByName(spark.createDataFrame(
@@ -175,9 +175,9 @@ def test_governance_survives_a_rebuild_of_the_user_dimension(spark):
 def test_forced_reload_appends_loaded_files_again(spark):
     lh = Lakehouse.for_run(spark, "forcetest")
     landed = _landed(spark, [(1, None, "/l/a.csv"), (2, None, "/l/a.csv"), (3, None, "/l/b.csv")])
-    pipeline.bronze_load(lh, {"bronze_t": landed})
+    stages.bronze_load(lh, {"bronze_t": landed})
     files = spark.createDataFrame([("/l/a.csv",), ("/l/missing.csv",)], "source_file string")
-    report = pipeline.bronze_load(lh, {"bronze_t": landed}, force_files={"bronze_t": files}).first()
+    report = stages.bronze_load(lh, {"bronze_t": landed}, force_files={"bronze_t": files}).first()
     assert (report.files_added, report.rows_added) == (0, 0)
     assert lh.read("bronze_t").where("source_file = '/l/a.csv'").count() == 4
     assert lh.read("bronze_t").count() == 5

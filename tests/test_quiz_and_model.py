@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quizlake.operators import clean, irt, quiz
 from quizlake.operators.model import APP_ATTEMPTS_SCHEMA
-from quizlake.plans import pipeline
+from quizlake.plans import stages
 from quizlake.sources.catalog import Lakehouse
 
 BANK = ("question_id bigint, domain string, question string, options_json string, answer int, "
@@ -87,15 +87,15 @@ def test_retried_save_adds_nothing(spark):
     lh = Lakehouse.for_run(spark, "quiztest")
     bank = spark.createDataFrame([(1, "jobs", "q1", '["a","b"]', 1, "e", "c"),
                                   (2, "jobs", "q2", '["a","b"]', 0, "e", "c")], BANK)
-    pipeline.app_tables_load(lh, bank.withColumn("source_file", F.lit("f")))
+    stages.app_tables_load(lh, bank.withColumn("source_file", F.lit("f")))
     responses = spark.createDataFrame([("s1", 1, 1, 1), ("s1", 2, 2, 1)],
                                       "session_id string, position int, question_id bigint, chosen int")
     sessions = _sessions(spark, 0).unionByName(
         spark.createDataFrame([("s1", "p@x.org", dt.datetime(2026, 5, 1))],
                               "session_id string, principal string, started_at timestamp"))
-    first = pipeline.quiz_round_save(lh, responses, sessions, "2026-05-01 10:00:00").collect()
+    first = stages.quiz_round_save(lh, responses, sessions, "2026-05-01 10:00:00").collect()
     assert lh.read("app_attempts").count() == 2
-    second = pipeline.quiz_round_save(lh, responses, sessions, "2026-05-02 10:00:00").collect()
+    second = stages.quiz_round_save(lh, responses, sessions, "2026-05-02 10:00:00").collect()
     assert lh.read("app_attempts").count() == 2
     assert first == second
     saved = lh.read("app_attempts").collect()
