@@ -107,7 +107,8 @@ class Lakehouse:
 
         The cast follows the session's ANSI setting, so a value that does not
         fit the table's type fails the append instead of writing a file the
-        table cannot read.
+        table cannot read. Tables written by a streaming file sink list their
+        files in the sink's log; append to those only through the stream.
         """
         target = self.read(table).schema
         df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields]) \
