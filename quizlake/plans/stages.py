@@ -407,4 +407,8 @@ def nightly_batch_refresh(lh: Lakehouse, landed: Mapping[str, DataFrame], runner
         app_tables_load(lh, question_bank)
     lh.ensure("app_attempts", model.APP_ATTEMPTS_SCHEMA)
     analysis_views(lh, runner)
+    tables = [*BRONZE_TABLE_OF.values(), *SILVER_TABLES, "dim_user", "dim_question", "fact_attempt",
+              "agg_domain_accuracy", "access_policy", "column_tags", "app_attempts", "load_history"]
+    log.info("table rows after the batch: %s",
+             {r.table_name: r.rows for r in table_counts(lh, tables).collect()})
     return acc.domains_weakest_first(lh.read("v_domain_summary"))
