@@ -6,9 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+STRING_LIST = rf"^\s*\[\s*(?:{JSON_STRING}\s*(?:,\s*{JSON_STRING}\s*)*+)?\]\s*$"
+
+
 def parse_options(c: Column) -> Column:
-    """Decode a JSON list of option texts; malformed or truncated text gives null."""
-    return F.from_json(c, "array<string>", {"mode": "PERMISSIVE"})
+    """Decode a JSON list of option texts; null unless the whole text is a list of strings."""
+    return F.when(c.rlike(STRING_LIST), F.from_json(c, "array<string>", {"mode": "PERMISSIVE"}))
 
 
 def option_count(options: Column) -> Column:

@@ -303,23 +303,20 @@ def pii_access_audit(audit_events: DataFrame, action: str = "getTable",
                  F.max("event_time").alias("last_read")))
 
 
-def policy_sql_functions(spark: SparkSession, policy_view: str, reader: str,
-                         mask_name: str = "abac_mask_email",
-                         filter_name: str = "abac_filter_region") -> tuple[str, str]:
-    """Register the email mask and region filter as SQL functions of one reader.
+def define_reader_functions(spark: SparkSession, policy: str, reader: str | None, mask: str, visible: str,
+                            temporary: bool = False) -> tuple[str, str]:
+    """Define two SQL functions of one reader: ``mask(email)`` and ``visible(region)``.
 
-    The bodies query ``policy_view`` at call time, so a policy edit changes
-    the next call. The reader is passed as an escaped SQL string literal.
+    They follow :func:`pii_clear` and :func:`region_visible`, and look the
+    reader up in ``policy`` on every call, so an edit shows on the next read.
+    Without a reader nothing is visible and every email is masked.
     """
-    who = "'" + reader.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    spark.sql(f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION {mask_name}(email STRING) RETURNS STRING
-        RETURN CASE WHEN (SELECT coalesce(bool_or(coalesce(pii_access, false)), false)
-                          FROM {policy_view} WHERE principal = {who})
-               THEN email ELSE concat('***@', get(split(email, '@'), 1)) END""")
-    spark.sql(f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION {filter_name}(region STRING) RETURNS BOOLEAN
-        RETURN EXISTS (SELECT 1 FROM {policy_view} p WHERE p.principal = {who}
-                       AND (p.allowed_region = 'ALL' OR p.allowed_region = region))""")
-    return mask_name, filter_name
-
+    name = "NULL" if reader is None else "'" + reader.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    own = f"FROM {policy} WHERE principal = {name}"
+    kind = "TEMPORARY FUNCTION" if temporary else "FUNCTION"
+    spark.sql(f"CREATE OR REPLACE {kind} {mask}(email STRING) RETURNS STRING RETURN "
+              f"if((SELECT count_if(pii_access) {own}) > 0, email, '***@' || get(split(email, '@'), 1))")
+    spark.sql(f"CREATE OR REPLACE {kind} {visible}(region STRING) RETURNS BOOLEAN RETURN "
+              f"(SELECT count_if(allowed_region = '{ALL_REGIONS}') {own}) > 0 "
+              f"OR coalesce(region IN (SELECT allowed_region {own} AND allowed_region IS NOT NULL), false)")
+    return mask, visible

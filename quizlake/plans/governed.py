@@ -130,9 +130,8 @@ def policy_sql_functions(spark: SparkSession, data_dir: str, reader: str = D.MAS
     policy_view, users_view = f"quiz_policy_{suffix}", f"quiz_users_{suffix}"
     policy(inp).createOrReplaceTempView(policy_view)
     cleaned_users(inp).createOrReplaceTempView(users_view)
-    mask_fn, filter_fn = gov.policy_sql_functions(spark, policy_view, reader,
-                                                  f"abac_mask_email_{suffix}",
-                                                  f"abac_filter_region_{suffix}")
+    mask_fn, filter_fn = gov.define_reader_functions(spark, policy_view, reader, f"email_for_reader_{suffix}",
+                                                     f"region_for_reader_{suffix}", temporary=True)
     return spark.sql(f"SELECT user_id, {mask_fn}(email) AS masked, {filter_fn}(region) AS visible "
                      f"FROM {users_view}")
 

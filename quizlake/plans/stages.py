@@ -7,8 +7,8 @@ rerun with no new input leaves every table as it was:
     bronze_load -> silver_clean -> gold_model -> governance_apply -> analysis_views
 
 Governance lives outside the governed tables: the policy table, the tag table
-and two SQL functions bound to a reader (``abac_mask_email`` and
-``abac_filter_region``). A rebuild of ``dim_user`` therefore keeps its masks
+and two SQL functions bound to a reader (``email_for_reader`` and
+``region_for_reader``). A rebuild of ``dim_user`` therefore keeps its masks
 and filter. Until a reader is bound the functions fail closed: nothing is
 visible and every email is masked.
 """
@@ -51,12 +51,6 @@ def _spark_pct(c: str, n: str) -> str:
             f"THEN CAST((2000 * {c} + {n}) div (2 * {n}) AS DOUBLE) / 10 END")
 
 
-def _lit(value: str | None) -> str:
-    if value is None:
-        return "NULL"
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
@@ -101,10 +95,7 @@ def bronze_load(lh: Lakehouse, landed: Mapping[str, DataFrame],
             present = new_rows.agg(*[F.max(F.col(c).isNotNull().cast("int")).alias(c)
                                      for c in missing]).collect()[0]
             lh.add_columns(table, [(c, types[c]) for c in missing if present[c]])
-        target = lh.read(table).schema
-        lh.append(new_rows.select(*[F.col(f.name).cast(f.dataType) if f.name in rows.columns
-                                    else F.lit(None).cast(f.dataType).alias(f.name)
-                                    for f in target.fields]), table)
+        lh.append(new_rows, table)
         lh.append(landing.record_loads(new_files, table, loaded_at), "load_history")
     return report
 
@@ -136,12 +127,9 @@ def load_landing_folder(lh: Lakehouse, table: str, paths: list[str], types: Mapp
         later = [c for h in headers for c in landing.parse_header(h) if c not in have]
         lh.add_columns(table, [(c, types.get(c, "string")) for c in dict.fromkeys(later)])
         rows = landing.read_landing(spark, paths, types, physical_root, logical_root, files=files)
-        target = lh.read(table).schema
         counted = Observation("landing_load")
         rows = rows.observe(counted, F.count(F.lit(1)).alias("rows"))
-        lh.append(rows.select(*[F.col(f.name).cast(f.dataType) if f.name in rows.columns
-                                else F.lit(None).cast(f.dataType).alias(f.name)
-                                for f in target.fields]), table)
+        lh.append(rows, table)
         added = int(counted.get["rows"])
         stamp = loaded_at or _now()
         lh.append(spark.createDataFrame([(p, table, stamp) for _, p in new], HISTORY_SCHEMA),
@@ -195,7 +183,7 @@ def gold_model(lh: Lakehouse) -> DataFrame:
     fact = model.fact_attempt(lh.read("silver_attempts"), lh.read("dim_question"))
     lh.replace(clustered(fact, FACT_LAYOUT_KEYS, ["attempt_id"]), "fact_attempt")
     lh.replace(acc.user_domain_accuracy(lh.read("fact_attempt")), "agg_domain_accuracy")
-    if not (lh.spark.catalog.functionExists(f"{lh.database}.abac_filter_region")):
+    if not (lh.spark.catalog.functionExists(f"{lh.database}.region_for_reader")):
         bind_policy_functions(lh, None)
     register_enriched_view(lh)
     return acc.domain_rollup(lh.read("agg_domain_accuracy"))
@@ -225,30 +213,19 @@ def bind_policy_functions(lh: Lakehouse, reader: str | None,
     With ``reader`` None nothing is visible and every email is masked. The
     governed view masks every ``dim_user`` column tagged as an email address.
     """
-    spark = lh.spark
     lh.ensure("access_policy", POLICY_SCHEMA)
     lh.ensure("column_tags", TAGS_SCHEMA)
-    who = _lit(reader)
-    policy = lh.name("access_policy")
-    db = f"`{lh.database}`"
-    spark.sql(f"""
-        CREATE OR REPLACE FUNCTION {db}.abac_mask_email(email STRING) RETURNS STRING
-        RETURN CASE WHEN (SELECT coalesce(bool_or(coalesce(pii_access, false)), false)
-                          FROM {policy} WHERE principal = {who})
-               THEN email ELSE concat('***@', get(split(email, '@'), 1)) END""")
-    spark.sql(f"""
-        CREATE OR REPLACE FUNCTION {db}.abac_filter_region(region STRING) RETURNS BOOLEAN
-        RETURN EXISTS (SELECT 1 FROM {policy} p WHERE p.principal = {who}
-                       AND (p.allowed_region = 'ALL' OR p.allowed_region = region))""")
+    mask, visible = gov.define_reader_functions(lh.spark, lh.name("access_policy"), reader,
+                                                lh.name("email_for_reader"), lh.name("region_for_reader"))
     users = lh.read("dim_user") if lh.exists("dim_user") else None
     if users is None:
         return
     masked = set(gov.tagged_column_names(lh.read("column_tags"), catalog, schema, "dim_user",
                                          gov.EMAIL_TAG))
-    cols = ", ".join(f"{db}.abac_mask_email(`{c}`) AS `{c}`" if c in masked else f"`{c}`"
+    cols = ", ".join(f"{mask}(`{c}`) AS `{c}`" if c in masked else f"`{c}`"
                      for c in users.columns)
     lh.view("dim_user_governed", f"SELECT {cols} FROM {lh.name('dim_user')} "
-                                 f"WHERE {db}.abac_filter_region(region)")
+                                 f"WHERE {visible}(region)")
 
 
 def _seed_if_empty(lh: Lakehouse, table: str, schema: str, rows: DataFrame) -> None:
@@ -258,22 +235,33 @@ def _seed_if_empty(lh: Lakehouse, table: str, schema: str, rows: DataFrame) -> N
         lh.append(rows, table)
 
 
+def rebuild_policy(lh: Lakehouse) -> DataFrame:
+    """Rebuild the policy from the cleaned rules; a principal with edits has only those."""
+    lh.ensure("policy_edits", POLICY_SCHEMA)
+    edits = lh.read("policy_edits")
+    rules = gov.policy_table(lh.read("silver_access_control")).join(edits.select("principal"), "principal", "left_anti")
+    return lh.replace(rules.select(*gov.POLICY_COLUMNS).unionByName(edits), "access_policy")
+
+
+def edit_policy(lh: Lakehouse, principal: str, pii_access: bool, allowed_region: str) -> DataFrame:
+    """Set one principal's policy by hand; later runs keep it over the landed rules."""
+    lh.ensure("policy_edits", POLICY_SCHEMA)
+    lh.replace(gov.replace_by_key(lh.read("policy_edits"), principal, pii_access, allowed_region), "policy_edits")
+    return rebuild_policy(lh)
+
+
 def governance_apply(lh: Lakehouse, runner: str, region: str, tags: DataFrame | None = None,
                      catalog: str = D.CATALOG, schema: str = D.SCHEMA) -> DataFrame:
     """Give the runner a policy row, bind filter and mask, tag the email column.
 
-    The policy table starts from ``silver_access_control``. The runner's rows
-    are replaced by (runner, true, 'ALL') and then narrowed to (runner,
-    false, region). Returns the runner's governed read of ``dim_user``.
+    The policy table is rebuilt from ``silver_access_control`` and the edits
+    kept in ``policy_edits``, so new and changed rules take effect on every
+    run. The runner's row is (runner, false, region). Returns the runner's governed read of ``dim_user``.
     Any failure to bind the filter stops the job (fail closed).
     """
-    _seed_if_empty(lh, "access_policy", POLICY_SCHEMA,
-                   gov.policy_table(lh.read("silver_access_control")))
+    edit_policy(lh, runner, False, region)
     if tags is not None:
         _seed_if_empty(lh, "column_tags", TAGS_SCHEMA, tags.select(*gov.TAG_COLUMNS))
-    lh.replace(gov.replace_by_key(lh.read("access_policy"), runner, True, gov.ALL_REGIONS),
-               "access_policy")
-    lh.replace(gov.update_where(lh.read("access_policy"), runner, False, region), "access_policy")
     lh.replace(gov.set_tag(lh.read("column_tags"), catalog, schema, "dim_user", "email",
                            gov.EMAIL_TAG, ""), "column_tags")
     lh.replace(gov.set_tag(lh.read("column_tags"), catalog, schema, "dim_user", None,
@@ -311,17 +299,18 @@ def analysis_views(lh: Lakehouse, reader: str, min_attempts: int = D.MIN_ATTEMPT
               FROM {lh.name('v_all_attempts')} GROUP BY domain) g""")
     lh.view("v_hard_questions", f"""
         SELECT question_id, domain, question, attempts, {_spark_pct('c', 'n')} AS accuracy_pct
-        FROM (SELECT a.question_id, a.domain, q.question, count(*) AS attempts,
-                     count(a.is_correct) AS n, count_if(a.is_correct) AS c
-              FROM {lh.name('v_all_attempts')} a JOIN {lh.name('dim_question')} q
+        FROM (SELECT a.question_id, a.domain, q.question, sum(attempts) AS attempts, sum(n) AS n, sum(c) AS c
+              FROM (SELECT question_id, domain, count(*) AS attempts, count(is_correct) AS n,
+                           count_if(is_correct) AS c
+                    FROM {lh.name('v_all_attempts')} GROUP BY question_id, domain) a JOIN {lh.name('dim_question')} q
                 ON a.question_id = q.question_id
               GROUP BY a.question_id, a.domain, q.question) g
         WHERE attempts >= {int(min_attempts)}""")
     lh.view("v_region_summary", f"""
         SELECT region, attempts, {_spark_pct('c', 'n')} AS accuracy_pct
-        FROM (SELECT u.region, count(*) AS attempts, count(f.is_correct) AS n,
-                     count_if(f.is_correct) AS c
-              FROM {lh.name('fact_attempt')} f JOIN {lh.name('dim_user_governed')} u
+        FROM (SELECT u.region, sum(attempts) AS attempts, sum(n) AS n, sum(c) AS c
+              FROM (SELECT user_id, count(*) AS attempts, count(is_correct) AS n, count_if(is_correct) AS c
+                    FROM {lh.name('fact_attempt')} GROUP BY user_id) f JOIN {lh.name('dim_user_governed')} u
                 ON f.user_id = u.user_id
               GROUP BY u.region) g""")
     register_enriched_view(lh)

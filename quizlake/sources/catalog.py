@@ -36,6 +36,15 @@ def _sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+# Types that hold every value of a narrower one.
+WIDER_TYPES = {
+    "tinyint": ("smallint", "int", "bigint", "float", "double"),
+    "smallint": ("int", "bigint", "float", "double"),
+    "int": ("bigint", "double"),
+    "float": ("double",),
+}
+
+
 class Lakehouse:
     """Parquet tables and views of one database under ``root``."""
 
@@ -89,10 +98,6 @@ class Lakehouse:
         self._point(table, path)
         return self.read(table)
 
-    def write_laid_out(self, df: DataFrame, table: str) -> DataFrame:
-        """As ``replace``, for a DataFrame already partitioned and sorted for its layout."""
-        return self.replace(df, table)
-
     def ensure(self, table: str, schema: str) -> bool:
         """Create ``table`` empty with ``schema`` (DDL string) if absent. True if created."""
         if self.exists(table):
@@ -103,15 +108,20 @@ class Lakehouse:
         return True
 
     def append(self, df: DataFrame, table: str) -> None:
-        """Append ``df`` to an existing table, columns matched by name and cast to its types.
+        """Append ``df`` to an existing table, columns matched by name.
 
-        The cast follows the session's ANSI setting, so a value that does not
-        fit the table's type fails the append instead of writing a file the
-        table cannot read. Tables written by a streaming file sink list their
+        A column that ``df`` lacks is null. A type may widen to the table's
+        without loss (an ``int`` into a ``bigint`` column); any other difference
+        fails the append and leaves the table as it was. Tables written by a streaming file sink list their
         files in the sink's log; append to those only through the stream.
         """
         target = self.read(table).schema
-        df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields]) \
+        given = dict(df.dtypes)
+        for name, kind in ((f.name, f.dataType.simpleString()) for f in target.fields if f.name in given):
+            if given[name] != kind and kind not in WIDER_TYPES.get(given[name], ()) and given[name] != "void":
+                raise TypeError(f"{table}.{name} is {kind}, the rows to append have {given[name]}")
+        df.select(*[(F.col(f"`{f.name}`") if f.name in given else F.lit(None)).cast(f.dataType).alias(f.name)
+                    for f in target.fields]) \
           .write.mode("append").parquet(self.location(table))
         self.spark.catalog.refreshTable(self.name(table))
 

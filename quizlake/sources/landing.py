@@ -129,6 +129,13 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any file system that Spark reads."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    status = hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hadoop)
+    return bool(status.isDirectory())
+
+
 def list_files(spark: SparkSession, patterns: Sequence[str]) -> list[str]:
     """Files matching ``patterns`` (globs allowed), from file-system metadata only."""
     found = []

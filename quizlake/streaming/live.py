@@ -25,16 +25,24 @@ from pyspark.sql.types import StructType
 from quizlake.functions.metrics import count_answered, outcome_int, pct_half_up_1dp
 from quizlake.operators.quality import LIVE_ANSWER_RULES, expect_or_drop, rule_failure_metrics
 from quizlake.sources.catalog import Lakehouse
-from quizlake.sources.landing import CSV_OPTIONS, relocate
+from quizlake.sources.inputs import input_path
+from quizlake.sources.landing import CSV_OPTIONS, is_folder, relocate
 
 COUNTS_SCHEMA = "domain STRING, attempts BIGINT, answered BIGINT, correct BIGINT"
 QUALITY_LOG_SCHEMA = ("batch_id BIGINT, rule STRING, failed BIGINT, kept BIGINT")
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
-    """An input table of ``data_dir`` read as a stream of its Parquet files."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .parquet(data_dir))
+    """An input table of ``data_dir`` read as a stream of its Parquet files.
+
+    A table is one file or a folder of part files. A stream starts from a
+    folder, so a single file is picked by name from the folder that holds it.
+    """
+    reader = spark.readStream.schema(schema)
+    path = input_path(data_dir, name)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def stream_landed_csv(spark: SparkSession, folder: str, pattern: str, schema: StructType,
@@ -95,22 +103,23 @@ def gate_live_answers(lh: Lakehouse, live_stream: DataFrame, checkpoint: str,
                       rules: Mapping[str, str] = LIVE_ANSWER_RULES) -> DataFrame:
     """Append new live answers passing every rule to ``ldp_app_attempts``.
 
-    The file sink commits each micro-batch exactly once; failures per rule
-    are observed on the way, before the gate drops rows, and appended to
-    ``live_quality_log`` per micro-batch. Returns the gated table.
+    The file sink commits each micro-batch exactly once. A second query over
+    the same source counts failures per rule and appends them to
+    ``live_quality_log``; a micro-batch that is repeated after a stop is
+    logged once, because its id is looked up first. Returns the gated table.
     """
-    spark = lh.spark
     lh.ensure("live_quality_log", QUALITY_LOG_SCHEMA)
-    observed = live_stream.observe("live_quality", *rule_failure_metrics(rules))
-    gate = drain_to_table(expect_or_drop(observed, rules), lh, "ldp_app_attempts", checkpoint)
-    log_rows = []
-    for progress in gate.recentProgress:
-        metrics = (progress.observedMetrics or {}).get("live_quality")
-        if metrics is not None:
-            log_rows += [(int(progress.batchId), name, int(metrics[name]), int(metrics["kept"]))
-                         for name in rules]
-    if log_rows:
-        lh.append(spark.createDataFrame(log_rows, QUALITY_LOG_SCHEMA), "live_quality_log")
+
+    def log_failures(batch: DataFrame, batch_id: int) -> None:
+        if lh.read("live_quality_log").where(F.col("batch_id") == batch_id).isEmpty():
+            counts = batch.agg(*rule_failure_metrics(rules))
+            per_rule = F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).cast("bigint").alias("failed")) for r in rules])
+            lh.append(counts.select(F.lit(batch_id).cast("bigint").alias("batch_id"), F.inline(per_rule),
+                                    F.col("kept").cast("bigint")), "live_quality_log")
+
+    (live_stream.writeStream.foreachBatch(log_failures).option("checkpointLocation", f"{checkpoint}-log")
+     .trigger(availableNow=True).start().awaitTermination())
+    drain_to_table(expect_or_drop(live_stream, rules), lh, "ldp_app_attempts", checkpoint)
     return lh.read("ldp_app_attempts")
 
 
