@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from quizlake.session import cut_lineage
 
 ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
-ACCESS, HEX = "AKIA[A-Z0-9]+", "[0-9a-f]+"
+# Runs are matched whole, so their least length can stand in the pattern: 18 and 16 characters.
+ACCESS, HEX = "AKIA[A-Z0-9]{14,}", "[0-9a-f]{16,}"
 BASE_KINDS = ("assign", "access", "hex")
 TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])"
 #: Encodings in the order in which they are tried, each with its alphabet.
@@ -130,8 +131,7 @@ def secrets(docs: DataFrame) -> DataFrame:
     spans = docs.select(
         "doc_id", F.xxhash64("doc_id", "text").alias("key"),
         F.filter(matches(text, ASSIGN, 1), lambda s: s["part"] >= 12).alias("assign"),
-        F.filter(matches(text, ACCESS), lambda s: s["end"] - s["start"] >= 18).alias("access"),
-        F.filter(matches(text, HEX), lambda s: s["end"] - s["start"] >= 16).alias("hex"),
+        matches(text, ACCESS).alias("access"), matches(text, HEX).alias("hex"),
         F.transform(matches(text, TOKEN), lambda s: F.struct(
             s["start"].alias("start"), s["end"].alias("end"),
             F.substring(text, s["start"] + 1, s["end"] - s["start"]).alias("token"))).alias("tokens"))
