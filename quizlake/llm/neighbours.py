@@ -22,7 +22,9 @@ from quizlake.session import cut_lineage
 
 LINKS = 16
 BUILD_BREADTH, SEARCH_BREADTH = 80, 120
-SHARD_VECTORS, BLOCK_QUERIES = 8192, 512
+#: A block of queries is as large as a shard: smaller ones would copy the index more often, larger ones the queries.
+SHARD_VECTORS = BLOCK_QUERIES = 8192
+BLOCK_NODES = 256
 
 
 @dataclass
@@ -65,53 +67,68 @@ class Graph:
                 heapq.heappush(ahead, (d, n))
         return sorted((-d, n) for d, n in best)
 
-    def spread(self, node: int, near: list[tuple[float, int]], most: int) -> list[int]:
-        """Up to ``most`` neighbours that are nearer to ``node`` than to each other, then the nearest others."""
-        numbers = np.array([n for _, n in near])
-        points = self.vectors[numbers]
+    def spread(self, nodes: np.ndarray, near: np.ndarray, most: int) -> np.ndarray:
+        """Per node, up to ``most`` of its candidates: those nearer to it than to each other, then the nearest others.
+
+        A row of ``near`` holds a node's candidates, nearest first; -1 fills unused places there and in the result.
+        """
+        table = np.full((len(nodes), most), -1, np.int32)
+        for at in range(0, len(nodes), BLOCK_NODES):
+            rows = slice(at, at + BLOCK_NODES)
+            numbers, used = near[rows], near[rows] >= 0
+            points = self.vectors[numbers] - self.vectors[nodes[rows], None]
+            away = np.einsum("bij,bij->bi", points, points)
+            between = away[:, :, None] + away[:, None, :] - 2 * points @ points.transpose(0, 2, 1)
+            chosen = np.zeros(numbers.shape, bool)
+            for i in range(numbers.shape[1]):
+                chosen[:, i] = used[:, i] & (np.where(chosen, between[:, i], np.inf).min(1) > away[:, i])
+            order = np.argsort(np.where(used, ~chosen, 2), 1, kind="stable")[:, :most]
+            table[rows, :order.shape[1]] = np.take_along_axis(numbers, order, 1)
+        return table
+
+    def earlier(self, members: np.ndarray) -> np.ndarray:
+        """The ``BUILD_BREADTH`` nearest of the members before each member, nearest first."""
+        points = self.vectors[members]
         norms = np.einsum("ij,ij->i", points, points)
-        between = norms[:, None] + norms[None, :] - 2 * points @ points.T
-        chosen: list[int] = []
-        for i, (distance, _) in enumerate(near):
-            if len(chosen) == most:
-                break
-            if not chosen or between[i, chosen].min() > distance:
-                chosen.append(i)
-        others = [i for i in range(len(near)) if i not in set(chosen)]
-        return numbers[chosen + others[:most - len(chosen)]].tolist()
+        near = np.full((len(members), BUILD_BREADTH), -1, np.int32)
+        for at in range(0, len(members), BLOCK_NODES):
+            end = min(at + BLOCK_NODES, len(members))
+            away = norms[:end] - 2 * points[at:end] @ points[:end].T
+            away[np.arange(end) >= np.arange(at, end)[:, None]] = np.inf
+            some = np.argpartition(away, min(BUILD_BREADTH, end) - 1, 1)[:, :BUILD_BREADTH]
+            some = np.take_along_axis(some, np.argsort(np.take_along_axis(away, some, 1), 1), 1)
+            near[at:end, :some.shape[1]] = np.where(np.take_along_axis(away, some, 1) < np.inf, members[some], -1)
+        return near
+
+    def link(self, members: np.ndarray, most: int) -> np.ndarray:
+        """A layer's table: each member links to earlier ones, they link back, and ``most`` links per node stay."""
+        chosen = self.spread(members, self.earlier(members), LINKS)
+        row, column = np.nonzero(chosen >= 0)
+        new, old = members[row], chosen[row, column]
+        apart = self.vectors[new] - self.vectors[old]
+        apart = np.tile(np.einsum("ij,ij->i", apart, apart), 2)
+        node, other = np.concatenate([new, old]), np.concatenate([old, new])
+        order = np.lexsort((other, apart, node))
+        node, other = node[order], other[order]
+        place = np.arange(len(node)) - np.searchsorted(node, node)
+        near = np.full((len(self.vectors), BUILD_BREADTH), -1, np.int32)
+        near[node[place < BUILD_BREADTH], place[place < BUILD_BREADTH]] = other[place < BUILD_BREADTH]
+        table = np.full((len(self.vectors), most), -1, np.int32)
+        table[members] = self.spread(members, near[members], most)
+        return table
 
     @classmethod
     def build(cls, vectors: np.ndarray, seed: int = 11) -> Graph:
-        graph, n = cls(vectors), len(vectors)
-        layers = np.minimum((-np.log(1 - np.random.default_rng(seed).random(n)) / np.log(LINKS)).astype(int), 6)
-        tops = -1
-        for node in range(n):
-            top = int(layers[node])
-            entry = [graph.entry]
-            for layer in range(tops, top, -1):
-                entry = [graph.search(vectors[node], entry, 1, layer)[0][1]]
-            while tops < top:
-                tops += 1
-                graph.links.append(np.full((n, LINKS * (2 if tops == 0 else 1)), -1, np.int32))
-                graph.entry = node
-            for layer in range(top, -1, -1) if entry[0] >= 0 else ():
-                if entry[0] == node or layer > layers[entry[0]]:
-                    continue
-                near = graph.search(vectors[node], entry, BUILD_BREADTH, layer)
-                table = graph.links[layer]
-                chosen = graph.spread(node, near, LINKS)
-                table[node, :len(chosen)] = chosen
-                for other in chosen:
-                    free = np.flatnonzero(table[other] < 0)
-                    if len(free):
-                        table[other, free[0]] = node
-                    else:
-                        around = np.append(table[other], node)
-                        ranked = sorted(zip(graph.distances(vectors[other], around).tolist(), around.tolist()))
-                        kept = graph.spread(other, ranked, table.shape[1])
-                        table[other] = -1
-                        table[other, :len(kept)] = kept
-                entry = [n for _, n in near]
+        """Insert the vectors in their order, all of a layer at once.
+
+        A shard is small enough to compare its vectors in blocks, so every node
+        gets its true nearest predecessors instead of those a walk would find.
+        """
+        random = np.random.default_rng(seed).random(len(vectors))
+        tops = np.minimum((-np.log(1 - random) / np.log(LINKS)).astype(int), 6)
+        graph = cls(vectors, entry=int(tops.argmax()))
+        for layer in range(tops.max() + 1):
+            graph.links.append(graph.link(np.flatnonzero(tops >= layer), LINKS * (2 if layer == 0 else 1)))
         return graph
 
     def nearest(self, query: np.ndarray, breadth: int) -> list[int]:
