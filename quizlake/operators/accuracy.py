@@ -254,3 +254,20 @@ def item_discrimination(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
                       pct_half_up_1dp("_lk", "lower_answers").alias("lower_pct"),
                       F.round(pct_half_up_1dp("_uk", "upper_answers")
                               - pct_half_up_1dp("_lk", "lower_answers"), 1).alias("discrimination"))
+
+
+def review_list(answers: DataFrame) -> DataFrame:
+    """Per learner, the questions whose latest answer is wrong.
+
+    ``answers`` has the fact table's columns. Answers without learner, outcome or
+    time are left out, and an answer id counts once per learner and question. Of
+    several answers at the latest time, one wrong one is enough.
+    """
+    wrong = (~F.col("is_correct")).alias("wrong")
+    each = (answers.where("user_id IS NOT NULL AND is_correct IS NOT NULL AND answered_at IS NOT NULL")
+            .groupBy("user_id", "question_id", "attempt_id")
+            .agg(F.max(F.struct("answered_at", wrong)).alias("last"), F.bool_or(wrong).alias("wrong")))
+    return (each.groupBy("user_id", "question_id")
+            .agg(F.max("last").alias("last"), F.count("*").alias("answers"), F.count_if("wrong").alias("wrong"))
+            .where("last.wrong")
+            .select("user_id", "question_id", F.col("last.answered_at").alias("last_answered_at"), "answers", "wrong"))

@@ -94,12 +94,14 @@ def clean_questions(question_bank: DataFrame, lenient: bool = False) -> DataFram
 ATTEMPT_KEYS = ["attempt_id", "user_id", "question_id"]
 
 
-def clean_attempts(attempt_log: DataFrame, lenient: bool = False) -> DataFrame:
+def clean_attempts(attempt_log: DataFrame, lenient: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """Silver answers: three ids required, outcome typed, earliest landing per id.
 
     The earliest ``answered_at`` wins and a null time counts as earliest, so a
     re-synced copy an hour later never replaces its original. Remaining ties
     go to the smallest (user, session, mode, question, outcome), nulls first.
+    Columns named in ``carry`` are kept too; they decide between rows that are
+    otherwise equal.
     """
     rows = drop_null_keys(attempt_log, ATTEMPT_KEYS).select(
         _typed(F.col("attempt_id"), "bigint", lenient).alias("attempt_id"),
@@ -109,14 +111,32 @@ def clean_attempts(attempt_log: DataFrame, lenient: bool = False) -> DataFrame:
         _typed(F.col("question_id"), "bigint", lenient).alias("question_id"),
         _flag(F.col("is_correct"), lenient).alias("is_correct"),
         _typed(F.col("answered_at"), "timestamp", lenient).alias("answered_at"),
+        *carry,
     )
     if lenient:
         rows = drop_null_keys(rows, ATTEMPT_KEYS)
     order = [F.col(c).asc_nulls_first() for c in
-             ["answered_at", "user_id", "session_id", "mode", "question_id", "is_correct"]]
+             ["answered_at", "user_id", "session_id", "mode", "question_id", "is_correct", *carry]]
     return keep_first(rows, ["attempt_id"], order)
 
 
+def reconcile_attempts(attempt_log: DataFrame, questions: DataFrame) -> DataFrame:
+    """Per landed file: its rows, and how many of them met which fate on the way to the fact table.
+
+    Only the kept row of each answer id is shuffled and looked up in the cleaned
+    ``questions``; repeated rows are the rest of a file's rows with all keys.
+    """
+    keyed = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in ATTEMPT_KEYS])
+    landed = attempt_log.groupBy("source_file").agg(F.count("*").alias("landed"), F.count_if(~keyed).alias("missing_key"))
+    known = questions.select("question_id").distinct().withColumn("known", F.lit(True))
+    kept = (clean_attempts(attempt_log, carry=["source_file"]).join(known, "question_id", "left")
+            .groupBy("source_file").agg(F.count("*").alias("kept"), F.count("known").alias("loaded")))
+    counts = landed.join(kept, "source_file", "left").na.fill(0, ["kept", "loaded"])
+    return counts.select("source_file", "landed", "missing_key",
+                         (F.col("landed") - F.col("missing_key") - F.col("kept")).alias("repeated"),
+                         (F.col("kept") - F.col("loaded")).alias("unknown_question"), "loaded")
+
+
 def first_landing(attempt_log: DataFrame) -> DataFrame:
     """The first landing of each answer id, all landed columns, with its file.
 

@@ -303,6 +303,27 @@ def pii_access_audit(audit_events: DataFrame, action: str = "getTable",
                  F.max("event_time").alias("last_read")))
 
 
+def access_review(grants: DataFrame, members: DataFrame, audit_events: DataFrame,
+                  action: str = "getTable") -> DataFrame:
+    """Every principal's right to read a table, with the reads in the audit log and whether it went unused.
+
+    Groups are left out, as only their members read. Emails and table names are
+    matched regardless of case. Reads are counted per reader and table before the join.
+    """
+    rights = (effective_privileges(grants, members).where("can_select")
+              .join(members.select(F.col("group_name").alias("principal")), "principal", "left_anti")
+              .select("principal", "catalog_name", "schema_name", "table_name",
+                      F.lower("principal").alias("_email"),
+                      F.lower(F.concat("catalog_name", F.lit("."), "schema_name", F.lit("."), "table_name")).alias("_table")))
+    reads = (audit_events.where(F.col("action_name") == action)
+             .select("event_id", "event_time", F.lower("user_identity.email").alias("_email"),
+                     F.lower("request_params.full_name_arg").alias("_table")).distinct()
+             .groupBy("_email", "_table").agg(F.count("*").alias("reads"), F.max("event_time").alias("last_read")))
+    return (rights.join(reads, ["_email", "_table"], "left")
+            .select("principal", "catalog_name", "schema_name", "table_name",
+                    F.coalesce("reads", F.lit(0)).alias("reads"), "last_read", F.col("reads").isNull().alias("unused")))
+
+
 def define_reader_functions(spark: SparkSession, policy: str, reader: str | None, mask: str, visible: str,
                             temporary: bool = False) -> tuple[str, str]:
     """Define two SQL functions of one reader: ``mask(email)`` and ``visible(region)``.

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quizlake.functions.metrics import pct_half_even_whole
+from quizlake.functions.metrics import pct_half_even_whole, pct_half_up_1dp
 from quizlake.functions.quiz import derived_attempt_id, fresh_uuid, letter
 from quizlake.operators.ranking import with_position
 
@@ -113,3 +113,14 @@ def stamp_rows(rows: DataFrame, writer: str, now: dt.datetime) -> DataFrame:
     return rows.select("session_id", "position", fresh_uuid().alias("attempt_id"),
                        F.lit(writer).alias("saved_by"),
                        F.lit(now).cast("timestamp").alias("saved_at"))
+
+
+def session_completion(sessions: DataFrame, responses: DataFrame, size: int) -> DataFrame:
+    """Per week (from Monday, UTC): drawn rounds, and those with an answer at all ``size`` positions."""
+    finished = (responses.where(F.col("chosen").isNotNull() & F.col("position").between(1, size))
+                .groupBy("session_id").agg(F.count_distinct("position").alias("answered"))
+                .where(F.col("answered") == size))
+    return (sessions.join(finished, "session_id", "left")
+            .groupBy(F.date_trunc("week", "started_at").cast("date").alias("week_start"))
+            .agg(F.count("*").alias("rounds"), F.count("answered").alias("completed"))
+            .withColumn("completion_pct", pct_half_up_1dp("completed", "rounds")))

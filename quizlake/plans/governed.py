@@ -367,3 +367,23 @@ FROM (SELECT DISTINCT event_id, event_time, user_identity.email AS email,
       WHERE action_name = {lit(D.AUDIT_ACTION)}
         AND request_params.full_name_arg LIKE {lit(D.AUDIT_PATTERN)}) t
 GROUP BY email, full_name_arg"""
+
+
+def access_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which read rights nobody used, so that they can be revoked."""
+    inp = Inputs(spark, data_dir)
+    return gov.access_review(inp("privilege_grants"), inp("group_members"), inp("audit_events"))
+
+
+ACCESS_REVIEW_SQL = f"""
+WITH rights AS ({EFFECTIVE_PRIVILEGES_SQL}),
+events AS (
+  SELECT DISTINCT event_id, event_time, lower(user_identity.email) AS email,
+         lower(request_params.full_name_arg) AS table_read
+  FROM audit_events WHERE action_name = 'getTable')
+SELECT principal, catalog_name, schema_name, table_name, count(event_id) AS reads,
+       max(event_time) AS last_read, count(event_id) = 0 AS unused
+FROM rights LEFT JOIN events
+  ON email = lower(principal) AND table_read = lower(catalog_name || '.' || schema_name || '.' || table_name)
+WHERE can_select AND principal NOT IN (SELECT group_name FROM group_members)
+GROUP BY ALL"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quizlake.functions import quiz as qf
 from quizlake.operators import clean, quality, quiz
 from quizlake.plans import defaults as D
-from quizlake.plans.reference_sql import lit, with_ctes
+from quizlake.plans.reference_sql import lit, pct, with_ctes
 from quizlake.sources.inputs import Inputs
 
 
@@ -152,3 +152,19 @@ WITH c AS (
 SELECT 'valid_is_correct' AS rule, valid_is_correct AS failed, kept FROM c
 UNION ALL SELECT 'valid_question_id', valid_question_id, kept FROM c
 UNION ALL SELECT 'valid_answered_at', valid_answered_at, kept FROM c"""
+
+
+def session_completion(spark: SparkSession, data_dir: str, size: int = D.QUIZ_SIZE) -> DataFrame:
+    """The share of drawn quiz rounds answered to the end, per week."""
+    inp = Inputs(spark, data_dir)
+    return quiz.session_completion(inp("quiz_sessions"), inp("quiz_responses"), size)
+
+
+SESSION_COMPLETION_SQL = f"""
+SELECT CAST(date_trunc('week', started_at) AS DATE) AS week_start, count(*) AS rounds, count(full_round) AS completed,
+       {pct('count(full_round)', 'count(*)')} AS completion_pct
+FROM quiz_sessions LEFT JOIN (
+  SELECT session_id, true AS full_round FROM quiz_responses
+  WHERE chosen IS NOT NULL AND position BETWEEN 1 AND {D.QUIZ_SIZE}
+  GROUP BY session_id HAVING count(DISTINCT position) = {D.QUIZ_SIZE}) USING (session_id)
+GROUP BY week_start"""

@@ -407,3 +407,42 @@ FROM (SELECT user_id, CAST(date_trunc('week', answered_at) AS DATE) AS week_star
 def item_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each question separates the strongest third of learners from the weakest."""
     return acc.item_discrimination(history_facts(Inputs(spark, data_dir)))
+
+
+def answer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every landed answer row, file by file."""
+    inp = Inputs(spark, data_dir)
+    return clean.reconcile_attempts(inp("attempt_log"), cleaned_questions(inp))
+
+
+ANSWER_RECONCILIATION_SQL = with_ctes([CLEAN_QUESTIONS_CTE], """
+SELECT source_file, count(*) AS landed, count(*) FILTER (fate = 'missing_key') AS missing_key,
+       count(*) FILTER (fate = 'repeated') AS repeated,
+       count(*) FILTER (fate = 'unknown_question') AS unknown_question, count(*) FILTER (fate = 'loaded') AS loaded
+FROM (
+  SELECT source_file, CASE
+      WHEN attempt_id IS NULL OR user_id IS NULL OR question_id IS NULL THEN 'missing_key'
+      WHEN row_number() OVER (
+        PARTITION BY attempt_id, attempt_id IS NULL OR user_id IS NULL OR question_id IS NULL
+        ORDER BY answered_at NULLS FIRST, user_id NULLS FIRST, session_id NULLS FIRST, mode NULLS FIRST,
+                 question_id NULLS FIRST, (is_correct <> 0) NULLS FIRST, source_file) > 1 THEN 'repeated'
+      WHEN question_id NOT IN (SELECT question_id FROM clean_questions) THEN 'unknown_question'
+      ELSE 'loaded' END AS fate
+  FROM attempt_log) t
+GROUP BY source_file""")
+
+
+def review_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The questions each learner last answered wrongly, in history or in the app."""
+    return acc.review_list(fact_with_live(spark, data_dir))
+
+
+REVIEW_LIST_SQL = f"""
+WITH answers AS (
+  SELECT DISTINCT user_id, question_id, attempt_id, is_correct, answered_at FROM ({FACT_WITH_LIVE_SQL}) f
+  WHERE user_id IS NOT NULL AND is_correct IS NOT NULL AND answered_at IS NOT NULL),
+timed AS (SELECT *, max(answered_at) OVER (PARTITION BY user_id, question_id) AS latest FROM answers)
+SELECT user_id, question_id, latest AS last_answered_at, count(DISTINCT attempt_id) AS answers,
+       count(DISTINCT attempt_id) FILTER (NOT is_correct) AS wrong
+FROM timed GROUP BY user_id, question_id, latest
+HAVING bool_or(answered_at = latest AND NOT is_correct)"""

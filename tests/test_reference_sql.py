@@ -75,6 +75,10 @@ CASES = [
     (pipeline.schema_merge_load, pipeline.SCHEMA_MERGE_LOAD_SQL),
     (pipeline.force_reload, pipeline.FORCE_RELOAD_SQL),
     (pipeline.bootstrap_table, pipeline.BOOTSTRAP_TABLE_SQL),
+    (reports.answer_reconciliation, reports.ANSWER_RECONCILIATION_SQL),
+    (reports.review_list, reports.REVIEW_LIST_SQL),
+    (governed.access_review, governed.ACCESS_REVIEW_SQL),
+    (quiz.session_completion, quiz.SESSION_COMPLETION_SQL),
     (pipeline.live_domain_accuracy, pipeline.LIVE_DOMAIN_ACCURACY_SQL),
 ]
 
