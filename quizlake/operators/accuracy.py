@@ -271,3 +271,20 @@ def review_list(answers: DataFrame) -> DataFrame:
             .agg(F.max("last").alias("last"), F.count("*").alias("answers"), F.count_if("wrong").alias("wrong"))
             .where("last.wrong")
             .select("user_id", "question_id", F.col("last.answered_at").alias("last_answered_at"), "answers", "wrong"))
+
+
+def accuracy_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Learner-domain rows whose answers or correct answers differ between two states of the table.
+
+    A row missing on one side counts as no answers there.
+    """
+    old = before.select(*[F.col(c).alias(f"_{c}") for c in before.columns], F.lit(True).alias("_old"))
+    new = after.withColumn("_new", F.lit(True))
+    both = new.join(old, F.col("user_id").eqNullSafe(F.col("_user_id")) & F.col("domain").eqNullSafe(F.col("_domain")), "full")
+    counted = lambda side, name: F.when(F.col(side), F.col(name)).otherwise(F.lit(0)).cast("bigint")
+    return both.select(
+        F.coalesce("user_id", "_user_id").alias("user_id"), F.coalesce("domain", "_domain").alias("domain"),
+        counted("_old", "_attempts").alias("attempts_before"), counted("_old", "_correct").alias("correct_before"),
+        F.col("_accuracy_pct").alias("accuracy_before"), counted("_new", "attempts").alias("attempts"),
+        counted("_new", "correct").alias("correct"), "accuracy_pct",
+    ).where("attempts <> attempts_before OR NOT correct <=> correct_before")

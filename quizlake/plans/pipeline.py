@@ -243,6 +243,13 @@ def attempt_enriched_view_job(spark: SparkSession, data_dir: str,
     return reporting_namespace(spark, data_dir, reader).read("v_attempt_enriched")
 
 
+def csv_to_report(spark: SparkSession, data_dir: str, reader: str = D.READER) -> DataFrame:
+    """The weakest domains, from the texts of all landed CSV files and the live answers."""
+    lh = Lakehouse.for_run(spark, "csv")
+    lh.attach("app_attempts", input_path(data_dir, "app_answers"))
+    return stages.csv_to_report(lh, Inputs(spark, data_dir)("landing_files"), reader)
+
+
 def stream_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy live answers into a downstream table with a checkpoint, then read it."""
     inp = Inputs(spark, data_dir)
@@ -342,3 +349,18 @@ LIVE_DOMAIN_ACCURACY_SQL = _ref.with_ctes(_ref.HISTORY + [_ref.GATED_CTE, """out
 SELECT domain, count(*) AS attempts, CAST(sum(is_correct) AS BIGINT) AS correct,
        {_ref.pct('CAST(sum(is_correct) AS BIGINT)', 'count(is_correct)')} AS accuracy_pct
 FROM outcomes GROUP BY domain""")
+
+INCREMENTAL_GOLD_REFRESH_SQL = f"""
+WITH before AS ({_ref.with_ctes(["""attempt_log AS (
+    SELECT * FROM main.attempt_log
+    WHERE source_file IN (SELECT source_file FROM load_history WHERE table_name = 'bronze_attempts'))"""]
+    + _ref.HISTORY + [_ref.USER_DOMAIN_CTE], f"SELECT *, {_ref.pct('correct', 'attempts')} AS pct, 1 AS here FROM user_domain")}),
+after AS ({_ref.with_ctes(_ref.HISTORY + [_ref.USER_DOMAIN_CTE],
+                          f"SELECT *, {_ref.pct('correct', 'attempts')} AS pct, 1 AS here FROM user_domain")})
+SELECT * FROM (
+  SELECT coalesce(a.user_id, b.user_id) AS user_id, coalesce(a.domain, b.domain) AS domain,
+         coalesce(b.attempts, 0) AS attempts_before, CASE WHEN b.here = 1 THEN b.correct ELSE 0 END AS correct_before,
+         b.pct AS accuracy_before, coalesce(a.attempts, 0) AS attempts,
+         CASE WHEN a.here = 1 THEN a.correct ELSE 0 END AS correct, a.pct AS accuracy_pct
+  FROM after a FULL JOIN before b ON a.user_id = b.user_id AND a.domain IS NOT DISTINCT FROM b.domain) t
+WHERE attempts <> attempts_before OR correct IS DISTINCT FROM correct_before"""

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -245,3 +246,49 @@ def new_landed_files(spark: SparkSession, paths: Sequence[str], history: DataFra
                          .alias("source_file"))
     fresh = named.join(loaded_files(history, table_name), "source_file", "left_anti")
     return sorted((r._file, r.source_file) for r in fresh.collect())
+
+
+def landing_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The CSV files under a landing root as rows: source_file, table_name, content."""
+    parts = []
+    for table, (folder, pattern) in LANDING_LAYOUT.items():
+        if list_files(spark, [f"{root}/{folder}/{pattern}"]):
+            parts.append(spark.read.text(f"{root}/{folder}/{pattern}", wholetext=True).select(
+                decode_path(F.col("_metadata.file_path")).alias("source_file"), F.lit(table).alias("table_name"),
+                F.col("value").alias("content")))
+    if not parts:
+        raise FileNotFoundError(f"no landed files under {root}")
+    return reduce(DataFrame.unionByName, parts)
+
+
+def parse_texts(files: DataFrame) -> DataFrame:
+    """Records of CSV texts: source_file, table_name, line and the fields by their header's names.
+
+    Line 0 is the header, with null fields. Each file is parsed whole in one task, so
+    quoted newlines are safe and files may order their columns as they like. An empty
+    field is null. A record with another number of fields than its header fails the load.
+    """
+    def parse(batches):
+        csv.field_size_limit(sys.maxsize)
+        for batch in batches:
+            for path, table, content in zip(*[column.to_pylist() for column in batch.columns]):
+                records = csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""), strict=True)
+                header, rows = next(records, []), []
+                rows.append((path, table, 0, [(name, None) for name in header]))
+                for line, record in enumerate((r for r in records if r), 1):
+                    if len(record) != len(header):
+                        raise ValueError(f"{path}: record {line} has {len(record)} fields, its header {len(header)}")
+                    rows.append((path, table, line, [(n, v or None) for n, v in zip(header, record)]))
+                    if len(rows) == 4096:
+                        yield record_batch(rows)
+                        rows = []
+                yield record_batch(rows)
+
+    def record_batch(rows):
+        import pyarrow as pa
+        schema = pa.schema([("source_file", pa.string()), ("table_name", pa.string()), ("line", pa.int64()),
+                            ("fields", pa.map_(pa.string(), pa.string()))])
+        return pa.record_batch([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(schema)], schema=schema)
+
+    return (files.select("source_file", "table_name", "content")
+            .mapInArrow(parse, "source_file string, table_name string, line long, fields map<string,string>"))
