@@ -198,17 +198,16 @@ def reader_visibility(effective: DataFrame, users: DataFrame, fact: DataFrame) -
 
     Principals with an ``'ALL'`` rule see every user; their totals are one
     scalar computed once, so no principal is paired with every user.
-    Regional principals are joined to users on region, which yields at most
-    (regional policy rows) x (users) pairs. Answers are counted per user
-    before that join.
+    Users and answers are summed per set of regions that a user's rows name.
+    There are few such sets, and regional principals are matched to those.
     """
-    # Per-user answer counts feed both the totals and the regional pairs; they
-    # are materialised once (one row per learner) so the answers are read once.
-    answers_per_user = cut_lineage(fact.groupBy("user_id").agg(F.count(F.lit(1)).alias("_answers")))
-    user_ids = users.select("user_id").distinct()
-    totals = (user_ids.join(answers_per_user, "user_id", "left")
-              .agg(F.count(F.lit(1)).alias("_users"),
-                   F.coalesce(F.sum("_answers"), F.lit(0)).alias("_all_answers")))
+    answers = fact.groupBy("user_id").agg(F.count(F.lit(1)).alias("_answers"))
+    per_set = cut_lineage(
+        users.groupBy("user_id").agg(F.array_sort(F.collect_set("region")).alias("regions"))
+        .join(answers, "user_id", "left")
+        .groupBy("regions").agg(F.count(F.lit(1)).alias("_users"), F.coalesce(F.sum("_answers"), F.lit(0)).alias("_answers")))
+    totals = per_set.agg(F.coalesce(F.sum("_users"), F.lit(0)).alias("_users"),
+                         F.coalesce(F.sum("_answers"), F.lit(0)).alias("_all_answers"))
     flags = effective.groupBy("principal").agg(
         F.coalesce(F.bool_or(F.coalesce(F.col("pii_access"), F.lit(False))),
                    F.lit(False)).alias("pii_clear"),
@@ -217,12 +216,9 @@ def reader_visibility(effective: DataFrame, users: DataFrame, fact: DataFrame) -
     regional = (effective.join(flags.where(~F.col("_sees_all")).select("principal"), "principal")
                 .where(F.col("allowed_region").isNotNull())
                 .select("principal", F.col("allowed_region").alias("region")).distinct())
-    pairs = (regional.join(users.select("user_id", "region"), "region")
-             .select("principal", "user_id").distinct())
-    per_regional = (pairs.join(answers_per_user, "user_id", "left")
-                    .groupBy("principal")
-                    .agg(F.count(F.lit(1)).alias("_users"),
-                         F.coalesce(F.sum("_answers"), F.lit(0)).alias("_answers")))
+    per_regional = (regional.join(per_set.withColumn("region", F.explode("regions")), "region")
+                    .select("principal", "regions", "_users", "_answers").distinct()
+                    .groupBy("principal").agg(F.sum("_users").alias("_users"), F.sum("_answers").alias("_answers")))
     # One scalar subquery for both totals, so the answers are aggregated once.
     both = totals.select(F.struct("_users", "_all_answers").alias("_t")).scalar()
     total_users, total_answers = both.getField("_users"), both.getField("_all_answers")

@@ -243,6 +243,28 @@ def attempt_enriched_view_job(spark: SparkSession, data_dir: str,
     return reporting_namespace(spark, data_dir, reader).read("v_attempt_enriched")
 
 
+def schema_masking(spark: SparkSession, data_dir: str, reader: str = D.MASKED_READER,
+                   catalog: str = D.CATALOG, schema: str = D.SCHEMA) -> DataFrame:
+    """What ``reader`` sees in every column tagged as an email address, in all tables of the schema.
+
+    Landed tables and tags are read in place; of the others, only tagged tables are built.
+    """
+    inp = Inputs(spark, data_dir)
+    lh = Lakehouse.for_run(spark, "masking")
+    for name, table in {**BRONZE_TABLE_OF, "app_answers": "app_attempts", "column_tags": "column_tags"}.items():
+        lh.attach(table, input_path(data_dir, name))
+    rules = clean.clean_access_control(inp("access_rules"))
+    lh.replace(gov.policy_table(rules), "access_policy")
+    users, questions = clean.clean_users(inp("learners")), clean.clean_questions(inp("question_bank"))
+    attempts = clean.clean_attempts(inp("attempt_log"))
+    built = {"silver_users": users, "silver_questions": questions, "silver_attempts": attempts, "silver_access_control": rules,
+             "dim_user": users, "fact_attempt": model.fact_attempt(attempts, questions)}
+    tagged = {t.table_name for t in gov.tagged_columns(inp("column_tags"), catalog, schema, gov.EMAIL_TAG).collect()}
+    for table in built.keys() & tagged:
+        lh.replace(built[table], table)
+    return stages.masked_values(lh, reader, catalog, schema)
+
+
 def csv_to_report(spark: SparkSession, data_dir: str, reader: str = D.READER) -> DataFrame:
     """The weakest domains, from the texts of all landed CSV files and the live answers."""
     lh = Lakehouse.for_run(spark, "csv")
@@ -364,3 +386,25 @@ SELECT * FROM (
          CASE WHEN a.here = 1 THEN a.correct ELSE 0 END AS correct, a.pct AS accuracy_pct
   FROM after a FULL JOIN before b ON a.user_id = b.user_id AND a.domain IS NOT DISTINCT FROM b.domain) t
 WHERE attempts <> attempts_before OR correct IS DISTINCT FROM correct_before"""
+
+
+def _shown(table: str, rows: str, columns: str) -> list[str]:
+    """For each column: the values that the masked reader sees if the column is tagged."""
+    return [f"""SELECT '{table}' AS table_name, '{c}' AS column_name, value, count(*) AS rows
+FROM (SELECT CASE WHEN (SELECT clear FROM reader_pii) THEN {c} ELSE {_ref.redact(c)} END AS value FROM {rows}
+      WHERE {_ref.tagged(D.CATALOG, D.SCHEMA, table, c, gov.EMAIL_TAG)}) t GROUP BY value""" for c in columns.split()]
+
+
+SCHEMA_MASKING_SQL = _ref.with_ctes(_ref.HISTORY + [_ref.CLEAN_USERS_CTE] + _ref.reader_ctes(D.MASKED_READER), "\nUNION ALL ".join([
+    *_shown("bronze_users", "learners", "display_name email region department phone source_file"),
+    *_shown("bronze_questions", "question_bank", "domain question options_json explanation concept source_file"),
+    *_shown("bronze_attempts", "attempt_log", "session_id mode client source_file"),
+    *_shown("bronze_access_control", "access_rules", "principal_email allowed_region source_file"),
+    *_shown("silver_users", "clean_users", "display_name email region department"),
+    *_shown("silver_questions", "clean_questions", "domain question"),
+    *_shown("silver_attempts", "clean_attempts", "session_id mode"),
+    *_shown("silver_access_control", "(SELECT principal AS principal_email, allowed_region FROM policy)",
+            "principal_email allowed_region"),
+    *_shown("dim_user", "visible_users", "display_name email region department"),
+    *_shown("fact_attempt", "fact", "domain mode session_id"),
+    *_shown("app_attempts", "app_answers", "attempt_id principal session_id mode domain")]))

@@ -21,7 +21,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from quizlake.operators import accuracy as acc
 from quizlake.operators import clean, governance as gov, model, quiz
@@ -276,25 +276,41 @@ def refresh_accuracy(lh: Lakehouse, landed: DataFrame) -> DataFrame:
 # -------------------------------------------------------------- governance
 
 def bind_policy_functions(lh: Lakehouse, reader: str | None,
-                          catalog: str = D.CATALOG, schema: str = D.SCHEMA) -> None:
-    """(Re)bind the mask and filter SQL functions, and the governed user view, to a reader.
+                          catalog: str = D.CATALOG, schema: str = D.SCHEMA) -> dict[str, list[str]]:
+    """(Re)bind the mask and filter SQL functions, and the governed views, to a reader.
 
-    With ``reader`` None nothing is visible and every email is masked. The
-    governed view masks every ``dim_user`` column tagged as an email address.
+    With ``reader`` None nothing is visible and every email is masked. Every table
+    with text columns tagged as email addresses gets a view ``<table>_governed`` that
+    masks them; ``dim_user`` always gets one, which also filters by region. Returns
+    the masked columns of each table.
     """
     lh.ensure("access_policy", POLICY_SCHEMA)
     lh.ensure("column_tags", TAGS_SCHEMA)
     mask, visible = gov.define_reader_functions(lh.spark, lh.name("access_policy"), reader,
                                                 lh.name("email_for_reader"), lh.name("region_for_reader"))
-    users = lh.read("dim_user") if lh.exists("dim_user") else None
-    if users is None:
-        return
-    masked = set(gov.tagged_column_names(lh.read("column_tags"), catalog, schema, "dim_user",
-                                         gov.EMAIL_TAG))
-    cols = ", ".join(f"{mask}(`{c}`) AS `{c}`" if c in masked else f"`{c}`"
-                     for c in users.columns)
-    lh.view("dim_user_governed", f"SELECT {cols} FROM {lh.name('dim_user')} "
-                                 f"WHERE {visible}(region)")
+    tagged: dict[str, set[str]] = {"dim_user": set()}
+    for tag in gov.tagged_columns(lh.read("column_tags"), catalog, schema, gov.EMAIL_TAG).collect():
+        tagged.setdefault(tag.table_name, set()).add(tag.column_name)
+    masked = {}
+    for table in sorted(tagged.keys() & lh.tables()):
+        fields = lh.read(table).schema.fields
+        masked[table] = [f.name for f in fields if f.name in tagged[table] and f.dataType == StringType()]
+        if masked[table] or table == "dim_user":
+            cols = ", ".join(f"{mask}(`{f.name}`) AS `{f.name}`" if f.name in masked[table] else f"`{f.name}`" for f in fields)
+            rows = f" WHERE {visible}(region)" if table == "dim_user" else ""
+            lh.view(f"{table}_governed", f"SELECT {cols} FROM {lh.name(table)}{rows}")
+    return masked
+
+
+def masked_values(lh: Lakehouse, reader: str, catalog: str = D.CATALOG, schema: str = D.SCHEMA) -> DataFrame:
+    """Every value that the reader sees in a tagged column of any table, with its number of rows."""
+    report = lh.spark.createDataFrame([], "table_name STRING, column_name STRING, value STRING, rows BIGINT")
+    for table, columns in bind_policy_functions(lh, reader, catalog, schema).items():
+        for column in columns:
+            shown = lh.read(f"{table}_governed").groupBy(F.col(column).alias("value")).agg(F.count("*").alias("rows"))
+            report = report.unionByName(shown.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                                                     "value", "rows"))
+    return report
 
 
 def _seed_if_empty(lh: Lakehouse, table: str, schema: str, rows: DataFrame) -> None:

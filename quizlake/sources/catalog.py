@@ -68,6 +68,10 @@ class Lakehouse:
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
+    def tables(self) -> set[str]:
+        """Names of the tables, views left out."""
+        return {t.name for t in self.spark.catalog.listTables(_ident(self.database)) if t.tableType != "VIEW" and not t.isTemporary}
+
     def read(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
         df = self.spark.table(self.name(table))
         return df.select(*columns) if columns is not None else df
@@ -145,6 +149,3 @@ class Lakehouse:
         """Register (or replace) a view from SQL text over this namespace's tables."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(name)} AS {sql}")
         return self.read(name)
-
-    def row_count(self, table: str) -> int:
-        return self.read(table).count()

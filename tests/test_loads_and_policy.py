@@ -48,3 +48,14 @@ def test_new_and_changed_rules_apply_on_the_next_run(spark, lh):
     lh.replace(spark.createDataFrame([("a", False, "West"), ("b", True, "East")], schema), "silver_access_control")
     stages.rebuild_policy(lh)
     assert policy() == [("a", False, "West"), ("b", True, "East"), ("runner", False, "East")]
+
+
+def test_a_column_tagged_later_is_masked_on_the_next_read(spark):
+    lh = Lakehouse.for_run(spark, "masking")
+    lh.replace(spark.createDataFrame([("a@x.example", 1), (None, 2)], "principal string, n int"), "app_attempts")
+    assert stages.masked_values(lh, "reader@x.example", "c", "s").count() == 0
+    lh.append(spark.createDataFrame([("c", "s", "app_attempts", c, "class.email_address", "") for c in ("principal", "n")],
+                                    stages.TAGS_SCHEMA), "column_tags")
+    shown = {tuple(r) for r in stages.masked_values(lh, "reader@x.example", "c", "s").collect()}
+    assert shown == {("app_attempts", "principal", "***@x.example", 1), ("app_attempts", "principal", None, 1)}
+    assert {r.n for r in lh.read("app_attempts_governed").collect()} == {1, 2}

@@ -79,6 +79,7 @@ CASES = [
     (reports.review_list, reports.REVIEW_LIST_SQL),
     (governed.access_review, governed.ACCESS_REVIEW_SQL),
     (quiz.session_completion, quiz.SESSION_COMPLETION_SQL),
+    (pipeline.schema_masking, pipeline.SCHEMA_MASKING_SQL),
     (pipeline.live_domain_accuracy, pipeline.LIVE_DOMAIN_ACCURACY_SQL),
 ]
 
