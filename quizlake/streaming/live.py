@@ -26,7 +26,7 @@ from quizlake.functions.metrics import count_answered, outcome_int, pct_half_up_
 from quizlake.operators.quality import LIVE_ANSWER_RULES, expect_or_drop, rule_failure_metrics
 from quizlake.sources.catalog import Lakehouse
 from quizlake.sources.inputs import input_path
-from quizlake.sources.landing import CSV_OPTIONS, is_folder, relocate
+from quizlake.sources.landing import is_folder, parse_texts, relocate
 
 COUNTS_SCHEMA = "domain STRING, attempts BIGINT, answered BIGINT, correct BIGINT"
 QUALITY_LOG_SCHEMA = ("batch_id BIGINT, rule STRING, failed BIGINT, kept BIGINT")
@@ -51,15 +51,17 @@ def stream_landed_csv(spark: SparkSession, folder: str, pattern: str, schema: St
     """New CSV files of one kind in a landing folder, with a fixed schema and path.
 
     Only files matching ``pattern`` are read (a landing folder may hold other
-    CSV kinds). Columns are taken by position, so a later file may only add
-    columns at the end of its header; missing trailing values are null.
+    CSV kinds). Columns are matched by name, so headers may differ in order or lack
+    some; text that does not fit its column's type fails the stream.
     """
-    reader = spark.readStream.schema(schema).options(**{**CSV_OPTIONS, "mode": "PERMISSIVE"})
-    reader = reader.option("pathGlobFilter", pattern)
+    reader = spark.readStream.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.csv(folder).withColumn(
-        "source_file", relocate(F.col("_metadata.file_path"), physical_root, logical_root))
+    files = reader.text(folder, wholetext=True).select(
+        relocate(F.col("_metadata.file_path"), physical_root, logical_root).alias("source_file"),
+        F.lit(pattern).alias("table_name"), F.col("value").alias("content"))
+    return parse_texts(files).where("line > 0").select(
+        *[F.col("fields")[f.name].cast(f.dataType).alias(f.name) for f in schema], "source_file")
 
 
 def drain_to_table(stream: DataFrame, lh: Lakehouse, table: str, checkpoint: str):

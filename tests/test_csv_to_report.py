@@ -10,9 +10,11 @@ import pytest
 
 from helpers import bag, duck
 from quizlake.plans import pipeline, reports, stages
+from quizlake.session import new_work_dir
 from quizlake.sources import landing
 from quizlake.sources.catalog import Lakehouse
 from quizlake.sources.inputs import INPUT_SCHEMAS
+from quizlake.streaming import live
 
 
 def parsed_tables(folder: str) -> duckdb.DuckDBPyConnection:
@@ -67,3 +69,18 @@ def test_records_that_do_not_fit_their_header_or_type_fail(spark):
         with pytest.raises(Exception, match="fields, its header|CAST_INVALID_INPUT"):
             stages.load_csv_texts(lh, files)
         assert lh.read("load_history").isEmpty()
+
+
+def test_streamed_files_match_columns_by_name_and_refuse_bad_text(spark, tmp_path):
+    schema = spark.createDataFrame([], "n int, t string").schema
+    lh, checkpoint = Lakehouse.for_run(spark, "csv"), new_work_dir(spark, "checkpoint")
+    drain = lambda: live.drain_to_table(live.stream_landed_csv(spark, str(tmp_path), "a_*.csv", schema), lh, "a", checkpoint)
+    (tmp_path / "a_1.csv").write_text("n,t\n1,x\n")
+    (tmp_path / "a_2.csv").write_text("t,n\ny,2\n")
+    (tmp_path / "b_1.csv").write_text("n,t\n9,z\n")
+    drain()
+    assert {(r.n, r.t) for r in lh.read("a").collect()} == {(1, "x"), (2, "y")}
+    (tmp_path / "a_3.csv").write_text("n,t\nxx,z\n")
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        drain()
+    assert lh.read("a").count() == 2
