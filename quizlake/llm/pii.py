@@ -20,7 +20,17 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9]{4})")
+#: Characters of an account number by country, without spaces.
+IBAN_LENGTHS = {c[:2]: int(c[2:]) for c in (
+    "AD24 AE23 AL28 AO25 AT20 AZ28 BA20 BE16 BF28 BG22 BH22 BI27 BJ28 BR29 BY28 CF27 CG27 CH21 CI28 CM27 CR22 CV25 CY28 CZ24 "
+    "DE22 DJ27 DK18 DO28 DZ26 EE20 EG29 ES24 FI18 FK18 FO18 FR27 GA27 GB22 GE22 GI23 GL18 GQ27 GR27 GT28 GW25 HN28 HR21 HU28 "
+    "IE22 IL23 IQ23 IR26 IS26 IT27 JO30 KM27 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 MA28 MC27 MD24 ME22 MG27 MK19 ML28 "
+    "MN20 MR27 MT31 MU30 MZ25 NE28 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 "
+    "SM27 SN28 SO23 ST25 SV28 TD27 TG28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30").split()}
+IBAN_BODIES = {n: re.compile(rf" ?[A-Z0-9]{{4}}(?: ?[A-Z0-9]{{4}}){{{n // 4 - 2}}}" + (f" ?[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
+                             + "(?![A-Za-z0-9])") for n in set(IBAN_LENGTHS.values())}
+OTHER_BODY = re.compile(r"(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 DIGIT = re.compile("[0-9]")
 #: Score of a span by itself, and words within CONTEXT characters before it that raise it.
@@ -57,6 +67,15 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, end))
 
 
+def ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers with a right checksum, as long as their country prescribes; for other codes, the longest match."""
+    end = 0
+    for head in IBAN.finditer(text):
+        body = IBAN_BODIES.get(IBAN_LENGTHS.get(head[0][:2]), OTHER_BODY).match(text, head.end())
+        if body and head.start() >= end and mod97((head[0] + body[0]).replace(" ", "")):
+            yield head.start(), (end := body.end())
+
+
 def find(text: str) -> list[tuple[str, int, int, float]]:
     """All spans (kind, start, end, score) of a text, ends exclusive."""
     spans = [("email", i, j) for i, j in emails(text)] if "@" in text else []
@@ -66,7 +85,7 @@ def find(text: str) -> list[tuple[str, int, int, float]]:
         spans += [("card", *m.span()) for m in CARD.finditer(text) if m.end() - m.start() >= 14 and 14 <= len(d := digits(m)) <= 19 and luhn(d)]
         if "+" in text:
             spans += [("phone", *m.span()) for m in PHONE.finditer(text) if 10 <= len(digits(m)) <= 15]
-        spans += [("iban", *m.span()) for m in IBAN.finditer(text) if mod97(m[0].replace(" ", ""))]
+        spans += [("iban", *span) for span in ibans(text)]
         spans += [("national_id", *m.span()) for m in NATIONAL_ID.finditer(text)]
     scored = []
     for kind, start, end in spans:

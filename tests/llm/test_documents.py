@@ -199,6 +199,14 @@ def test_confirmed_identifiers_and_context():
     assert not pii.find("part 123-45-6789")
 
 
+@pytest.mark.parametrize("behind", ["", " BIC CAIXESBB", " EUR", " 250", " 2500 EUR", " IBAN GB82 WEST 1234 5698 7654 32"])
+@pytest.mark.parametrize("number", ["ES91 2100 0418 4502 0005 1332", "ES9121000418450200051332", "BE68 5390 0754 7034", "NO93 8601 1117 947"])
+def test_account_numbers_end_where_their_country_says(number, behind):
+    text = f"REF AB12 CDEF {number}{behind}"  # well-known examples in a made-up line
+    found = [text[i:j] for k, i, j, _ in pii.find(text) if k == "iban"]
+    assert found == [number] + ["GB82 WEST 1234 5698 7654 32"] * ("GB82" in behind)
+
+
 def test_quality_on_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
