@@ -18,7 +18,8 @@ from quizlake.session import cut_lineage
 WEIGHTS = (5, 2, 1)
 BUDGET = 1.5
 MOST_PASSES = 2.0
-KEY_BINS = 1 << 16
+#: Histogram bins per unit of a key. At any quality weight, about one in 11,000 keys at most falls into one bin.
+KEY_BINS = 1 << 12
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#$%&*|<>{}^~\\]"
 
@@ -63,9 +64,9 @@ def mixed(docs: DataFrame, seed: int = 17, **shares) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     words = F.regexp_count(text, F.lit(WORD)).cast("long")
     sized = docs.select("doc_id", "source", words.alias("size"), quality_weight(text, words).alias("quality"))
-    u = (F.shiftrightunsigned(F.xxhash64("doc_id", "size", F.lit(seed)), 11) + 0.5) / float(1 << 53)
-    # 1 - exp(-key) spreads the keys over (0, 1), which evens out the histogram.
-    sized = cut_lineage(sized.withColumn("key", 1 - F.pow(u, 1 / F.col("quality"))))
+    u = (F.shiftrightunsigned(F.xxhash64("doc_id", "size", F.lit(seed)), 12) + 0.5) / float(1 << 52)
+    # The logarithm keeps the keys' order, and a quality weight only shifts it: no keys crowd or round to one value.
+    sized = cut_lineage(sized.withColumn("key", F.log(-F.log(u)) - F.log("quality")))
     bins = sized.groupBy("source", F.floor(F.col("key") * KEY_BINS).alias("bin")).agg(F.sum("size").alias("bin_size"))
     bins = cut_lineage(bins)
     goals = targets(bins.groupBy("source").agg(F.sum("bin_size").alias("source_size")), **shares)

@@ -128,6 +128,13 @@ def test_source_mix(docs, texts):
     assert mixing.mix(docs).count() == sum(r.copies for r in rows)
 
 
+def test_symbol_heavy_documents_are_left_out_at_random(spark):
+    df = spark.range(4000).selectExpr("id as doc_id", "'a# b# c#' as text", "'s' as source")
+    left_out = [r.doc_id for r in mixing.mixed(df, budget=0.9).collect() if not r.copies]
+    assert len(left_out) == 400
+    assert abs(np.mean(left_out) - 2000) < 250  # over four standard errors
+
+
 @pytest.fixture(scope="module")
 def ids(texts):
     tokenizer = Tokenizer.from_file(default_tokenizer())
