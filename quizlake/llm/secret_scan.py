@@ -95,8 +95,8 @@ def tested(tokens: DataFrame) -> DataFrame:
 
 
 def inferred(token: Column) -> Column:
-    """The narrowest encoding that spells the token; null unless it mixes letters and digits."""
-    return F.when(token.rlike("[0-9]") & token.rlike("[A-Za-z]"), F.when(token.rlike("^[0-9a-f]+$"), "hex")
+    """The narrowest encoding that spells the token; null for digits alone and for lower-case letters alone."""
+    return F.when(token.rlike("[A-Z]") | token.rlike("[0-9]") & token.rlike("[a-z]"), F.when(token.rlike("^[0-9a-f]+$"), "hex")
                   .when(token.rlike("^[A-Z2-7]+=*$"), "base32").otherwise("base64"))
 
 

@@ -192,7 +192,6 @@ def test_random_tokens_are_told_from_words(spark):
     random = np.random.default_rng(1)
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
     noise = ["".join(random.choice(list(letters), 40)) for _ in range(60)]  # made-up credentials
-    noise = [t for t in noise if any(c.isdigit() for c in t)]
     words = [f"chapter{n}-of-the-very-long-file-names" for n in range(60)]
     df = spark.createDataFrame([(i, f"x {t} y") for i, t in enumerate(noise + words)], "doc_id long, text string")
     found = {r.doc_id for r in secret_scan.secrets(df).collect() if "random" in r.spans}
@@ -200,6 +199,23 @@ def test_random_tokens_are_told_from_words(spark):
     assert len([i for i in found if i >= len(noise)]) <= 3
 
 
+@pytest.mark.parametrize("letters", ["ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"])
+def test_random_tokens_need_no_digit(spark, letters):
+    random = np.random.default_rng(3)
+    noise = ["".join(random.choice(list(letters), 20)) for _ in range(6000)]  # made-up credentials
+    bare = {i for i, t in enumerate(noise) if t.isalpha()}
+    df = spark.createDataFrame([(i, f"x {t} y") for i, t in enumerate(noise)], "doc_id long, text string")
+    found = {r.doc_id for r in secret_scan.secrets(df).collect() if "random" in r.spans}
+    assert len(bare) > 50 and len(bare & found) >= 0.85 * len(bare)
+
+
+def test_names_in_mixed_case_are_not_random(spark):
+    names = [f"{a}{b}{c}InternalConfiguration" for a in ("get", "set", "find", "load") for b in ("Default", "Current", "Remote")
+             for c in ("Session", "Customer", "Document", "Transaction", "Message")]
+    df = spark.createDataFrame([(i, f"x {t} y") for i, t in enumerate(names)], "doc_id long, text string")
+    assert not [r for r in secret_scan.secrets(df).collect() if r.spans]
+
+
 def test_confirmed_identifiers_and_context():
     text = "bank account GB82 WEST 1234 5698 7654 32 or GB82WEST12345698765433, ssn 123-45-6789"  # well-known examples
     assert [(k, text[i:j]) for k, i, j, _ in pii.find(text)] == [("iban", "GB82 WEST 1234 5698 7654 32"), ("national_id", "123-45-6789")]
