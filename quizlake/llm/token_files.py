@@ -15,6 +15,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ HEADER = np.dtype([("documents", "<u8"), ("null_ids", "<u8"), ("ids", "<u8"), ("
 SAMPLE = 64
 #: Ids gathered before a shard file is written: 32 MB of two-byte ids.
 SHARD_IDS = 1 << 24
+#: Documents read from a shard file at a time.
+ROWS = 10_000
 
 
 @dataclass
@@ -124,6 +127,12 @@ class Shard:
     def span(self, i: int) -> tuple[int, int]:
         return (self.ends.select(i - 1) if i else 0), self.ends.select(i)
 
+    def rows(self, before: int = 0) -> Iterator[tuple[int | None, int, int, int]]:
+        """Each document's doc_id, start behind ``before`` earlier ids, number of ids, and their crc32 as 32-bit integers."""
+        for i in range(self.documents):
+            start, end = self.span(i)
+            yield self.doc_id(i), before + start, end - start, zlib.crc32(self.ids[start:end].astype("<u4").tobytes())
+
 
 def _open(folder: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
@@ -191,13 +200,9 @@ def read_tokens(manifest: DataFrame, folder: str) -> DataFrame:
             for path, start in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 with fs.open_input_file(path) as file:
                     shard = Shard(file.read())
-                ends = shard.ends.decode().astype(np.int64)
-                starts = np.concatenate(([0], ends[:-1]))
-                known = shard.numbers.decode().astype(np.int64) + shard.first
-                crcs = [zlib.crc32(shard.ids[i:j].astype("<u4").tobytes()) for i, j in zip(starts, ends)]
-                doc_ids = pa.concat_arrays([pa.nulls(shard.nulls, pa.int64()), pa.array(known)])
-                yield pa.record_batch([doc_ids, pa.array(start + starts), pa.array(ends - starts),
-                                       pa.array(crcs, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
+                rows = shard.rows(start)
+                while some := list(islice(rows, ROWS)):
+                    yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*some)], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     n = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return files.repartition(n, "path").mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -263,3 +263,10 @@ def test_boundaries_by_select():
     for case in (values, [0], [5, 5, 5], list(range(300)), [0] * 200 + [10**7]):
         coded = token_files.EliasFano.encode(np.array(case))
         assert [coded.select(i) for i in range(len(case))] == coded.decode().tolist() == case
+
+
+def test_documents_are_read_without_decoding_the_shard(monkeypatch):
+    monkeypatch.delattr(token_files.EliasFano, "decode")
+    shard = token_files.Shard(token_files.pack_shard([None, -5, 7, 7], [2, 1, 3, 1], np.arange(7, dtype="<u2")))
+    parts = [(None, 0, 2), (-5, 2, 1), (7, 3, 3), (7, 6, 1)]
+    assert list(shard.rows(100)) == [(i, 100 + a, n, plain.crc(np.arange(a, a + n, dtype="<u4"))) for i, a, n in parts]
