@@ -18,9 +18,10 @@ from quizlake.operators.ranking import with_position
 from quizlake.plans import defaults as D
 from quizlake.plans import reference_sql as _ref
 from quizlake.plans import stages
-from quizlake.session import new_work_dir
+from quizlake.session import cut_lineage, new_work_dir
 from quizlake.sources import landing
 from quizlake.sources.catalog import Lakehouse
+from quizlake.sources.csv_records import inferred_types, text_records
 from quizlake.sources.inputs import BRONZE_TABLE_OF, Inputs, input_path
 from quizlake.streaming import live
 
@@ -64,30 +65,25 @@ def force_reload(spark: SparkSession, data_dir: str, files: list[str] | None = N
 
 
 def bootstrap_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create each raw table empty from its first landed file, then report its columns.
+    """Create each raw table empty from the text of its first landed file, then report its columns.
 
-    A table that already exists is left unchanged. Columns are reported from
-    the catalog in table order (the file's columns; the load adds
-    ``source_file``), with the row count right after creation.
+    The first file is the one with the smallest path. Types are the narrowest that fit the file's
+    values. A table that already exists is left unchanged. Columns are reported in file order (the load
+    adds ``source_file``), with the row count right after creation.
     """
     lh = Lakehouse.for_run(spark, "bronze")
-    parts = []
-    for table, rows in landed_inputs(Inputs(spark, data_dir)).items():
-        types = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
-        first = [r.column_name for r in
-                 landing.first_file_columns(rows, [c for c in rows.columns if c != "source_file"])
-                 .orderBy("ordinal").collect()]
-        lh.ensure(table, ", ".join(f"`{c}` {types[c]}" for c in first + ["source_file"]))
+    files = Inputs(spark, data_dir)("landing_files")
+    first = files.groupBy("table_name").agg(F.min("source_file").alias("source_file"))
+    records = cut_lineage(text_records(files.join(first, ["table_name", "source_file"], "left_semi")))
+    types = {(r.table_name, r.column_name): r.data_type for r in inferred_types(records).collect()}
+    columns = []
+    for table, names in records.where("line = 0").select("table_name", F.map_keys("fields")).collect():
+        stages.create_raw_table(lh, table, names, {c: types[table, c] for c in names})
         created = lh.read(table)
-        columns = [(f.name, f.dataType.simpleString(), i + 1) for i, f in enumerate(created.schema.fields)
-                   if f.name != "source_file"]
-        info = spark.createDataFrame(columns, "column_name STRING, data_type STRING, ordinal INT")
-        parts.append(info.select(F.lit(table).alias("table_name"), "column_name", "data_type",
-                                 "ordinal", F.lit(created.count()).cast("bigint").alias("rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        rows = created.count()
+        columns += [(table, f.name, f.dataType.simpleString(), i, rows) for i, f in enumerate(created.schema.fields, 1)
+                    if f.name != "source_file"]
+    return spark.createDataFrame(columns, "table_name STRING, column_name STRING, data_type STRING, ordinal INT, rows BIGINT")
 
 
 def fact_attempt_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +102,7 @@ def user_domain_accuracy_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def app_question_bank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite the quiz app's bank ``questions_app`` with every landed question row."""
     lh = Lakehouse.for_run(spark, "app")
-    bank = clean.app_question_bank(Inputs(spark, data_dir)("question_bank"))
-    lh.replace(bank, "questions_app")
-    return lh.replace(bank, "questions_app")
+    return lh.replace(clean.app_question_bank(Inputs(spark, data_dir)("question_bank")), "questions_app")
 
 
 def _policy_namespace(spark: SparkSession, data_dir: str) -> Lakehouse:
@@ -143,11 +137,9 @@ def expect_or_drop_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the user dimension in full from the cleaned users (twice: idempotent)."""
+    """Rebuild the user dimension in full from the cleaned users."""
     lh = Lakehouse.for_run(spark, "dims")
-    users = clean.clean_users(Inputs(spark, data_dir)("learners"))
-    lh.replace(users, "dim_user")
-    return lh.replace(users, "dim_user")
+    return lh.replace(clean.clean_users(Inputs(spark, data_dir)("learners")), "dim_user")
 
 
 def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,42 +183,57 @@ def governance_apply_job(spark: SparkSession, data_dir: str, runner: str = D.RUN
     return stages.governance_apply(lh, runner, region, inp("column_tags"))
 
 
-def reporting_namespace(spark: SparkSession, data_dir: str, reader: str) -> Lakehouse:
-    """A namespace for ad-hoc reporting over one input folder, with the views registered.
-
-    The live answers and tags are attached in place (read-only external
-    tables); the user and question dimensions, the clustered fact table and
-    the policy table are built from the landed rows. ``stages.analysis_views`` then
-    registers the reporting views for ``reader``; they see rows appended to
-    the attached live answers on their next read.
-    """
-    inp = Inputs(spark, data_dir)
+def reporting_namespace(spark: SparkSession, data_dir: str) -> Lakehouse:
+    """A namespace for reports over one input folder, with live answers and tags read in place."""
     lh = Lakehouse.for_run(spark, "reports")
     lh.attach("app_attempts", input_path(data_dir, "app_answers"))
     lh.attach("column_tags", input_path(data_dir, "column_tags"))
-    questions = clean.clean_questions(inp("question_bank"))
-    lh.replace(clean.clean_users(inp("learners")), "dim_user")
-    lh.replace(questions, "dim_question")
-    lh.replace(clustered(model.fact_attempt(clean.clean_attempts(inp("attempt_log")), lh.read("dim_question")),
-                         stages.FACT_LAYOUT_KEYS, ["attempt_id"]), "fact_attempt")
-    lh.replace(gov.policy_table(clean.clean_access_control(inp("access_rules"))), "access_policy")
-    stages.analysis_views(lh, reader)
     return lh
 
 
+def report_view(lh: Lakehouse, data_dir: str, view: str, reader: str = D.READER) -> DataFrame:
+    """Read a reporting view, after building those tables it depends on whose inputs changed.
+
+    A second read with the same inputs builds nothing. Live answers appended since are in the result.
+    """
+    inp = Inputs(lh.spark, data_dir)
+    tables = {  # how each table is built, and the inputs it is built from
+        "dim_question": (lambda: clean.clean_questions(inp("question_bank")), ["question_bank"]),
+        "fact_attempt": (lambda: clustered(model.fact_attempt(clean.clean_attempts(inp("attempt_log")),
+                                                              clean.clean_questions(inp("question_bank"))),
+                                           stages.FACT_LAYOUT_KEYS, ["attempt_id"]), ["attempt_log", "question_bank"]),
+        "dim_user": (lambda: clean.clean_users(inp("learners")), ["learners"]),
+        "access_policy": (lambda: gov.policy_table(clean.clean_access_control(inp("access_rules"))), ["access_rules"]),
+    }
+
+    def prepare(name: str) -> None:
+        for read in {"dim_user_governed": ["dim_user", "access_policy"], **stages.VIEW_READS}.get(name, []):
+            prepare(read)
+        if name in tables:
+            build, names = tables[name]
+            lh.derive(name, build, [input_path(data_dir, n) for n in names])
+        elif name == "dim_user_governed":
+            stages.bind_policy_functions(lh, reader)
+        elif name in stages.VIEW_READS:
+            stages.register_view(lh, name)
+
+    prepare(view)
+    return lh.read(view)
+
+
 def all_attempts_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer union read through the registered view ``v_all_attempts``."""
-    return reporting_namespace(spark, data_dir, D.READER).read("v_all_attempts")
+    return report_view(reporting_namespace(spark, data_dir), data_dir, "v_all_attempts")
 
 
 def domain_summary_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy by domain read through the registered view ``v_domain_summary``."""
-    return reporting_namespace(spark, data_dir, D.READER).read("v_domain_summary")
+    return report_view(reporting_namespace(spark, data_dir), data_dir, "v_domain_summary")
 
 
 def hard_questions_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hardest questions read through ``v_hard_questions``, ranked from the hardest."""
-    hard = reporting_namespace(spark, data_dir, D.READER).read("v_hard_questions")
+    hard = report_view(reporting_namespace(spark, data_dir), data_dir, "v_hard_questions")
     return with_position(hard, [F.col("accuracy_pct").asc_nulls_last(), F.col("question_id").asc_nulls_first(),
                                 F.col("domain").asc_nulls_first(), F.col("question").asc_nulls_first()],
                          "rank")
@@ -234,13 +241,13 @@ def hard_questions_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_summary_view_job(spark: SparkSession, data_dir: str, reader: str = D.READER) -> DataFrame:
     """Accuracy by region for the reader, read through ``v_region_summary``."""
-    return reporting_namespace(spark, data_dir, reader).read("v_region_summary")
+    return report_view(reporting_namespace(spark, data_dir), data_dir, "v_region_summary", reader)
 
 
 def attempt_enriched_view_job(spark: SparkSession, data_dir: str,
                               reader: str = D.MASKED_READER) -> DataFrame:
     """Answers with governed user columns for the reader, read through ``v_attempt_enriched``."""
-    return reporting_namespace(spark, data_dir, reader).read("v_attempt_enriched")
+    return report_view(reporting_namespace(spark, data_dir), data_dir, "v_attempt_enriched", reader)
 
 
 def schema_masking(spark: SparkSession, data_dir: str, reader: str = D.MASKED_READER,
@@ -329,31 +336,6 @@ FORCE_RELOAD_SQL = """
 SELECT * FROM attempt_log WHERE source_file IN (
   SELECT source_file FROM load_history WHERE table_name = 'bronze_attempts')"""
 
-# Spark SQL type names of the landed columns, in file order.
-_LANDED_TYPES = {
-    "learners": [("user_id", "bigint"), ("display_name", "string"), ("email", "string"),
-                 ("region", "string"), ("department", "string"), ("is_owner", "int"),
-                 ("phone", "string")],
-    "question_bank": [("question_id", "bigint"), ("domain", "string"), ("question", "string"),
-                      ("options_json", "string"), ("answer", "int"), ("explanation", "string"),
-                      ("concept", "string")],
-    "attempt_log": [("attempt_id", "bigint"), ("user_id", "bigint"), ("session_id", "string"),
-                    ("mode", "string"), ("question_id", "bigint"), ("is_correct", "int"),
-                    ("answered_at", "timestamp"), ("client", "string")],
-    "access_rules": [("principal_email", "string"), ("allowed_region", "string"),
-                     ("pii_access", "int")],
-}
-
-BOOTSTRAP_TABLE_SQL = "\nUNION ALL\n".join(
-    f"""SELECT '{t}' AS table_name, column_name, data_type,
-       CAST(row_number() OVER (ORDER BY pos) AS INTEGER) AS ordinal, CAST(0 AS BIGINT) AS rows
-FROM (""" + "\n  UNION ALL ".join(
-        f"SELECT '{c}' AS column_name, '{ty}' AS data_type, {i} AS pos, "
-        f"bool_or({c} IS NOT NULL) AS present FROM {k} "
-        f"WHERE source_file = (SELECT min(source_file) FROM {k})"
-        for i, (c, ty) in enumerate(_LANDED_TYPES[k])) + ") c WHERE present"
-    for t, k in _LANDED_KINDS.items())
-
 SILVER_CLEAN_SQL = _ref.with_ctes(
     [_ref.CLEAN_USERS_CTE, _ref.CLEAN_QUESTIONS_CTE, _ref.CLEAN_ATTEMPTS_CTE, _ref.POLICY_CTE], """
 SELECT 'silver_users' AS table_name, count(*) AS rows FROM clean_users

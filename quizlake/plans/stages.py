@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -30,11 +30,13 @@ from quizlake.plans import defaults as D
 from quizlake.session import cut_lineage
 from quizlake.sources import landing
 from quizlake.sources.catalog import Lakehouse
+from quizlake.sources.csv_records import RECORDS, file_lines, file_records, inferred_types, text_records
 from quizlake.sources.inputs import BRONZE_TABLE_OF, INPUT_SCHEMAS
 from quizlake.streaming import live
 
 log = logging.getLogger(__name__)
 
+REPORT_SCHEMA = "table_name STRING, files_added BIGINT, rows_added BIGINT, rows_total BIGINT"
 HISTORY_SCHEMA = "source_file STRING, table_name STRING, loaded_at TIMESTAMP"
 POLICY_SCHEMA = "principal STRING, pii_access BOOLEAN, allowed_region STRING"
 TAGS_SCHEMA = ("catalog_name STRING, schema_name STRING, table_name STRING, column_name STRING, "
@@ -58,6 +60,28 @@ def _now() -> dt.datetime:
 
 # ------------------------------------------------------------------ bronze
 
+def settled_history(lh: Lakehouse, tables: Iterable[str]) -> DataFrame:
+    """The load history, with what a stopped run loaded but had no time to enter.
+
+    Every load keeps its list of files beside its rows, so the last one of each table tells.
+    """
+    lh.ensure("load_history", HISTORY_SCHEMA)
+    for table in tables:
+        last = lh.last_load(table) if lh.exists(table) else None
+        if last:
+            missing = last[1].join(lh.read("load_history"), ["source_file", "table_name"], "left_anti")
+            if not missing.isEmpty():
+                lh.append(cut_lineage(missing), "load_history")
+    return lh.read("load_history")
+
+
+def load_rows(lh: Lakehouse, table: str, rows: DataFrame, files: DataFrame, loaded_at: dt.datetime | None) -> None:
+    """Append ``rows`` to a raw table and record their ``files`` as loaded, in one commit."""
+    record = cut_lineage(landing.record_loads(files, table, loaded_at or _now()))
+    lh.load(rows, table, record)
+    lh.append(record, "load_history")
+
+
 def bronze_load(lh: Lakehouse, landed: Mapping[str, DataFrame],
                 loaded_at: dt.datetime | None = None,
                 force_files: Mapping[str, DataFrame] | None = None) -> DataFrame:
@@ -68,14 +92,11 @@ def bronze_load(lh: Lakehouse, landed: Mapping[str, DataFrame],
     load report (files and rows added, rows landed) computed before loading.
     ``force_files`` maps a table to a DataFrame of ``source_file`` paths to
     load again whether or not they were loaded before (nothing is replaced).
+    A run that stops halfway can be repeated: no file is loaded twice.
     """
     spark = lh.spark
-    loaded_at = loaded_at or _now()
-    lh.ensure("load_history", HISTORY_SCHEMA)
-    history = lh.read("load_history")
-    report = spark.createDataFrame(landing.load_report(landed, history).collect(),
-                                   "table_name STRING, files_added BIGINT, rows_added BIGINT, "
-                                   "rows_total BIGINT")
+    history = settled_history(lh, landed)
+    report = spark.createDataFrame(landing.load_report(landed, history).collect(), REPORT_SCHEMA)
     for table, rows in landed.items():
         if force_files and table in force_files:
             chosen = rows.select("source_file").join(force_files[table].select("source_file"),
@@ -96,89 +117,114 @@ def bronze_load(lh: Lakehouse, landed: Mapping[str, DataFrame],
             present = new_rows.agg(*[F.max(F.col(c).isNotNull().cast("int")).alias(c)
                                      for c in missing]).collect()[0]
             lh.add_columns(table, [(c, types[c]) for c in missing if present[c]])
-        lh.append(new_rows, table)
-        lh.append(landing.record_loads(new_files, table, loaded_at), "load_history")
+        if not new_files.isEmpty():
+            load_rows(lh, table, new_rows, new_files, loaded_at)
     return report
 
 
+def create_raw_table(lh: Lakehouse, table: str, columns: Sequence[str], types: Mapping[str, str]) -> bool:
+    """Create a raw table empty, with a file's columns and source_file, if absent. True if created."""
+    return lh.ensure(table, ", ".join(f"`{c}` {types.get(c, 'string')}" for c in [*columns, "source_file"]))
+
+
+def load_records(lh: Lakehouse, records: DataFrame, types: Mapping[str, Mapping[str, str]],
+                 loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Append the records of new CSV files to the raw tables that ``types`` lists.
+
+    A raw table starts with its first file's columns and gains those that later files bring.
+    ``types`` gives each table's known column types; a new column unknown to it gets the
+    narrowest type that fits its values. Returns files and rows added and the rows each table then holds.
+    """
+    records = cut_lineage(records)
+    headers = records.where("line = 0")
+    names = {r.table_name: r for r in headers.groupBy("table_name").agg(
+        F.min_by(F.map_keys("fields"), "source_file").alias("first"), F.count("*").alias("files"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.map_keys("fields"))))).alias("all")).collect()}
+    unknown = {c for table, found in names.items() for c in found["all"] if c not in types[table]}
+    inferred = {(r.table_name, r.column_name): r.data_type for r in inferred_types(records).collect()} if unknown else {}
+    report = []
+    for table, known in types.items():
+        added = 0
+        if table in names:
+            found = names[table]
+            kinds = {c: known.get(c) or inferred[table, c] for c in found["all"]}
+            create_raw_table(lh, table, found.first, kinds)
+            have = {f.name: f.dataType.simpleString() for f in lh.read(table).schema}
+            lh.add_columns(table, [(c, kinds[c]) for c in found["all"] if c not in have])
+            rows = landing.typed_columns(records.where(F.col("table_name") == table), found["all"], kinds | have)
+            counted = Observation("rows added")
+            load_rows(lh, table, rows.observe(counted, F.count(F.lit(1)).alias("rows")),
+                      headers.where(F.col("table_name") == table), loaded_at)
+            added = int(counted.get["rows"])
+        report.append((table, names[table].files if table in names else 0, added,
+                       lh.read(table).count() if lh.exists(table) else 0))
+    return lh.spark.createDataFrame(report, REPORT_SCHEMA)
+
+
 def load_landing_folder(lh: Lakehouse, table: str, paths: list[str], types: Mapping[str, str],
                         physical_root: str | None = None, logical_root: str | None = None,
                         loaded_at: dt.datetime | None = None) -> DataFrame:
     """Load new CSV files of one kind from a landing folder into a raw table.
 
-    Only files the load history does not list are read. The table is created
-    from the first file's header when absent and gains the columns later
-    headers add. Rows added are counted on the append itself. Returns one
-    report row: table, files and rows added, and rows the table then holds.
+    Only files the load history does not list are read. Returns one report row: table, files
+    and rows added, and rows the table then holds.
     """
-    spark = lh.spark
-    lh.ensure("load_history", HISTORY_SCHEMA)
-    before = lh.read(table).count() if lh.exists(table) else 0
-    new = landing.new_landed_files(spark, paths, lh.read("load_history"), table, physical_root,
-                                   logical_root)
-    added = 0
+    new = landing.new_landed_files(lh.spark, paths, settled_history(lh, [table]), table, physical_root, logical_root)
+    records = lh.spark.createDataFrame([], RECORDS)
     if new:
-        files = [f for f, _ in new]
-        headers = landing.file_headers(spark, files)
-        if not lh.exists(table):
-            first = landing.parse_header(landing.first_line(spark, files[0]))
-            lh.ensure(table, ", ".join(f"`{c}` {types.get(c, 'string')}" for c in first)
-                      + ", `source_file` string")
-        have = set(lh.read(table).columns)
-        later = [c for h in headers for c in landing.parse_header(h) if c not in have]
-        lh.add_columns(table, [(c, types.get(c, "string")) for c in dict.fromkeys(later)])
-        rows = landing.read_landing(spark, paths, types, physical_root, logical_root, files=files)
-        counted = Observation("landing_load")
-        rows = rows.observe(counted, F.count(F.lit(1)).alias("rows"))
-        lh.append(rows, table)
-        added = int(counted.get["rows"])
-        stamp = loaded_at or _now()
-        lh.append(spark.createDataFrame([(p, table, stamp) for _, p in new], HISTORY_SCHEMA),
-                  "load_history")
-    return spark.createDataFrame([(table, len(new), added, before + added)],
-                                 "table_name STRING, files_added BIGINT, rows_added BIGINT, "
-                                 "rows_total BIGINT")
+        records = file_records(file_lines(lh.spark.read, [f for f, _ in new]),
+                               landing.relocate(F.col("file"), physical_root, logical_root), F.lit(table))
+    return load_records(lh, records, {table: types}, loaded_at)
 
 
-def load_csv_texts(lh: Lakehouse, files: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Parse and append the CSV files not loaded before, for all raw tables at once.
+def stream_landing_folder(lh: Lakehouse, table: str, folder: str, pattern: str, types: Mapping[str, str], checkpoint: str,
+                          max_files_per_trigger: int = 1000, physical_root: str | None = None,
+                          logical_root: str | None = None) -> DataFrame:
+    """Load the CSV files that arrived since the last run into a raw table of fixed columns, then stop.
 
-    ``files`` holds source_file, table_name and content. A raw table starts with
-    its first file's columns and gains those that later files or the cleaning
-    bring. Returns files and rows added and the rows each table then holds.
+    Only files matching ``pattern`` are read, as a landing folder may hold other kinds. Columns are
+    matched by name; those not in ``types`` are left out. The checkpoint tells which files are new. A
+    micro-batch that a stopped run repeats adds nothing, because the load history has its files.
     """
-    lh.ensure("load_history", HISTORY_SCHEMA)
-    done = lh.read("load_history").select("source_file", "table_name").distinct()
-    records = cut_lineage(landing.parse_texts(files.join(done, ["source_file", "table_name"], "left_anti")))
-    headers = records.where("line = 0")
-    names = {r.table_name: r for r in headers.groupBy("table_name").agg(
-        F.min_by(F.map_keys("fields"), "source_file").alias("first"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.map_keys("fields"))))).alias("all")).collect()}
-    report = []
-    for name, table in BRONZE_TABLE_OF.items():
-        types = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(INPUT_SCHEMAS[name])}
-        first, every = (names[table].first, names[table].all) if table in names else ([], [])
-        lh.ensure(table, ", ".join(f"`{c}` {types.get(c, 'string')}" for c in [*first, "source_file"]))
-        have = set(lh.read(table).columns)
-        lh.add_columns(table, [(c, types.get(c, "string")) for c in dict.fromkeys([*every, *types]) if c not in have])
-        new = headers.where(F.col("table_name") == table)
-        before = lh.read(table).count()
-        if table in names:
-            lh.append(records.where((F.col("table_name") == table) & (F.col("line") > 0)).select(
-                *[F.col("fields")[c].cast(types.get(c, "string")).alias(c) for c in every], "source_file"), table)
-            lh.append(landing.record_loads(new, table, loaded_at or _now()), "load_history")
-        total = lh.read(table).count()
-        report.append((table, new.count(), total - before, total))
-    return lh.spark.createDataFrame(report, "table_name STRING, files_added BIGINT, rows_added BIGINT, rows_total BIGINT")
+    create_raw_table(lh, table, list(types), types)
+
+    def load(lines: DataFrame, batch_id: int) -> None:
+        records = file_records(lines, landing.relocate(F.col("file"), physical_root, logical_root), F.lit(table))
+        done = landing.loaded_files(settled_history(lh, [table]), table)
+        load_records(lh, records.join(done, "source_file", "left_anti")
+                     .withColumn("fields", F.map_filter("fields", lambda name, _: name.isin(list(types)))), {table: types})
+
+    reader = lh.spark.readStream.option("pathGlobFilter", pattern).option("maxFilesPerTrigger", str(max_files_per_trigger))
+    (file_lines(reader, folder).writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+    return lh.read(table)
 
 
-def csv_to_report(lh: Lakehouse, files: DataFrame, reader: str) -> DataFrame:
-    """From landed CSV texts to the domains ranked from the weakest, in one call.
+def load_csv(lh: Lakehouse, files: DataFrame | str, loaded_at: dt.datetime | None = None) -> DataFrame:
+    """Parse and append the CSV files not loaded before, for all raw tables at once; the load report.
 
-    ``files`` comes from :func:`landing.landing_texts` or any table of that shape.
-    A later call loads only new files.
+    ``files`` is a landing folder, or a DataFrame with source_file, table_name and content. A raw
+    table also gets the columns that its cleaning reads, should no file have them.
     """
-    log.info("csv load: %s", load_csv_texts(lh, files).collect())
+    done = settled_history(lh, BRONZE_TABLE_OF.values()).select("source_file", "table_name").distinct()
+    records = (landing.folder_records(lh.spark, files, done) if isinstance(files, str)
+               else text_records(files.join(done, ["source_file", "table_name"], "left_anti")))
+    types = {table: {f.name: f.dataType.simpleString() for f in StructType.fromDDL(INPUT_SCHEMAS[name])}
+             for name, table in BRONZE_TABLE_OF.items()}
+    report = load_records(lh, records, types, loaded_at)
+    for table, known in types.items():
+        create_raw_table(lh, table, [], {})
+        have = lh.read(table).columns
+        lh.add_columns(table, [(c, kind) for c, kind in known.items() if c not in have])
+    return report
+
+
+def csv_to_report(lh: Lakehouse, files: DataFrame | str, reader: str) -> DataFrame:
+    """From landed CSV files to the domains ranked from the weakest, in one call.
+
+    ``files`` is as in :func:`load_csv`. A later call loads only new files.
+    """
+    log.info("csv load: %s", load_csv(lh, files).collect())
     log.info("silver rows: %s", silver_clean(lh).collect())
     gold_model(lh)
     rebuild_policy(lh)
@@ -223,7 +269,8 @@ def gold_model(lh: Lakehouse) -> DataFrame:
     """Rebuild dimensions, the clustered fact table and the learner-domain aggregate.
 
     Returns accuracy by domain rolled up from ``agg_domain_accuracy``, lowest
-    first. Also registers ``v_attempt_enriched`` over the governed users.
+    first. Also registers ``v_attempt_enriched`` over the governed users, who
+    stay hidden until a reader is bound.
     """
     lh.replace(lh.read("silver_users"), "dim_user")
     lh.replace(lh.read("silver_questions"), "dim_question")
@@ -232,25 +279,10 @@ def gold_model(lh: Lakehouse) -> DataFrame:
     lh.replace(acc.user_domain_accuracy(lh.read("fact_attempt")), "agg_domain_accuracy")
     if not (lh.spark.catalog.functionExists(f"{lh.database}.region_for_reader")):
         bind_policy_functions(lh, None)
-    register_enriched_view(lh)
+    register_view(lh, "v_attempt_enriched")
     return acc.domain_rollup(lh.read("agg_domain_accuracy"))
 
 
-def register_enriched_view(lh: Lakehouse, catalog: str = D.CATALOG,
-                           schema: str = D.SCHEMA) -> DataFrame | None:
-    """``v_attempt_enriched``: answers joined to the user dimension as the bound reader sees it.
-
-    Registered once the fact table and the governed user view exist.
-    """
-    if not (lh.exists("fact_attempt") and lh.exists("dim_user_governed")):
-        return None
-    return lh.view("v_attempt_enriched", f"""
-        SELECT f.attempt_id, f.user_id, u.display_name, u.email, u.region, u.department,
-               f.question_id, f.domain, f.is_correct, f.mode, f.answered_at
-        FROM {lh.name('fact_attempt')} f JOIN {lh.name('dim_user_governed')} u
-          ON f.user_id = u.user_id""")
-
-
 def refresh_accuracy(lh: Lakehouse, landed: DataFrame) -> DataFrame:
     """Bring ``agg_domain_accuracy`` up to date with new answer files; the learner-domain rows that changed.
 
@@ -354,7 +386,6 @@ def governance_apply(lh: Lakehouse, runner: str, region: str, tags: DataFrame |
     listed = gov.tagged_columns(lh.read("column_tags"), catalog, schema, gov.EMAIL_TAG).collect()
     log.info("email-tagged columns: %s", [(r.table_name, r.column_name) for r in listed])
     bind_policy_functions(lh, runner, catalog, schema)
-    register_enriched_view(lh, catalog, schema)
     governed = gov.governed_read(lh.read("dim_user"), gov.reader_rows(lh.read("access_policy"), runner),
                                  lh.read("column_tags"), catalog, schema, "dim_user")
     return governed.select("user_id", "display_name", "email", "region")
@@ -362,43 +393,65 @@ def governance_apply(lh: Lakehouse, runner: str, region: str, tags: DataFrame |
 
 # ------------------------------------------------------------------- views
 
+#: What each reporting view reads: tables, and views registered before it.
+VIEW_READS = {
+    "v_all_attempts": ["fact_attempt", "app_attempts"],
+    "v_domain_summary": ["v_all_attempts"],
+    "v_hard_questions": ["v_all_attempts", "dim_question"],
+    "v_region_summary": ["fact_attempt", "dim_user_governed"],
+    "v_attempt_enriched": ["fact_attempt", "dim_user_governed"],
+}
+
+
+def register_view(lh: Lakehouse, name: str, min_attempts: int = D.MIN_ATTEMPTS) -> DataFrame:
+    """Register one reporting view; everything in its ``VIEW_READS`` must exist."""
+    table = {t: lh.name(t) for t in {t for reads in VIEW_READS.values() for t in reads}}
+    return lh.view(name, {
+        "v_all_attempts": f"""
+            SELECT 'seed' AS source, CAST(user_id AS STRING) AS actor, question_id, domain, is_correct,
+                   mode, answered_at FROM {table['fact_attempt']}
+            UNION ALL
+            SELECT 'app' AS source, principal AS actor, question_id, domain,
+                   is_correct <> 0 AS is_correct, mode, answered_at FROM {table['app_attempts']}""",
+        "v_domain_summary": f"""
+            SELECT domain, attempts, correct, {_spark_pct('correct', 'answered')} AS accuracy_pct
+            FROM (SELECT domain, count(*) AS attempts, count(is_correct) AS answered,
+                         CAST(sum(CAST(is_correct AS INT)) AS BIGINT) AS correct
+                  FROM {table['v_all_attempts']} GROUP BY domain) g""",
+        "v_hard_questions": f"""
+            SELECT question_id, domain, question, attempts, {_spark_pct('c', 'n')} AS accuracy_pct
+            FROM (SELECT a.question_id, a.domain, q.question, sum(attempts) AS attempts, sum(n) AS n, sum(c) AS c
+                  FROM (SELECT question_id, domain, count(*) AS attempts, count(is_correct) AS n,
+                               count_if(is_correct) AS c
+                        FROM {table['v_all_attempts']} GROUP BY question_id, domain) a JOIN {table['dim_question']} q
+                    ON a.question_id = q.question_id
+                  GROUP BY a.question_id, a.domain, q.question) g
+            WHERE attempts >= {int(min_attempts)}""",
+        "v_region_summary": f"""
+            SELECT region, attempts, {_spark_pct('c', 'n')} AS accuracy_pct
+            FROM (SELECT u.region, sum(attempts) AS attempts, sum(n) AS n, sum(c) AS c
+                  FROM (SELECT user_id, count(*) AS attempts, count(is_correct) AS n, count_if(is_correct) AS c
+                        FROM {table['fact_attempt']} GROUP BY user_id) f JOIN {table['dim_user_governed']} u
+                    ON f.user_id = u.user_id
+                  GROUP BY u.region) g""",
+        "v_attempt_enriched": f"""
+            SELECT f.attempt_id, f.user_id, u.display_name, u.email, u.region, u.department,
+                   f.question_id, f.domain, f.is_correct, f.mode, f.answered_at
+            FROM {table['fact_attempt']} f JOIN {table['dim_user_governed']} u
+              ON f.user_id = u.user_id""",
+    }[name])
+
+
 def analysis_views(lh: Lakehouse, reader: str, min_attempts: int = D.MIN_ATTEMPTS) -> DataFrame:
-    """Register the reporting views over history plus live answers.
+    """Register all reporting views over history plus live answers.
 
-    ``v_all_attempts``, ``v_domain_summary``, ``v_hard_questions`` and, for
-    ``reader``, ``v_region_summary``. Views are SQL text, re-resolved on every
-    read. Returns the answer count per source, read through the views.
+    ``v_region_summary`` and ``v_attempt_enriched`` show what ``reader`` may see. Views are SQL
+    text, re-resolved on every read. Returns the answer count per source, read through the views.
     """
     lh.ensure("app_attempts", model.APP_ATTEMPTS_SCHEMA)
     bind_policy_functions(lh, reader)
-    lh.view("v_all_attempts", f"""
-        SELECT 'seed' AS source, CAST(user_id AS STRING) AS actor, question_id, domain, is_correct,
-               mode, answered_at FROM {lh.name('fact_attempt')}
-        UNION ALL
-        SELECT 'app' AS source, principal AS actor, question_id, domain,
-               is_correct <> 0 AS is_correct, mode, answered_at FROM {lh.name('app_attempts')}""")
-    lh.view("v_domain_summary", f"""
-        SELECT domain, attempts, correct, {_spark_pct('correct', 'answered')} AS accuracy_pct
-        FROM (SELECT domain, count(*) AS attempts, count(is_correct) AS answered,
-                     CAST(sum(CAST(is_correct AS INT)) AS BIGINT) AS correct
-              FROM {lh.name('v_all_attempts')} GROUP BY domain) g""")
-    lh.view("v_hard_questions", f"""
-        SELECT question_id, domain, question, attempts, {_spark_pct('c', 'n')} AS accuracy_pct
-        FROM (SELECT a.question_id, a.domain, q.question, sum(attempts) AS attempts, sum(n) AS n, sum(c) AS c
-              FROM (SELECT question_id, domain, count(*) AS attempts, count(is_correct) AS n,
-                           count_if(is_correct) AS c
-                    FROM {lh.name('v_all_attempts')} GROUP BY question_id, domain) a JOIN {lh.name('dim_question')} q
-                ON a.question_id = q.question_id
-              GROUP BY a.question_id, a.domain, q.question) g
-        WHERE attempts >= {int(min_attempts)}""")
-    lh.view("v_region_summary", f"""
-        SELECT region, attempts, {_spark_pct('c', 'n')} AS accuracy_pct
-        FROM (SELECT u.region, sum(attempts) AS attempts, sum(n) AS n, sum(c) AS c
-              FROM (SELECT user_id, count(*) AS attempts, count(is_correct) AS n, count_if(is_correct) AS c
-                    FROM {lh.name('fact_attempt')} GROUP BY user_id) f JOIN {lh.name('dim_user_governed')} u
-                ON f.user_id = u.user_id
-              GROUP BY u.region) g""")
-    register_enriched_view(lh)
+    for name in VIEW_READS:
+        register_view(lh, name, min_attempts)
     return acc.source_counts(lh.read("v_all_attempts"))
 
 

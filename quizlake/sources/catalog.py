@@ -9,7 +9,10 @@ versioned folder:
   half-written table, and a table can be rebuilt from a query that reads it.
   Old version folders stay for readers still holding them.
 * ``append`` adds files to the current version (for append-only tables such
-  as raw loads and live answers).
+  as live answers).
+* ``load`` adds rows together with a record of where they came from, as a
+  folder that counts from the moment it gets its final name. This takes a file
+  system that renames folders in one step, as HDFS and local disks do.
 * ``view`` registers SQL text, so a view is re-resolved on every read and
   sees rows appended to its tables since it was created.
 
@@ -19,13 +22,15 @@ namespace, so rebuilding a governed table keeps them.
 
 from __future__ import annotations
 
+import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quizlake.session import new_work_dir
+from quizlake.sources.files import fingerprint, list_folders, rename
 
 
 def _ident(name: str) -> str:
@@ -91,7 +96,7 @@ class Lakehouse:
             self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_sql_string(path)}")
             self.spark.catalog.refreshTable(self.name(table))
         else:
-            self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet "
+            self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet OPTIONS (recursiveFileLookup 'true') "
                            f"LOCATION {_sql_string(path)}")
 
     # --------------------------------------------------------------- writes
@@ -111,24 +116,57 @@ class Lakehouse:
         self._point(table, path)
         return True
 
-    def append(self, df: DataFrame, table: str) -> None:
-        """Append ``df`` to an existing table, columns matched by name.
+    def _conformed(self, df: DataFrame, table: str) -> DataFrame:
+        """``df`` with the table's columns, matched by name.
 
-        A column that ``df`` lacks is null. A type may widen to the table's
-        without loss (an ``int`` into a ``bigint`` column); any other difference
-        fails the append and leaves the table as it was. Tables written by a streaming file sink list their
-        files in the sink's log; append to those only through the stream.
+        A column that ``df`` lacks is null. A type may widen to the table's without loss (an ``int``
+        into a ``bigint`` column); any other difference is an error.
         """
         target = self.read(table).schema
         given = dict(df.dtypes)
         for name, kind in ((f.name, f.dataType.simpleString()) for f in target.fields if f.name in given):
             if given[name] != kind and kind not in WIDER_TYPES.get(given[name], ()) and given[name] != "void":
                 raise TypeError(f"{table}.{name} is {kind}, the rows to append have {given[name]}")
-        df.select(*[(F.col(f"`{f.name}`") if f.name in given else F.lit(None)).cast(f.dataType).alias(f.name)
-                    for f in target.fields]) \
-          .write.mode("append").parquet(self.location(table))
+        return df.select(*[(F.col(f"`{f.name}`") if f.name in given else F.lit(None)).cast(f.dataType).alias(f.name)
+                           for f in target.fields])
+
+    def append(self, df: DataFrame, table: str) -> None:
+        """Append ``df`` to an existing table, columns matched by name.
+
+        A type that doesn't fit fails the append and leaves the table as it was. Tables written by a
+        streaming file sink list their files in the sink's log; append to those only through the stream.
+        """
+        self._conformed(df, table).write.mode("append").parquet(self.location(table))
         self.spark.catalog.refreshTable(self.name(table))
 
+    def load(self, df: DataFrame, table: str, record: DataFrame) -> None:
+        """Append ``df`` like :meth:`append`, and keep ``record`` beside the rows: both count, or neither.
+
+        They are written to a hidden folder of the table, whose renaming is the commit. What a
+        stopped load leaves behind stays hidden.
+        """
+        location, name = self.location(table), f"load-{time.time_ns():020d}"
+        self._conformed(df, table).write.parquet(f"{location}/_{name}/rows")
+        record.write.parquet(f"{location}/_{name}/_record")
+        rename(self.spark, f"{location}/_{name}", f"{location}/{name}")
+        self.spark.catalog.refreshTable(self.name(table))
+
+    def last_load(self, table: str) -> tuple[DataFrame, DataFrame] | None:
+        """Rows and record of the table's latest :meth:`load` since its last rebuild."""
+        loads = list_folders(self.spark, f"{self.location(table)}/load-*")
+        return (self.spark.read.parquet(f"{loads[-1]}/rows"), self.spark.read.parquet(f"{loads[-1]}/_record")) if loads else None
+
+    def derive(self, table: str, build: Callable[[], DataFrame], inputs: Sequence[str]) -> bool:
+        """Rebuild ``table`` if it is absent or files under ``inputs`` changed since it was built. True if rebuilt."""
+        state = fingerprint(self.spark, inputs)
+        if self.exists(table):
+            row = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)} ('built_from')").first()
+            if row and row.value == state:
+                return False
+        self.replace(build(), table)
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ('built_from' = '{state}')")
+        return True
+
     def add_columns(self, table: str, columns: Sequence[tuple[str, str]]) -> None:
         """Add new nullable columns (name, SQL type) to a table's schema."""
         if columns:

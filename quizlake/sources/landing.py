@@ -12,21 +12,14 @@ or from a table that already holds parsed rows.
 
 from __future__ import annotations
 
-import csv
-import io
-import sys
-from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-# Options of the landed CSV format: a header line, quoted fields that may hold
-# commas and newlines, and a doubled quote for a quote inside quotes.
-CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"',
-               "mode": "FAILFAST"}
+from quizlake.sources.csv_records import RECORDS, file_lines, file_records
+from quizlake.sources.files import list_files
 
 # Landing sub-folder and file pattern of each raw table.
 LANDING_LAYOUT = {
@@ -101,74 +94,8 @@ def first_file_columns(landed: DataFrame, columns: Sequence[str]) -> DataFrame:
                 .where(F.col("present") == 1).drop("present"))
 
 
-def bootstrap_schema(landed: DataFrame, table_name: str) -> DataFrame:
-    """One row per column of the raw table created from its first file (0 rows)."""
-    columns = [c for c in landed.columns if c != "source_file"]
-    types = {f.name: f.dataType.simpleString() for f in landed.schema.fields}
-    type_of = F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(types[c]))])
-    present = first_file_columns(landed, columns)
-    ordered = present.select(
-        F.lit(table_name).alias("table_name"), "column_name",
-        type_of[F.col("column_name")].alias("data_type"),
-        F.col("ordinal").cast("int").alias("_file_ordinal"))
-    return ordered.select("table_name", "column_name", "data_type",
-                          F.row_number().over(Window.partitionBy("table_name")
-                                              .orderBy("_file_ordinal")).cast("int").alias("ordinal"),
-                          F.lit(0).cast("bigint").alias("rows"))
-
-
 # --------------------------------------------------------------- CSV files
 
-def parse_header(line: str) -> list[str]:
-    """Column names of a CSV header line."""
-    return next(csv.reader(io.StringIO(line)))
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder, in any file system that Spark reads."""
-    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
-    status = hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hadoop)
-    return bool(status.isDirectory())
-
-
-def list_files(spark: SparkSession, patterns: Sequence[str]) -> list[str]:
-    """Files matching ``patterns`` (globs allowed), from file-system metadata only."""
-    found = []
-    for pattern in patterns:
-        hpath, fs = _hadoop_path(spark, pattern)
-        for status in fs.globStatus(hpath) or []:
-            if status.isFile():
-                found.append(status.getPath().toString())
-    return sorted(set(found))
-
-
-def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a file (its CSV header), reading nothing else."""
-    hpath, fs = _hadoop_path(spark, path)
-    jvm = spark.sparkContext._jvm
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hpath), "UTF-8"))
-    try:
-        return reader.readLine() or ""
-    finally:
-        reader.close()
-
-
-def file_headers(spark: SparkSession, files: Sequence[str], threads: int = 16) -> dict[str, list[str]]:
-    """Files grouped by their header line: one line read per file, in parallel."""
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        headers = list(pool.map(lambda f: first_line(spark, f), files))
-    groups: dict[str, list[str]] = {}
-    for f, h in zip(files, headers):
-        groups.setdefault(h, []).append(f)
-    return groups
-
-
 def decode_path(path: Column) -> Column:
     """A file path as stored on disk: percent escapes decoded, ``+`` kept as is."""
     return F.url_decode(F.regexp_replace(path, "[+]", "%2B"))
@@ -194,39 +121,26 @@ def relocate(path: Column, physical_root: str | None, logical_root: str | None)
     return F.concat(F.lit(logical_root.rstrip("/")), F.substring(local, len(physical) + 1, 1 << 30))
 
 
-def read_csv_files(spark: SparkSession, files: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Read files sharing one header as text columns, matched by header name."""
-    schema = StructType([StructField(c, StringType()) for c in columns])
-    return (spark.read.options(**CSV_OPTIONS).schema(schema).csv(list(files))
-            .withColumn("_file", F.col("_metadata.file_path")))
+def typed_columns(records: DataFrame, columns: Sequence[str], types: Mapping[str, str]) -> DataFrame:
+    """The records' ``columns`` and source_file; text that doesn't fit a column's type fails the job."""
+    return records.where("line > 0").select(
+        *[F.col("fields")[c].cast(types.get(c, "string")).alias(c) for c in columns], "source_file")
 
 
 def read_landing(spark: SparkSession, paths: Sequence[str], types: Mapping[str, str],
-                 physical_root: str | None = None, logical_root: str | None = None,
-                 files: Sequence[str] | None = None) -> DataFrame:
+                 physical_root: str | None = None, logical_root: str | None = None) -> DataFrame:
     """Parse landed CSV files whose headers may differ, matching columns by name.
 
-    ``files`` (or the files matching ``paths``) are grouped by header and each
-    group is read apart (a multi-file CSV read matches columns by position).
-    Values are cast to ``types`` strictly, so text that does not fit an
-    existing type fails the load; columns unknown to ``types`` stay text.
-    Missing columns are null. ``source_file`` is the file path, re-rooted from
-    ``physical_root`` to ``logical_root`` when both are given.
+    Values are cast to ``types`` strictly, so text that does not fit an existing type fails the
+    load; columns unknown to ``types`` stay text. Missing columns are null. ``source_file`` is
+    the file path, re-rooted from ``physical_root`` to ``logical_root`` when both are given.
     """
-    files = list(files) if files is not None else list_files(spark, paths)
+    files = list_files(spark, paths)
     if not files:
         raise FileNotFoundError(f"no landed files under {list(paths)}")
-    parts = []
-    for header, group in file_headers(spark, files).items():
-        names = parse_header(header)
-        raw = read_csv_files(spark, group, names)
-        parts.append(raw.select(*[F.col(n).cast(types.get(n, "string")).alias(n) for n in names],
-                                relocate(F.col("_file"), physical_root, logical_root)
-                                .alias("source_file")))
-    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    ordered = [c for c in types if c in merged.columns]
-    extra = [c for c in merged.columns if c not in types and c != "source_file"]
-    return merged.select(*ordered, *extra, "source_file")
+    records = file_records(file_lines(spark.read, files), relocate(F.col("file"), physical_root, logical_root), F.lit(""))
+    named = {r[0] for r in records.where("line = 0").select(F.explode(F.map_keys("fields"))).distinct().collect()}
+    return typed_columns(records, [*[c for c in types if c in named], *sorted(named - types.keys())], types)
 
 
 def new_landed_files(spark: SparkSession, paths: Sequence[str], history: DataFrame, table_name: str,
@@ -248,47 +162,21 @@ def new_landed_files(spark: SparkSession, paths: Sequence[str], history: DataFra
     return sorted((r._file, r.source_file) for r in fresh.collect())
 
 
-def landing_texts(spark: SparkSession, root: str) -> DataFrame:
-    """The CSV files under a landing root as rows: source_file, table_name, content."""
-    parts = []
-    for table, (folder, pattern) in LANDING_LAYOUT.items():
-        if list_files(spark, [f"{root}/{folder}/{pattern}"]):
-            parts.append(spark.read.text(f"{root}/{folder}/{pattern}", wholetext=True).select(
-                decode_path(F.col("_metadata.file_path")).alias("source_file"), F.lit(table).alias("table_name"),
-                F.col("value").alias("content")))
-    if not parts:
-        raise FileNotFoundError(f"no landed files under {root}")
-    return reduce(DataFrame.unionByName, parts)
-
-
-def parse_texts(files: DataFrame) -> DataFrame:
-    """Records of CSV texts: source_file, table_name, line and the fields by their header's names.
+def folder_records(spark: SparkSession, root: str, done: DataFrame | None = None) -> DataFrame:
+    """Records of the CSV files under a landing root, of all raw tables.
 
-    Line 0 is the header, with null fields. Each file is parsed whole in one task, so
-    quoted newlines are safe and files may order their columns as they like. An empty
-    field is null. A record with another number of fields than its header fails the load.
+    Files that ``done`` (source_file, table_name) lists are left out before anything is read.
     """
-    def parse(batches):
-        csv.field_size_limit(sys.maxsize)
-        for batch in batches:
-            for path, table, content in zip(*[column.to_pylist() for column in batch.columns]):
-                records = csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""), strict=True)
-                header, rows = next(records, []), []
-                rows.append((path, table, 0, [(name, None) for name in header]))
-                for line, record in enumerate((r for r in records if r), 1):
-                    if len(record) != len(header):
-                        raise ValueError(f"{path}: record {line} has {len(record)} fields, its header {len(header)}")
-                    rows.append((path, table, line, [(n, v or None) for n, v in zip(header, record)]))
-                    if len(rows) == 4096:
-                        yield record_batch(rows)
-                        rows = []
-                yield record_batch(rows)
-
-    def record_batch(rows):
-        import pyarrow as pa
-        schema = pa.schema([("source_file", pa.string()), ("table_name", pa.string()), ("line", pa.int64()),
-                            ("fields", pa.map_(pa.string(), pa.string()))])
-        return pa.record_batch([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(schema)], schema=schema)
-
-    return (files.select("source_file", "table_name", "content")
-            .mapInArrow(parse, "source_file string, table_name string, line long, fields map<string,string>"))
+    listed = [(f, table) for table, (folder, pattern) in LANDING_LAYOUT.items()
+              for f in list_files(spark, [f"{root}/{folder}/{pattern}"])]
+    if not listed:
+        raise FileNotFoundError(f"no landed files under {root}")
+    files = spark.createDataFrame(listed, "file string, table_name string").withColumn("source_file", decode_path(F.col("file")))
+    if done is not None:
+        files = files.join(done, ["source_file", "table_name"], "left_anti")
+    new = [r.file for r in files.select("file").collect()]
+    if not new:
+        return spark.createDataFrame([], RECORDS)
+    parent = F.element_at(F.split("file", "/"), -2)
+    table = F.coalesce(*[F.when(parent == folder, table) for table, (folder, _) in LANDING_LAYOUT.items()])
+    return file_records(file_lines(spark.read, new), decode_path(F.col("file")), table)

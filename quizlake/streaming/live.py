@@ -1,4 +1,4 @@
-"""Structured Streaming jobs over live answers and landed files.
+"""Structured Streaming jobs over live answers.
 
 All runs use ``trigger(availableNow=True)``: each run drains what arrived
 since the last one and stops, with progress kept in a checkpoint folder, so
@@ -26,7 +26,7 @@ from quizlake.functions.metrics import count_answered, outcome_int, pct_half_up_
 from quizlake.operators.quality import LIVE_ANSWER_RULES, expect_or_drop, rule_failure_metrics
 from quizlake.sources.catalog import Lakehouse
 from quizlake.sources.inputs import input_path
-from quizlake.sources.landing import is_folder, parse_texts, relocate
+from quizlake.sources.files import is_folder
 
 COUNTS_SCHEMA = "domain STRING, attempts BIGINT, answered BIGINT, correct BIGINT"
 QUALITY_LOG_SCHEMA = ("batch_id BIGINT, rule STRING, failed BIGINT, kept BIGINT")
@@ -45,25 +45,6 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, schema: StructTy
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
-def stream_landed_csv(spark: SparkSession, folder: str, pattern: str, schema: StructType,
-                      max_files_per_trigger: int | None = None, physical_root: str | None = None,
-                      logical_root: str | None = None) -> DataFrame:
-    """New CSV files of one kind in a landing folder, with a fixed schema and path.
-
-    Only files matching ``pattern`` are read (a landing folder may hold other
-    CSV kinds). Columns are matched by name, so headers may differ in order or lack
-    some; text that does not fit its column's type fails the stream.
-    """
-    reader = spark.readStream.option("pathGlobFilter", pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.text(folder, wholetext=True).select(
-        relocate(F.col("_metadata.file_path"), physical_root, logical_root).alias("source_file"),
-        F.lit(pattern).alias("table_name"), F.col("value").alias("content"))
-    return parse_texts(files).where("line > 0").select(
-        *[F.col("fields")[f.name].cast(f.dataType).alias(f.name) for f in schema], "source_file")
-
-
 def drain_to_table(stream: DataFrame, lh: Lakehouse, table: str, checkpoint: str):
     """Append everything new in ``stream`` to ``table`` and stop (exactly once)."""
     query = (stream.writeStream.option("checkpointLocation", checkpoint)

@@ -11,10 +11,8 @@ import pytest
 from helpers import bag, duck
 from quizlake.plans import pipeline, reports, stages
 from quizlake.session import new_work_dir
-from quizlake.sources import landing
 from quizlake.sources.catalog import Lakehouse
 from quizlake.sources.inputs import INPUT_SCHEMAS
-from quizlake.streaming import live
 
 
 def parsed_tables(folder: str) -> duckdb.DuckDBPyConnection:
@@ -54,12 +52,12 @@ def test_one_call_from_a_folder_and_a_rerun_adds_nothing(spark, tmp_path):
         (tmp_path / path).parent.mkdir(exist_ok=True)
         (tmp_path / path).write_text(text)
     lh = Lakehouse.for_run(spark, "csv")
-    files = landing.landing_texts(spark, str(tmp_path))
+    files = str(tmp_path)
     first = [tuple(r) for r in stages.csv_to_report(lh, files, "a@x.example").collect()]
     assert first == [("a, b", 2, 1, 100.0, 1)]
     assert lh.read("bronze_questions").first().question == 'say "hi"\nthere'
     assert {(r.user_id, r.phone) for r in lh.read("bronze_users").collect()} == {(1, None), (2, "+1 555")}
-    assert all(r.files_added == r.rows_added == 0 for r in stages.load_csv_texts(lh, files).collect())
+    assert all(r.files_added == r.rows_added == 0 for r in stages.load_csv(lh, files).collect())
 
 
 def test_records_that_do_not_fit_their_header_or_type_fail(spark):
@@ -67,19 +65,18 @@ def test_records_that_do_not_fit_their_header_or_type_fail(spark):
     for content in ("user_id,email\n1\n", "user_id,email\nx,a@x.example\n"):
         files = spark.createDataFrame([("f", "bronze_users", content)], "source_file string, table_name string, content string")
         with pytest.raises(Exception, match="fields, its header|CAST_INVALID_INPUT"):
-            stages.load_csv_texts(lh, files)
+            stages.load_csv(lh, files)
         assert lh.read("load_history").isEmpty()
 
 
 def test_streamed_files_match_columns_by_name_and_refuse_bad_text(spark, tmp_path):
-    schema = spark.createDataFrame([], "n int, t string").schema
     lh, checkpoint = Lakehouse.for_run(spark, "csv"), new_work_dir(spark, "checkpoint")
-    drain = lambda: live.drain_to_table(live.stream_landed_csv(spark, str(tmp_path), "a_*.csv", schema), lh, "a", checkpoint)
+    drain = lambda: stages.stream_landing_folder(lh, "a", str(tmp_path), "a_*.csv", {"n": "int", "t": "string"}, checkpoint)
     (tmp_path / "a_1.csv").write_text("n,t\n1,x\n")
-    (tmp_path / "a_2.csv").write_text("t,n\ny,2\n")
+    (tmp_path / "a_2.csv").write_text("t,other,n\ny,0,2\n")
     (tmp_path / "b_1.csv").write_text("n,t\n9,z\n")
     drain()
-    assert {(r.n, r.t) for r in lh.read("a").collect()} == {(1, "x"), (2, "y")}
+    assert {(r.n, r.t) for r in drain().collect()} == {(1, "x"), (2, "y")}
     (tmp_path / "a_3.csv").write_text("n,t\nxx,z\n")
     with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
         drain()

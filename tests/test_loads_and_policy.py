@@ -59,3 +59,27 @@ def test_a_column_tagged_later_is_masked_on_the_next_read(spark):
     shown = {tuple(r) for r in stages.masked_values(lh, "reader@x.example", "c", "s").collect()}
     assert shown == {("app_attempts", "principal", "***@x.example", 1), ("app_attempts", "principal", None, 1)}
     assert {r.n for r in lh.read("app_attempts_governed").collect()} == {1, 2}
+
+
+def test_views_build_only_what_they_read_and_only_once(spark, small_dir, monkeypatch):
+    built = []
+    replace = Lakehouse.replace
+    monkeypatch.setattr(Lakehouse, "replace", lambda lh, df, table: built.append(table) or replace(lh, df, table))
+    reports = pipeline.reporting_namespace(spark, small_dir)
+    first = sorted(map(str, pipeline.report_view(reports, small_dir, "v_domain_summary").collect()))
+    assert built == ["fact_attempt"]
+    assert sorted(map(str, pipeline.report_view(reports, small_dir, "v_domain_summary").collect())) == first
+    pipeline.report_view(reports, small_dir, "v_hard_questions")
+    assert built == ["fact_attempt", "dim_question"]
+    pipeline.report_view(reports, small_dir, "v_region_summary")
+    pipeline.report_view(reports, small_dir, "v_attempt_enriched")
+    assert built == ["fact_attempt", "dim_question", "dim_user", "access_policy"]
+
+
+def test_changed_inputs_rebuild_a_derived_table(spark, lh):
+    folder = new_work_dir(spark, "inputs")
+    build = lambda: spark.read.parquet(folder)
+    spark.range(2).write.parquet(folder)
+    assert lh.derive("t", build, [folder]) and not lh.derive("t", build, [folder])
+    spark.range(3).write.mode("append").parquet(folder)
+    assert lh.derive("t", build, [folder]) and lh.read("t").count() == 5

@@ -74,7 +74,6 @@ CASES = [
     (pipeline.incremental_load, pipeline.INCREMENTAL_LOAD_SQL),
     (pipeline.schema_merge_load, pipeline.SCHEMA_MERGE_LOAD_SQL),
     (pipeline.force_reload, pipeline.FORCE_RELOAD_SQL),
-    (pipeline.bootstrap_table, pipeline.BOOTSTRAP_TABLE_SQL),
     (reports.answer_reconciliation, reports.ANSWER_RECONCILIATION_SQL),
     (reports.review_list, reports.REVIEW_LIST_SQL),
     (governed.access_review, governed.ACCESS_REVIEW_SQL),
