@@ -52,4 +52,4 @@ def exact_duplicates(docs: DataFrame, hot_share: float = HOT_SHARE) -> DataFrame
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents whose text another one holds."""
     kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")  # docs may have a kept_id too

@@ -94,6 +94,8 @@ def mix(docs: DataFrame, **shares) -> DataFrame:
     """``docs`` with each document repeated as often as the mix takes it, or left out."""
     taken = (mixed(docs, **shares).where("copies > 0")
              .groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("taken_copies")))
-    rows = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-    names = [F.col(f"`{c}`") for c in docs.columns]
-    return rows.select(*names, F.explode(F.sequence(F.lit(1), "taken_copies")).alias("taken_pass")).select(*names)
+    rows = docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"]))
+    names = [f"column{i}" for i in range(len(docs.columns))]  # docs may have columns named as those of taken
+    copies = rows.select(*[docs[f"`{c}`"].alias(n) for c, n in zip(docs.columns, names)],
+                         F.explode(F.sequence(F.lit(1), taken["taken_copies"])))
+    return copies.select(*names).toDF(*docs.columns)

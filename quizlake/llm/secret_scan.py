@@ -1,8 +1,9 @@
 """Secrets in texts: known shapes, and tokens that a battery of randomness tests can't tell from noise.
 
 All of it is column expressions. Tokens that look like encoded bytes are tested
-for uniform use of their encoding's alphabet (chi-squared), for runs above and
-below its middle, and for correlation between neighbouring symbols. The
+for uniform use of their encoding's alphabet and of its capitals, small letters and
+digits (chi-squared), for runs above and below its middle, and for correlation between
+neighbouring symbols. The
 Benjamini-Hochberg procedure, applied per encoding and length, decides which
 tokens are not random; the others are reported.
 """
@@ -18,6 +19,7 @@ ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 # Runs are matched whole, so their least length can stand in the pattern: 18 and 16 characters.
 ACCESS, HEX = "AKIA[A-Z0-9]{14,}", "[0-9a-f]{16,}"
 BASE_KINDS = ("assign", "access", "hex")
+KINDS = (*BASE_KINDS, "random")
 TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])"
 #: Encodings in the order in which they are tried, each with its alphabet.
 ENCODINGS = {"hex": "0123456789abcdef", "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
@@ -28,35 +30,29 @@ FALSE_DISCOVERIES = 0.05
 P_STEP, P_STEPS = 0.5, 60
 
 
-def matches(text: Column, pattern: str, group: int | None = None) -> Column:
-    """Leftmost non-overlapping matches: start, end (code points), and the length of ``group``.
-
-    Splitting at the pattern gives the gaps between matches, so running sums of
-    gap and match lengths are the positions.
-    """
+def pieces(text: Column, pattern: str, group: int = 0) -> Column:
+    """Gaps between matches with the lengths of the match behind each (null for the last) and of its ``group``."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     part = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
-    pieces = F.arrays_zip(F.transform(F.split(text, pattern), F.length).alias("gap"),
-                          F.transform(found, F.length).alias("size"), F.transform(part, F.length).alias("part"))
-    empty = F.expr("named_struct('at', 0, 'spans', cast(array() as array<struct<start:int,end:int,part:int>>))")
-    step = lambda acc, x: F.struct(
-        (acc["at"] + x["gap"] + F.coalesce(x["size"], F.lit(0))).alias("at"),
-        F.when(x["size"].isNull(), acc["spans"]).otherwise(F.concat(acc["spans"], F.array(F.struct(
-            (acc["at"] + x["gap"]).alias("start"), (acc["at"] + x["gap"] + x["size"]).alias("end"),
-            x["part"].alias("part"))))).alias("spans"))
-    return F.when(F.regexp_like(text, F.lit(pattern)), F.aggregate(pieces, empty, step)["spans"]).otherwise(
-        F.expr("cast(array() as array<struct<start:int,end:int,part:int>>)"))
+    return F.when(F.regexp_like(text, F.lit(pattern)), F.arrays_zip(
+        F.transform(F.split(text, pattern), F.length).alias("gap"), F.transform(found, F.length).alias("size"),
+        F.transform(part, F.length).alias("part"), (found if pattern == TOKEN else F.transform(found, lambda _: F.lit(None).cast("string")))
+        .alias("token")))
 
 
-def labelled(spans: Column, kind: str) -> Column:
-    """Spans with their start first and the kind's rank second, which is how they sort."""
-    rank = {k: i for i, k in enumerate((*BASE_KINDS, "random"))}[kind]
-    return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"),
-                                                 F.lit(kind).alias("kind")))
+def located(rows: DataFrame) -> DataFrame:
+    """All matches of ``rows`` with their places: key, rank of the kind, start, end, part and token.
 
-
-def joined(spans: Column) -> Column:
-    return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    Running sums of gap and match lengths are the positions, so the work is in proportion to the matches.
+    """
+    each = F.explode(F.array(*[F.struct(F.lit(i).alias("rank"), F.col(kind).alias("pieces")) for i, kind in enumerate(KINDS)]))
+    single = (rows.select("key", each.alias("of")).where("of.pieces IS NOT NULL")
+              .select("key", "of.rank", "of.pieces")  # apart, or every match would carry all of them along
+              .select("key", "rank", F.posexplode("pieces").alias("number", "piece")).select("key", "rank", "number", "piece.*"))
+    before = Window.partitionBy("key", "rank").orderBy("number")
+    end = F.sum(F.col("gap") + F.coalesce("size", F.lit(0))).over(before).cast("int")
+    return (single.withColumn("end", end).where("size IS NOT NULL")
+            .select("key", "rank", (F.col("end") - F.col("size")).alias("start"), "end", "part", "token"))
 
 
 def tail(z: Column) -> Column:
@@ -66,7 +62,7 @@ def tail(z: Column) -> Column:
 
 
 def tested(tokens: DataFrame) -> DataFrame:
-    """Add ``p``: the smallest p-value of the three tests, times three. It is small where a token isn't random.
+    """Add ``p``: the smallest p-value of the tests, times their number. It is small where a token isn't random.
 
     The alphabet is taken in four equal parts, so that short tokens have enough symbols in each.
     """
@@ -89,9 +85,17 @@ def tested(tokens: DataFrame) -> DataFrame:
     middle, variance = (F.col("size") - 1) / 2, (F.col("size") * F.col("size") - 1) / 12
     products = F.zip_with(before("codes"), behind("codes"), lambda a, b: (a - middle) * (b - middle))
     serial = 2 * tail(F.abs(F.aggregate(products, F.lit(0.0), lambda a, b: a + b)) / variance / F.sqrt(n - 1))
-    rows = rows.withColumns({"uniform": uniform, "runs": runs, "serial": serial})
+    # Names use capitals and digits sparingly, whatever part of the alphabet their letters are from.
+    shares = {"capitals": F.size(F.filter(F.split(F.col("alphabet"), ""), lambda c: c.rlike("[A-Z]"))) / F.col("size"),
+              "small": F.size(F.filter(F.split(F.col("alphabet"), ""), lambda c: c.rlike("[a-z]"))) / F.col("size")}
+    counts = {"capitals": F.regexp_count(plain, F.lit("[A-Z]")), "small": F.regexp_count(plain, F.lit("[a-z]"))}
+    counts["others"], shares["others"] = n - counts["capitals"] - counts["small"], 1 - shares["capitals"] - shares["small"]
+    mixed = sum(F.coalesce(F.try_divide(F.pow(counts[c] - n * shares[c], F.lit(2)), n * shares[c]), F.lit(0.0)) for c in counts)
+    free = 2 / 9 / F.when(F.col("encoding") == "base64", 2).otherwise(1)
+    mixture = tail((F.pow(mixed * free * 9 / 2, F.lit(1 / 3)) - (1 - free)) / F.sqrt(free))
+    rows = rows.withColumns({"uniform": uniform, "runs": runs, "serial": serial, "mixture": mixture})
     return rows.withColumn(
-        "p", F.greatest(F.lit(1e-12), F.least(F.lit(1.0), 3 * F.least("uniform", "runs", "serial"))))
+        "p", F.greatest(F.lit(1e-12), F.least(F.lit(1.0), 4 * F.least("uniform", "runs", "serial", "mixture"))))
 
 
 def inferred(token: Column) -> Column:
@@ -124,27 +128,28 @@ def secrets(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, counts of the three base kinds, their digest, and all spans.
 
     Positions are code points, ends exclusive. Random tokens inside a base span are
-    not named again. A null text counts as empty. Rows that repeat in doc_id and text
-    get the same result each.
+    not named again. A null text counts as empty. Repeated rows get a result each.
     """
     text = F.coalesce("text", F.lit(""))
-    spans = docs.select(
-        "doc_id", F.xxhash64("doc_id", "text").alias("key"),
-        F.filter(matches(text, ASSIGN, 1), lambda s: s["part"] >= 12).alias("assign"),
-        matches(text, ACCESS).alias("access"), matches(text, HEX).alias("hex"),
-        F.transform(matches(text, TOKEN), lambda s: F.struct(
-            s["start"].alias("start"), s["end"].alias("end"),
-            F.substring(text, s["start"] + 1, s["end"] - s["start"]).alias("token"))).alias("tokens"))
-    spans = cut_lineage(spans)
-    base = F.concat(*[labelled(F.col(kind), kind) for kind in BASE_KINDS])
-    loose = (spans.where(F.size("tokens") > 0).withColumn("base", base)
-             .withColumn("tokens", F.filter("tokens", lambda t: ~F.exists(
-                 "base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))))
-             .groupBy("key").agg(F.first("tokens").alias("tokens")).select("key", F.inline("tokens")))
-    added = (random_tokens(loose).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("random")))
-    rows = spans.drop("tokens").join(added, "key", "left")
-    none = F.expr("cast(array() as array<struct<start:int,end:int>>)")
-    return rows.select(
-        "doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS],
-        F.sha2(joined(base), 256).alias("base_sha256"),
-        joined(F.concat(base, labelled(F.coalesce("random", none), "random"))).alias("spans"))
+    rows = cut_lineage(docs.select(  # written once, so keys stay the same
+        "doc_id", F.monotonically_increasing_id().alias("key"), pieces(text, ASSIGN, 1).alias("assign"),
+        pieces(text, ACCESS).alias("access"), pieces(text, HEX).alias("hex"), pieces(text, TOKEN).alias("random")))
+    found = cut_lineage(located(rows).where("rank != 0 OR part >= 12"))
+    # In order of their starts, a token meets a base span if one before it ends later or the next one starts earlier.
+    before = Window.partitionBy("key").orderBy("start", "rank")
+    behind = Window.partitionBy("key").orderBy(F.desc("start"), F.desc("rank")).rowsBetween(Window.unboundedPreceding, -1)
+    is_base = F.col("rank") < len(BASE_KINDS)
+    met = ((F.coalesce(F.max(F.when(is_base, F.col("end"))).over(before), F.lit(0)) > F.col("start"))
+           | (F.coalesce(F.min(F.when(is_base, F.col("start"))).over(behind), F.col("end"))
+              < F.col("end")))
+    loose = found.withColumn("met", met).where(~is_base & ~F.col("met")).select("key", "start", "end", "token")
+    spans = found.where(is_base).select("key", "rank", "start", "end").unionByName(
+        random_tokens(loose).withColumn("rank", F.lit(len(BASE_KINDS))))
+    named = F.struct("start", "rank", F.concat_ws(":", F.element_at(F.lit(list(KINDS)), F.col("rank") + 1), "start", "end").alias("text"))
+    joined = lambda wanted: F.array_join(F.transform(F.array_sort(F.collect_list(wanted)), lambda s: s["text"]), ",")
+    by_key = spans.groupBy("key").agg(
+        *[F.count_if(F.col("rank") == i).alias(f"n_{kind}") for i, kind in enumerate(BASE_KINDS)],
+        joined(F.when(is_base, named)).alias("base"), joined(named).alias("spans"))
+    return rows.select("doc_id", "key").join(by_key, "key", "left").select(
+        "doc_id", *[F.coalesce(f"n_{kind}", F.lit(0).cast("long")).alias(f"n_{kind}") for kind in BASE_KINDS],
+        F.sha2(F.coalesce("base", F.lit("")), 256).alias("base_sha256"), F.coalesce("spans", F.lit("")).alias("spans"))

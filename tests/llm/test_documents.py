@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -216,6 +217,24 @@ def test_names_in_mixed_case_are_not_random(spark):
     assert not [r for r in secret_scan.secrets(df).collect() if r.spans]
 
 
+def test_few_ordinary_identifiers_are_reported(spark):
+    words = ("get set factory buffer list map async reader writer channel handler server client socket string builder abstract "
+             "view model http request response parser token stream index query update event listener adapter node tree").split()
+    random = np.random.default_rng(7)
+    names = {"".join(w.capitalize() for w in random.choice(words, random.integers(4, 6))) for _ in range(2000)}
+    names = sorted(n for n in names if len(n) >= 20)
+    df = spark.createDataFrame([(i, f"x {n} y") for i, n in enumerate(names)], "doc_id long, text string")
+    assert len([r for r in secret_scan.secrets(df).collect() if r.spans]) <= len(names) / 100
+
+
+def test_a_text_full_of_hashes_takes_seconds(spark):
+    text = " ".join(plain.sha(str(i))[:32] for i in range(40_000))
+    start = time.monotonic()
+    row = secret_scan.secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.n_hex == 40_000 and row.base_sha256 == plain.sha(row.spans)
+    assert row.spans.startswith("hex:0:32,hex:33:65,") and time.monotonic() - start < 60
+
+
 def test_confirmed_identifiers_and_context():
     text = "bank account GB82 WEST 1234 5698 7654 32 or GB82WEST12345698765433, ssn 123-45-6789"  # well-known examples
     assert [(k, text[i:j]) for k, i, j, _ in pii.find(text)] == [("iban", "GB82 WEST 1234 5698 7654 32"), ("national_id", "123-45-6789")]
@@ -270,3 +289,12 @@ def test_documents_are_read_without_decoding_the_shard(monkeypatch):
     shard = token_files.Shard(token_files.pack_shard([None, -5, 7, 7], [2, 1, 3, 1], np.arange(7, dtype="<u2")))
     parts = [(None, 0, 2), (-5, 2, 1), (7, 3, 3), (7, 6, 1)]
     assert list(shard.rows(100)) == [(i, 100 + a, n, plain.crc(np.arange(a, a + n, dtype="<u4"))) for i, a, n in parts]
+
+
+def test_columns_named_like_those_of_an_operator_pass_through(spark):
+    clashing = ["kept_id", "taken_id", "taken_copies", "taken_pass", "a.b"]
+    docs = spark.createDataFrame([(i, f"some words of text {i % 3} here", "s", *[i] * 5) for i in range(9)],
+                                 ["doc_id", "text", "source", *clashing])
+    for kept in (exact_dedup.drop_exact_duplicates(docs), simhash.drop_near_duplicates(docs), mixing.mix(docs)):
+        rows = kept.collect()
+        assert kept.columns == docs.columns and rows and all(set(r[3:]) == {r.doc_id} for r in rows)
