@@ -32,6 +32,11 @@ def mask_phone(c: Column) -> Column:
     return F.when(F.length(digits) >= 4, F.concat(F.lit("***"), F.substring(digits, -4, 4)))
 
 
+def mask_ssn(c: Column) -> Column:
+    """``'***'`` plus the last four characters of a social security number."""
+    return F.concat(F.lit("***"), F.right(c, F.lit(4)))
+
+
 def mask_full(c: Column) -> Column:
     """Hide the value entirely; null stays null."""
     return F.when(c.isNotNull(), F.lit("***"))
@@ -41,6 +46,7 @@ def mask_full(c: Column) -> Column:
 MASKS = {
     "email": redact_email,
     "phone": mask_phone,
+    "ssn": mask_ssn,
     "full": mask_full,
 }
 

@@ -60,20 +60,25 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
               .drop("_first_rank"))
 
 
-def clean_users(learners: DataFrame, lenient: bool = False) -> DataFrame:
-    """Silver users: ids required, text trimmed, email lower-cased, owner flag typed.
-
-    Whole-row distinct afterwards: a learner whose rows still differ (another
-    department, a region in other case) keeps one row per variant.
-    """
-    rows = drop_null_keys(learners, ["user_id"]).select(
+def user_columns(lenient: bool = False) -> list[Column]:
+    """The cleaned columns of a landed user row."""
+    return [
         _typed(F.col("user_id"), "bigint", lenient).alias("user_id"),
         trim_spaces(F.col("display_name")).alias("display_name"),
         normalize_text(F.col("email")).alias("email"),
         trim_spaces(F.col("region")).alias("region"),
         trim_spaces(F.col("department")).alias("department"),
         _flag(F.col("is_owner"), lenient).alias("is_owner"),
-    )
+    ]
+
+
+def clean_users(learners: DataFrame, lenient: bool = False) -> DataFrame:
+    """Silver users: ids required, text trimmed, email lower-cased, owner flag typed.
+
+    Whole-row distinct afterwards: a learner whose rows still differ (another
+    department, a region in other case) keeps one row per variant.
+    """
+    rows = drop_null_keys(learners, ["user_id"]).select(*user_columns(lenient))
     if lenient:
         rows = drop_null_keys(rows, ["user_id"])
     return distinct_rows(rows)

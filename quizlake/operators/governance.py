@@ -18,18 +18,23 @@ the filter. Share governed results with untrusted readers as written tables.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from quizlake.functions.text import mask_at_level, mask_phone, normalize_text, redact_email
+from quizlake.functions.text import mask_at_level, mask_phone, mask_ssn, normalize_text, redact_email
 from quizlake.operators.ranking import rank_small
 from quizlake.session import cut_lineage
 
 EMAIL_TAG = "class.email_address"
 PHONE_TAG = "class.phone_number"
+SSN_TAG = "class.ssn"
 CERTIFICATION_TAG = "system.certification_status"
 ALL_REGIONS = "ALL"
+#: An email address somewhere in a value; what surrounds it doesn't matter.
+EMAIL = r"[A-Za-z0-9._%+-]@[A-Za-z0-9.-]+\.[A-Za-z]{2}"
 
 POLICY_COLUMNS = ["principal", "pii_access", "allowed_region"]
 TAG_COLUMNS = ["catalog_name", "schema_name", "table_name", "column_name", "tag_name", "tag_value"]
@@ -121,9 +126,27 @@ def governed_read(users: DataFrame, reader_policy: DataFrame, tags: DataFrame, c
 
 def multi_pii_masks(rows: DataFrame, reader_policy: DataFrame, tags: DataFrame, catalog: str,
                     schema: str, table: str) -> DataFrame:
-    """Email and phone columns masked by their tags, each with its own mask."""
+    """Email, phone and social security number columns masked by their tags, each with its own mask."""
     return tag_masking(rows, reader_policy, tags, catalog, schema, table,
-                       {EMAIL_TAG: redact_email, PHONE_TAG: mask_phone})
+                       {EMAIL_TAG: redact_email, PHONE_TAG: mask_phone, SSN_TAG: mask_ssn})
+
+
+def email_columns(tables: Mapping[str, DataFrame], tags: DataFrame, catalog: str, schema: str) -> DataFrame:
+    """Columns that hold email addresses, fields of structs included, and whether a tag covers them.
+
+    Every table is read once; a few counts per column are all that is combined.
+    """
+    found = []
+    for table, rows in tables.items():
+        names = [n for f in rows.schema for n in ([f"{f.name}.{g.name}" for g in f.dataType if g.dataType == StringType()]
+                                                  if isinstance(f.dataType, StructType) else [f.name] * (f.dataType == StringType()))]
+        counts = rows.agg(F.array(*[F.struct(F.lit(n).alias("column_name"), F.count_if(F.coalesce(F.col(n).rlike(EMAIL), F.lit(False)))
+                                             .alias("email_rows")) for n in names]).alias("found"))
+        found.append(counts.select(F.lit(table).alias("table_name"), F.inline("found")).where("email_rows > 0"))
+    tagged = tags.where((F.col("catalog_name") == catalog) & (F.col("schema_name") == schema) & (F.col("tag_name") == EMAIL_TAG)).select(
+        "table_name", "column_name", F.lit(True).alias("tagged")).distinct()
+    return (reduce(DataFrame.unionByName, found).join(tagged, ["table_name", "column_name"], "left")
+            .withColumn("tagged", F.coalesce("tagged", F.lit(False))))
 
 
 def mask_levels(users: DataFrame, reader_policy: DataFrame, level: str,

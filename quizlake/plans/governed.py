@@ -387,3 +387,32 @@ FROM rights LEFT JOIN events
   ON email = lower(principal) AND table_read = lower(catalog_name || '.' || schema_name || '.' || table_name)
 WHERE can_select AND principal NOT IN (SELECT group_name FROM group_members)
 GROUP BY ALL"""
+
+
+AUDITED_TABLES = {"learners": "bronze_users", "question_bank": "bronze_questions", "attempt_log": "bronze_attempts",
+                  "access_rules": "bronze_access_control", "app_answers": "app_attempts", "quiz_sessions": "quiz_sessions",
+                  "audit_events": "audit_events", "privilege_grants": "privilege_grants", "group_members": "group_members"}
+
+
+def email_tag_audit(spark: SparkSession, data_dir: str, catalog: str = "assess_prod", schema: str = D.SCHEMA) -> DataFrame:
+    """Every stored column that holds email addresses, and whether a tag covers it: masks miss untagged ones."""
+    inp = Inputs(spark, data_dir)
+    return gov.email_columns({table: inp(name) for name, table in AUDITED_TABLES.items()}, inp("column_tags"), catalog, schema)
+
+
+def _email_rows(name: str, column: str) -> str:
+    return f"""SELECT '{AUDITED_TABLES[name]}' AS table_name, '{column}' AS column_name, count(*) AS email_rows
+FROM {name} WHERE regexp_matches({column}, '{gov.EMAIL}')"""
+
+
+EMAIL_TAG_AUDIT_SQL = f"""
+SELECT *, EXISTS (SELECT 1 FROM column_tags t WHERE t.catalog_name = 'assess_prod' AND t.schema_name = '{D.SCHEMA}'
+  AND t.table_name = c.table_name AND t.column_name = c.column_name AND t.tag_name = '{gov.EMAIL_TAG}') AS tagged
+FROM (""" + "\nUNION ALL ".join(_email_rows(name, column) for name, columns in {
+    "learners": "display_name email region department phone source_file",
+    "question_bank": "domain question options_json explanation concept source_file",
+    "attempt_log": "session_id mode client source_file", "access_rules": "principal_email allowed_region source_file",
+    "app_answers": "attempt_id principal session_id mode domain", "quiz_sessions": "session_id principal",
+    "audit_events": "service_name action_name user_identity.email request_params.full_name_arg",
+    "privilege_grants": "action privilege securable_type catalog_name schema_name table_name principal",
+    "group_members": "principal group_name"}.items() for column in columns.split()) + ") c WHERE email_rows > 0"

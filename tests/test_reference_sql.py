@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import bag, duck
-from quizlake.plans import governed, models, pipeline, quiz, reports
+from quizlake.plans import governed, learning, models, pipeline, quiz, reports
 
 CASES = [
     (reports.clean_users, reports.CLEAN_USERS_SQL),
@@ -79,6 +79,11 @@ CASES = [
     (governed.access_review, governed.ACCESS_REVIEW_SQL),
     (quiz.session_completion, quiz.SESSION_COMPLETION_SQL),
     (pipeline.schema_masking, pipeline.SCHEMA_MASKING_SQL),
+    (governed.email_tag_audit, governed.EMAIL_TAG_AUDIT_SQL),
+    (learning.learner_history, learning.LEARNER_HISTORY_SQL),
+    (learning.exam_readiness, learning.EXAM_READINESS_SQL),
+    (learning.option_analysis, learning.OPTION_ANALYSIS_SQL),
+    (learning.question_bank_release, learning.QUESTION_BANK_RELEASE_SQL),
     (pipeline.live_domain_accuracy, pipeline.LIVE_DOMAIN_ACCURACY_SQL),
 ]
 
