@@ -99,3 +99,27 @@ def question_verdicts(checked: DataFrame) -> DataFrame:
     return (checked.groupBy("question_id").agg(F.count("*").alias("rows"), F.count_if("sound").alias("sound_rows"),
                                                F.min(asked).alias("least"), F.max(asked).alias("most"))
             .select("question_id", verdict.alias("verdict"), "rows", "sound_rows"))
+
+
+def forecast(answers: DataFrame, cut: str, question_weight: float = 5.0, learner_weight: float = 5.0) -> DataFrame:
+    """Probability that each answer from ``cut`` on is correct, learned from the answers before it.
+
+    A question starts from its past share of correct answers, drawn to the overall share as if it had
+    ``question_weight`` more answers. One Newton step of a logistic model then moves the odds by how far
+    the learner's past answers were above or below expectation; ``learner_weight`` holds back learners
+    with few. Questions and learners without a past get the overall share and no shift.
+    """
+    logit = lambda p: F.log(p / (1 - p))
+    past = answers.where(F.col("answered_at") < F.lit(cut).cast("timestamp")).select("user_id", "question_id", F.col("is_correct").cast("int").alias("y"))
+    overall = past.agg(((F.sum("y") + 1) / (F.count("*") + 2)).alias("overall"))
+    overall = F.coalesce(overall.scalar(), F.lit(0.5))
+    questions = past.groupBy("question_id").agg(F.sum("y").alias("c"), F.count("*").alias("n")).select(
+        "question_id", ((F.col("c") + question_weight * overall) / (F.col("n") + question_weight)).alias("share"))
+    # A learner's answers to one question are added up before the questions' shares are looked up.
+    learners = (past.groupBy("user_id", "question_id").agg(F.sum("y").alias("c"), F.count("*").alias("n")).join(questions, "question_id")
+                .groupBy("user_id").agg((F.sum(F.col("c") - F.col("n") * F.col("share"))
+                                         / (F.sum(F.col("n") * F.col("share") * (1 - F.col("share"))) + learner_weight)).alias("shift")))
+    later = answers.where(F.col("answered_at") >= F.lit(cut).cast("timestamp"))
+    odds = logit(F.coalesce("share", overall)) + F.coalesce("shift", F.lit(0.0))
+    return later.join(questions, "question_id", "left").join(learners, "user_id", "left").select(
+        "attempt_id", "user_id", "question_id", "is_correct", (1 / (1 + F.exp(-odds))).alias("probability"))

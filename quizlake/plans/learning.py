@@ -109,3 +109,9 @@ SELECT question_id, CASE WHEN question_id IS NULL THEN 'missing_id' WHEN count(*
          WHEN count(DISTINCT {{'q': question, 'o': options, 'a': answer}}) FILTER (ok) > 1 THEN 'conflicting' ELSE 'released' END AS verdict,
        count(*) AS rows, count(*) FILTER (ok) AS sound_rows
 FROM sound GROUP BY question_id"""
+
+
+def answer_forecast(spark: SparkSession, data_dir: str, cut: str = "2026-10-01 00:00:00") -> DataFrame:
+    """How likely each answer from ``cut`` (UTC) on is correct, judged by the answers before."""
+    answers = clean.clean_attempts(Inputs(spark, data_dir)("attempt_log"))
+    return learning.forecast(cut_lineage(answers.where("is_correct IS NOT NULL AND answered_at IS NOT NULL")), cut)

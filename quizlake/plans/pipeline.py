@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quizlake.operators import accuracy as acc
 from quizlake.operators import clean, governance as gov, model
+from quizlake.operators.erasure import erase_inactive
 from quizlake.operators.layout import clustered, file_layout
 from quizlake.operators.ranking import with_position
 from quizlake.plans import defaults as D
@@ -288,6 +289,23 @@ def stream_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lh.read("app_attempts_copy")
 
 
+def live_answers_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every live answer once, although a retried save writes its whole round again."""
+    inp = Inputs(spark, data_dir)
+    source = live.stream_input(spark, data_dir, "app_answers", inp("app_answers").schema)
+    return live.keep_answers_once(Lakehouse.for_run(spark, "live"), source, new_work_dir(spark, "checkpoint"))
+
+
+def inactive_learner_erasure(spark: SparkSession, data_dir: str, cutoff: str = "2026-07-01 00:00:00") -> DataFrame:
+    """Erase learners inactive since ``cutoff`` (UTC) from user rows, live answers and rounds; what was erased."""
+    inp = Inputs(spark, data_dir)
+    lh = Lakehouse.for_run(spark, "erasure")
+    erased = erase_inactive(inp("learners"), inp("attempt_log"), inp("app_answers"), inp("quiz_sessions"), cutoff)
+    for table, rows in {"bronze_users": erased.learners, "app_attempts": erased.live_answers, "quiz_sessions": erased.rounds}.items():
+        lh.replace(rows, table)
+    return erased.report
+
+
 def live_domain_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy by domain over history plus quality-gated live answers."""
     from quizlake.operators.quality import expect_or_drop
@@ -354,6 +372,34 @@ SELECT domain, count(*) AS attempts, CAST(sum(is_correct) AS BIGINT) AS correct,
        {_ref.pct('CAST(sum(is_correct) AS BIGINT)', 'count(is_correct)')} AS accuracy_pct
 FROM outcomes GROUP BY domain""")
 
+LIVE_ANSWERS_ONCE_SQL = _ref.with_ctes([_ref.GATED_CTE], """
+SELECT session_id, question_id, attempt_id, principal, mode, domain, is_correct, answered_at,
+       count(*) OVER (PARTITION BY session_id, question_id) AS saves
+FROM gated QUALIFY row_number() OVER (PARTITION BY session_id, question_id ORDER BY answered_at, attempt_id) = 1""")
+
+INACTIVE_LEARNER_ERASURE_SQL = """
+WITH named AS (SELECT *, lower(trim(email)) AS address FROM learners),
+owners AS (SELECT DISTINCT user_id, address FROM named WHERE user_id IS NOT NULL),
+live AS (SELECT lower(trim(principal)) AS address, answered_at AS seen_at FROM app_answers),
+rounds AS (SELECT lower(trim(principal)) AS address, started_at AS seen_at FROM quiz_sessions),
+active AS (
+  SELECT user_id, max(seen_at) AS last_active FROM (
+    SELECT user_id, answered_at AS seen_at FROM attempt_log WHERE user_id IN (SELECT user_id FROM owners)
+    UNION ALL SELECT o.user_id, l.seen_at FROM owners o JOIN live l ON l.address = o.address
+    UNION ALL SELECT o.user_id, r.seen_at FROM owners o JOIN rounds r ON r.address = o.address) t GROUP BY user_id),
+erased AS (SELECT * FROM active WHERE last_active < TIMESTAMP '2026-07-01 00:00:00'),
+freed AS (SELECT address FROM owners WHERE address IS NOT NULL
+          GROUP BY address HAVING bool_and(user_id IN (SELECT user_id FROM erased))),
+removed AS (SELECT * FROM named WHERE user_id IN (SELECT user_id FROM erased)
+            OR (user_id IS NULL AND address IN (SELECT address FROM freed))),
+theirs AS (SELECT * FROM owners WHERE address IN (SELECT address FROM freed))
+SELECT user_id, last_active,
+  (SELECT count(*) FROM removed r WHERE r.user_id = e.user_id
+     OR r.address IN (SELECT address FROM theirs t WHERE t.user_id = e.user_id)) AS learner_rows,
+  (SELECT count(*) FROM live l JOIN theirs t ON t.address = l.address WHERE t.user_id = e.user_id) AS live_answers,
+  (SELECT count(*) FROM rounds r JOIN theirs t ON t.address = r.address WHERE t.user_id = e.user_id) AS rounds
+FROM erased e"""
+
 INCREMENTAL_GOLD_REFRESH_SQL = f"""
 WITH before AS ({_ref.with_ctes(["""attempt_log AS (
     SELECT * FROM main.attempt_log

@@ -106,6 +106,31 @@ def gate_live_answers(lh: Lakehouse, live_stream: DataFrame, checkpoint: str,
     return lh.read("ldp_app_attempts")
 
 
+def keep_answers_once(lh: Lakehouse, live_stream: DataFrame, checkpoint: str) -> DataFrame:
+    """Bring ``live_answers_once`` up to date: the first save of every answer, and how often it was saved.
+
+    A round asks each question once, so equal session and question mean one answer. First save and count are
+    kept as streaming state; saves may come in any order and any time apart. Each run appends the answers
+    that changed, and the view shows the version with the most saves. A repeated micro-batch changes nothing.
+    """
+    columns = ["answered_at", "attempt_id", "principal", "mode", "domain", "is_correct"]
+    answers = (expect_or_drop(live_stream).groupBy("session_id", "question_id")
+               .agg(F.min(F.struct(*columns)).alias("first"), F.count("*").alias("saves")))
+    lh.ensure("live_answer_versions", "session_id STRING, question_id BIGINT, attempt_id STRING, principal STRING, mode STRING, "
+                                      "domain STRING, is_correct INT, answered_at TIMESTAMP, saves BIGINT")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        lh.append(batch.select("session_id", "question_id", "first.*", "saves"), "live_answer_versions")
+
+    (answers.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+    return lh.view("live_answers_once", f"""
+        SELECT session_id, question_id, v.attempt_id, v.principal, v.mode, v.domain, v.is_correct, v.answered_at, saves
+        FROM (SELECT session_id, question_id, max(saves) AS saves,
+                     max_by(struct(attempt_id, principal, mode, domain, is_correct, answered_at), saves) AS v
+              FROM {lh.name('live_answer_versions')} GROUP BY session_id, question_id) t""")
+
+
 def refresh_live_metrics(lh: Lakehouse, live_stream: DataFrame, fact: DataFrame, checkpoint_root: str,
                          rules: Mapping[str, str] = LIVE_ANSWER_RULES) -> DataFrame:
     """Drain new live answers through the gate and refresh the stored accuracy table.

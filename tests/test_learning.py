@@ -4,11 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+
+from helpers import duck
 from quizlake.operators import learning
+from quizlake.operators.erasure import erase_inactive
 from quizlake.operators.governance import email_columns
+from quizlake.plans import learning as learning_jobs
 from quizlake.plans.learning import release_questions
+from quizlake.plans.reference_sql import CLEAN_ATTEMPTS_CTE, with_ctes
 from quizlake.plans.stages import TAGS_SCHEMA
+from quizlake.session import new_work_dir
 from quizlake.sources.catalog import Lakehouse
+from quizlake.sources.inputs import Inputs
+from quizlake.streaming.live import keep_answers_once
 
 
 def test_versions_skip_missing_snapshots_and_padding(spark):
@@ -56,3 +65,38 @@ def test_untagged_email_columns_are_found(spark):
                       "UNION ALL SELECT NULL, 'x', NULL")
     tags = spark.createDataFrame([("c", "s", "t", "note", "class.email_address", None)], TAGS_SCHEMA)
     assert {tuple(r) for r in email_columns({"t": table}, tags, "c", "s").collect()} == {("t", "note", 1, True), ("t", "who.email", 1, False)}
+
+
+def test_forecasts_beat_the_questions_own_past(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    rows = learning_jobs.answer_forecast(spark, folder).toPandas()
+    past = duck(folder).execute(with_ctes([CLEAN_ATTEMPTS_CTE], """
+        SELECT question_id, (count(*) FILTER (is_correct) + 1) / (count(*) + 2) AS share FROM clean_attempts
+        WHERE is_correct IS NOT NULL AND answered_at < TIMESTAMP '2026-10-01' GROUP BY question_id""")).df().set_index("question_id").share
+    loss = lambda p: -np.log(np.where(rows.is_correct, p, 1 - p)).mean()
+    assert len(rows) == rows.attempt_id.nunique() > 1000 and rows.probability.between(0, 1, inclusive="neither").all()
+    assert loss(rows.probability) <= 0.99 * loss(rows.question_id.map(past).fillna(0.5))
+
+
+def test_erasure_leaves_no_freed_address_and_runs_once(spark, small_dir):
+    inp = Inputs(spark, small_dir)
+    cutoff = "2026-09-01 00:00:00"
+    first = erase_inactive(inp("learners"), inp("attempt_log"), inp("app_answers"), inp("quiz_sessions"), cutoff)
+    erased = {r.user_id for r in first.report.collect()}
+    assert erased and first.live_answers.count() == inp("app_answers").count()
+    assert not erased & {r.user_id for r in first.learners.collect()}
+    again = erase_inactive(first.learners, inp("attempt_log"), first.live_answers, first.rounds, cutoff)
+    assert again.report.isEmpty()
+
+
+def test_saves_in_several_runs_are_counted_once(spark):
+    lh, folder, checkpoint = Lakehouse.for_run(spark, "once"), new_work_dir(spark, "saves"), new_work_dir(spark, "checkpoint")
+    at = lambda minute: dt.datetime(2026, 3, 1, 9, minute)
+    runs = [[("b", "s", 1, 1, at(5)), ("x", "s", 2, 3, at(5))], [("a", "s", 1, 0, at(4)), ("c", "s", 1, 1, at(6)), ("d", "t", 1, 1, at(1))], []]
+    for rows in runs:
+        batch = spark.createDataFrame(rows, "attempt_id string, session_id string, question_id long, is_correct int, answered_at timestamp")
+        batch = batch.selectExpr("attempt_id", "'p' AS principal", "session_id", "'app' AS mode", "question_id", "'d' AS domain",
+                                 "is_correct", "answered_at")
+        batch.write.mode("append").parquet(folder)
+        once = keep_answers_once(lh, spark.readStream.schema(batch.schema).parquet(folder), checkpoint)
+    assert {(r.session_id, r.attempt_id, r.is_correct, r.saves) for r in once.collect()} == {("s", "a", 0, 3), ("t", "d", 1, 1)}

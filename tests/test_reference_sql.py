@@ -79,6 +79,8 @@ CASES = [
     (governed.access_review, governed.ACCESS_REVIEW_SQL),
     (quiz.session_completion, quiz.SESSION_COMPLETION_SQL),
     (pipeline.schema_masking, pipeline.SCHEMA_MASKING_SQL),
+    (pipeline.live_answers_once, pipeline.LIVE_ANSWERS_ONCE_SQL),
+    (pipeline.inactive_learner_erasure, pipeline.INACTIVE_LEARNER_ERASURE_SQL),
     (governed.email_tag_audit, governed.EMAIL_TAG_AUDIT_SQL),
     (learning.learner_history, learning.LEARNER_HISTORY_SQL),
     (learning.exam_readiness, learning.EXAM_READINESS_SQL),
