@@ -138,6 +138,27 @@ class Graph:
         return [n for _, n in self.search(query, entry, breadth, 0)]
 
 
+class Frame:
+    """Moves a shard's vectors to the origin and to unit size, where single precision tells them apart."""
+
+    def __init__(self, points: np.ndarray):
+        self.size = np.abs(points).max()
+        self.centre = (points / self.size).mean(0)
+        self.spread = np.abs(points / self.size - self.centre).max() or 1.0
+
+    def place(self, points: np.ndarray) -> np.ndarray:
+        with np.errstate(over="ignore"):
+            return np.clip((points / self.size - self.centre) / self.spread, -1e15, 1e15).astype(np.float32)
+
+
+def lengths(rows: np.ndarray) -> np.ndarray:
+    """Euclidean lengths, also of vectors whose squares would overflow."""
+    with np.errstate(over="ignore"):
+        found = np.sqrt((rows ** 2).sum(1))
+        most = np.abs(rows).max(1)
+        return np.where(np.isfinite(found), found, most * np.sqrt(((rows / np.maximum(most, 1)[:, None]) ** 2).sum(1)))
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """Rows whose vector is neither null nor zero and holds only finite components."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -167,7 +188,7 @@ def build_index(vectors: DataFrame, kept_ids: int, shard_vectors: int = SHARD_VE
             distinct, node = np.unique(points, axis=0, return_inverse=True)
             ids = group.column("vec_id").to_numpy()[at]
             shuffled = np.random.default_rng(3).permutation(len(distinct))
-            graph = Graph.build(distinct[shuffled].astype(np.float32))
+            graph = Graph.build(Frame(distinct[shuffled]).place(distinct[shuffled]))
             order = np.lexsort((ids, np.argsort(shuffled)[node.ravel()]))
             rows.append({"shard": group.column("shard")[0].as_py(), "length": int(length), "entry": graph.entry,
                          "vectors": distinct[shuffled].tobytes(), "layers": [t.tobytes() for t in graph.links],
@@ -186,12 +207,13 @@ def search_shard(row: dict, k: int, breadth: int) -> Iterator[tuple[int, int, fl
     """(query, neighbour, exact distance) for each query of a block in one shard."""
     points = np.frombuffer(row["vectors"]).reshape(-1, row["length"])
     links = [np.frombuffer(t, np.int32).reshape(len(points), -1) for t in row["layers"]]
-    graph = Graph(points.astype(np.float32), links, row["entry"])
+    frame = Frame(points)
+    graph = Graph(frame.place(points), links, row["entry"])
     ids = np.split(np.frombuffer(row["ids"], np.int64), np.cumsum(np.frombuffer(row["counts"], np.int64))[:-1])
     for query, vector in zip(row["query_ids"], row["query_vectors"]):
         vector = np.array(vector)
-        nodes = graph.nearest(vector.astype(np.float32), breadth)
-        exact = np.sqrt(((points[nodes] - vector) ** 2).sum(1))
+        nodes = graph.nearest(frame.place(vector), breadth)
+        exact = lengths(points[nodes] - vector)
         ranked = sorted((d, i) for d, n in zip(exact.tolist(), nodes) for i in ids[n].tolist() if i != query)
         yield from ((query, i, d) for d, i in ranked[:k])
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 
 from quizlake.llm.neighbours import nearest_neighbours
 
@@ -42,3 +43,13 @@ def test_odd_vectors(spark):
     assert of(105) == [(i, 0.5) for i in range(10)]
     assert {r.query_id for r in rows} == {*range(30), 105}
     assert nearest_neighbours(df.limit(0), df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("size,offset", [(1e20, 0), (1, 1e4), (1e-20, 0)])
+def test_large_small_and_shifted_vectors(spark, size, offset):
+    points = (np.random.default_rng(4).normal(size=(3000, 8)) * size + offset).astype(np.float32)
+    vectors = {i: p.tolist() for i, p in enumerate(points)}
+    df = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<float>")
+    found = {(r.query_id, r.vec_id) for r in nearest_neighbours(df, df.where("vec_id % 100 = 0")).collect()}
+    true = {(q, i) for q in range(0, 3000, 100) for _, i in exact(vectors, q, 10)}
+    assert len(found) == 300 and len(found & true) >= 0.9 * len(true)
