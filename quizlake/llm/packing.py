@@ -1,143 +1,317 @@
 """Packing documents into training sequences with lexically related neighbours.
 
-Documents are dealt to shards by a hash. Each shard builds a BM25 inverted index
-over its documents' token ids. A seed document's unused neighbours, best first,
-fill its window; the one that does not fit is cut, and its rest seeds the next
-window. So only a shard's last window can fall short, and that is cut into
-sequences whose lengths are powers of two, which need no padding.
+A document's full windows stand alone; what is left of it, its rest, shares a window. As many
+documents as there are such windows are drawn as seeds. All others lie in a sharded BM25 inverted
+index whose term statistics cover the whole corpus. Every seed searches every shard with its most
+telling terms. Neighbours that several seeds want go to the seed they suit best, and each seed
+takes its own, best first, until its window is full. A rest that does not fit is cut. What is left
+fills the windows that still have room, so only a group's last window can fall short, and that is
+cut into sequences whose lengths are powers of two, which need no padding.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import deque
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quizlake.llm.tokens import encoder
 from quizlake.llm.workers import ship_package
+from quizlake.session import cut_lineage, new_work_dir
 
 WINDOW = 2048
-SHARD_DOCUMENTS = 1024
+#: Terms of a seed's query: those with the greatest weight in the seed.
+QUERY_TERMS = 32
+#: Neighbours that a seed asks for, in multiples of those that fill its window.
+NEIGHBOURS = 6
+#: Postings of one index shard and documents placed by one task; both bound a task's memory.
+SHARD_POSTINGS, GROUP_DOCUMENTS = 2_000_000, 8192
+#: Times that documents which found their seed's window full are offered to the next best seed.
+OFFERS = 3
+#: Nearly equal neighbours, such as copies, are dealt to different seeds by this share of the best score.
+SPREAD = 0.02
 K1, B = 1.2, 0.75
+TOKENS = "doc_id long, tokens long, ids binary, terms binary, counts binary"
+ENTRIES = "row long, doc_id long, size long, seed boolean, terms binary, weights binary"
+LINKS = "seed long, row long, score double, room long, size long"
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
           "ids binary")
 
 
+def as_rows(schema: str, columns: list) -> pa.RecordBatch:
+    return pa.record_batch(columns, [column.split()[0] for column in schema.split(", ")])
+
+
+def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """Per document its ids, and its distinct ids with their counts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
+        for batch in batches:
+            ids = [encode(t.as_py() or b"") + end for t in batch.column(1)]
+            counted = [np.unique(np.frombuffer(i, "<u4"), return_counts=True) for i in ids]
+            yield as_rows(TOKENS, [batch.column(0), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()),
+                                   pa.array([t.tobytes() for t, _ in counted], pa.binary()),
+                                   pa.array([c.astype("<u4").tobytes() for _, c in counted], pa.binary())])
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, TOKENS)
+
+
+def document_frequencies(documents: DataFrame) -> np.ndarray:
+    """In how many documents each token id occurs; as long as the vocabulary."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            part = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"), minlength=len(total))
+            part[:len(total)] += total
+            total = part
+        yield pa.record_batch([np.flatnonzero(total), total[total > 0]], ["term", "documents"])
+
+    rows = documents.select("terms").mapInArrow(run, "term long, documents long").groupBy("term").agg(F.sum("documents")).collect()
+    frequencies = np.zeros(1 + max((r[0] for r in rows), default=0), np.int64)
+    for term, documents_with in rows:
+        frequencies[term] = documents_with
+    return frequencies
+
+
+def entries(documents: DataFrame, total: int, mean_tokens: float, window: int = WINDOW) -> DataFrame:
+    """Queries of the seeds and BM25 postings of the others; terms in half of all documents or more weigh nothing."""
+    frequencies = document_frequencies(documents)
+    idf = np.log((total - frequencies + 0.5) / (frequencies + 0.5)).clip(0).astype(np.float32)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            all_terms, all_weights = [], []
+            for tokens, seed, terms, counts in zip(*(batch.column(i).to_pylist() for i in range(2, 6))):
+                terms, counts = np.frombuffer(terms, "<u4"), np.frombuffer(counts, "<u4").astype(np.float32)
+                weights = idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * tokens / mean_tokens))
+                chosen = np.argsort(-weights, kind="stable")[:QUERY_TERMS] if seed else slice(None)
+                terms, weights = terms[chosen], weights[chosen]
+                all_terms.append(terms[weights > 0].tobytes())
+                all_weights.append(weights[weights > 0].astype("<f4").tobytes())
+            tokens, seed = batch.column(2).to_numpy(), batch.column(3).to_numpy(zero_copy_only=False)
+            size = np.where(seed, window - tokens % window, tokens % window)
+            yield as_rows(ENTRIES, [batch.column(0), batch.column(1), size, batch.column(3),
+                                    pa.array(all_terms, pa.binary()), pa.array(all_weights, pa.binary())])
+
+    return documents.select("row", "doc_id", "tokens", "seed", "terms", "counts").mapInArrow(run, ENTRIES)
+
+
 class Bm25Index:
-    """Inverted index over lists of token ids, with Okapi BM25 weights in its postings."""
-
-    def __init__(self, documents: list[np.ndarray]):
-        n = len(documents)
-        counted = [np.unique(d, return_counts=True) for d in documents]
-        terms = np.concatenate([t for t, _ in counted])
-        counts = np.concatenate([c for _, c in counted]).astype(np.float32)
-        docs = np.repeat(np.arange(n), [len(t) for t, _ in counted])
-        lengths = np.array([len(d) for d in documents], np.float32)
-        self.size, frequency = n, np.bincount(terms)
-        idf = np.log((n - frequency + 0.5) / (frequency + 0.5)).clip(0)  # 0 for terms in half of the documents or more
-        weights = idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[docs] / lengths.mean()))
-        used = weights > 0
-        order = np.argsort(terms[used], kind="stable")
-        self.docs, self.weights = docs[used][order], weights[used][order]
-        self.first = np.concatenate(([0], np.cumsum(np.bincount(terms[used], minlength=len(frequency)))))
-        self.terms = [t for t, _ in counted]
-
-    def scores(self, i: int) -> np.ndarray:
-        """The BM25 score of every document for all terms of document ``i``."""
-        first, last = self.first[self.terms[i]], self.first[self.terms[i] + 1]
-        lengths = last - first
-        at = np.repeat(first - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-        return np.bincount(self.docs[at], self.weights[at], self.size)
-
-
-def pack(doc_ids: list[int | None], documents: list[np.ndarray], window: int = WINDOW) -> list[tuple[int, int, int, int, int]]:
+    """Inverted index over one shard's documents, given as record batches of entries."""
+
+    def __init__(self, batches: list[pa.RecordBatch]):
+        self.documents = pa.Table.from_batches(batches)
+        self.rows, self.sizes = (self.documents.column(name).to_numpy() for name in ("row", "size"))
+        self.doc_ids = self.documents.column("doc_id").to_pylist()
+        parts = self.documents.column("terms").to_pylist()
+        terms = np.frombuffer(b"".join(parts), "<u4")
+        order = np.argsort(terms.astype(np.uint16) if terms.max(initial=0) < 1 << 16 else terms, kind="stable")
+        self.places = np.repeat(np.arange(len(parts)), [len(p) // 4 for p in parts])[order]
+        self.weights = np.frombuffer(b"".join(self.documents.column("weights").to_pylist()), "<f4")[order]
+        self.first = np.concatenate(([0], np.cumsum(np.bincount(terms, minlength=1))))
+        del self.documents
+        self.jitter = np.tile(np.random.default_rng(3).random(len(parts), np.float32) * SPREAD, 2)
+
+    def scores(self, terms: np.ndarray) -> np.ndarray:
+        """Every document's BM25 score for the query ``terms``."""
+        terms = terms[terms < len(self.first) - 1]
+        first, last = self.first[terms], self.first[terms + 1]
+        at = np.concatenate([np.arange(a, b) for a, b in zip(first, last)] or [np.zeros(0, int)])
+        return np.bincount(self.places[at], self.weights[at], len(self.rows)).astype(np.float32)
+
+    def neighbours(self, seed: int, doc_id: int | None, terms: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places and scores of the best documents other than copies under the seed's own doc_id."""
+        scores = self.scores(terms)
+        begin = seed * 7919 % len(scores)
+        scores += self.jitter[begin:begin + len(scores)] * scores.max() * (scores > 0)
+        best = np.argpartition(-scores, most)[:most] if most < len(scores) else np.arange(len(scores))
+        best = np.array([i for i in best if scores[i] > 0 and (doc_id is None or self.doc_ids[i] != doc_id)], int)
+        return best, scores[best].astype(float)
+
+
+def neighbours(found: DataFrame, shards: int, most: int) -> DataFrame:
+    """Each seed's ``most`` best neighbours of all shards: seed, row, score, room of the seed, size of the neighbour."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        documents, index = [], None
+        for batch in batches:  # documents come first, then the seeds
+            queries = batch.filter(batch.column("seed"))
+            if queries.num_rows < batch.num_rows:
+                documents.append(batch.slice(0, batch.num_rows - queries.num_rows))
+            if not queries.num_rows or not documents:
+                continue
+            index = index or Bm25Index(documents)
+            links = []
+            for seed, doc_id, room, terms in zip(*(queries.column(c).to_pylist() for c in ("row", "doc_id", "size", "terms"))):
+                best, scores = index.neighbours(seed, doc_id, np.frombuffer(terms, "<u4"), most)
+                links.append((np.full(len(best), seed), index.rows[best], scores, np.full(len(best), room), index.sizes[best]))
+            yield as_rows(LINKS, [np.concatenate(column) for column in zip(*links)])
+
+    shard = F.when(F.col("seed"), F.sequence(F.lit(0), F.lit(shards - 1))).otherwise(
+        F.array(F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")))
+    dealt = found.withColumn("shard", F.explode(shard)).repartitionById(shards, F.col("shard")).sortWithinPartitions("seed")
+    rank = F.row_number().over(Window.partitionBy("seed").orderBy(F.desc("score"), "row"))
+    return dealt.drop("shard").mapInArrow(run, LINKS).withColumn("rank", rank).where(F.col("rank") <= most).drop("rank")
+
+
+def related(documents: DataFrame, window: int = WINDOW, shard_postings: int = SHARD_POSTINGS) -> DataFrame:
+    """Draw one seed for each window that the rests of all documents fill, and find the seeds' neighbours."""
+    rest = F.col("tokens") % window
+    total, tokens, rests, shared, postings = documents.agg(
+        F.count("*"), F.sum("tokens"), F.sum(rest), F.count_if(rest > 0), F.sum(F.length("terms") / 4)).first()
+    if not shared:
+        return documents.sparkSession.createDataFrame([], LINKS)
+    share = rests / (window * shared)
+    seed = F.pmod(F.xxhash64(F.lit("seed"), "row"), F.lit(1 << 20)) < share * (1 << 20)
+    found = entries(documents.where(rest > 0).withColumn("seed", seed), total, tokens / total, window)
+    return neighbours(found, -(-int(postings) // shard_postings), 4 + round(NEIGHBOURS / share))
+
+
+def claimed(links: DataFrame) -> DataFrame:
+    """Which seed's chain each row joins, and its place there: row, chain, place.
+
+    A row goes to the seed it suits best among those with room left. Rows whose seeds are all full
+    follow in the chain of the best one, so that they at least share a window with each other.
+    """
+    links = cut_lineage(links)
+    suits = links.groupBy("row").agg(F.max(F.struct("score", "seed")).alias("best")).select("row", "best.*")
+    taken = suits.select("row", "seed", (F.lit(OFFERS) - closeness(F.col("score"))).alias("place"))
+    for offer in range(OFFERS):
+        best = links.groupBy("row").agg(F.max(F.struct("score", "seed", "room", "size")).alias("best")).select("row", "best.*")
+        before = F.sum("size").over(Window.partitionBy("seed").orderBy(F.desc("score"), "row").rowsBetween(Window.unboundedPreceding, -1))
+        won = cut_lineage(best.withColumn("before", F.coalesce(before, F.lit(0))).where("before < room")
+                          .select("row", "seed", "size", (F.lit(offer) - closeness(F.col("score"))).alias("place")))
+        taken = taken.unionByName(won.drop("size"))
+        used = won.groupBy("seed").agg(F.sum("size").alias("used"))
+        links = (links.join(won.select("row"), "row", "left_anti").join(used, "seed", "left")
+                 .withColumn("room", F.col("room") - F.coalesce("used", F.lit(0))).where("room > 0").drop("used"))
+    return taken.groupBy("row").agg(F.min(F.struct("place", "seed")).alias("first")).select(
+        "row", F.col("first.seed").alias("chain"), "first.place")
+
+
+def closeness(score) -> F.Column:
+    """A score between 0 and 1 in the order of ``score``."""
+    return score / (1 + score)
+
+
+def fill(chains: list[list[int]], doc_ids: list[int | None], tokens: list[int], window: int = WINDOW) -> list[tuple[int, int, int, int, int]]:
     """Pieces (document, start, length, sequence, offset) that cover every id once.
 
-    Copies with one doc_id share a window only when nothing else is left.
+    Each chain is a list of related documents, best first, and is cut into windows. The fullest of
+    the windows that end a chain are completed with the parts of the emptiest. Copies with one
+    doc_id share a window only when nothing else is left.
     """
-    pieces, sequence = [], 0
-    for i, ids in enumerate(documents):
-        for start in range(0, len(ids) - window + 1, window):
-            pieces.append((i, start, window, sequence, 0))
-            sequence += 1
-    begin = np.array([len(d) // window * window for d in documents])
-    unused = np.array([len(d) for d in documents]) > begin
-    index = Bm25Index(documents)
-    place, seed = [], None
-    while seed is not None or unused.any():
-        if seed is None:
-            seed = int(np.flatnonzero(unused)[0])
-            unused[seed] = False
-        room, place, inside, waiting = window, [], set(), []
-        order = iter(np.argsort(-np.where(unused, index.scores(seed), -1.0), kind="stable")[:unused.sum()].tolist())
-        member, seed = seed, None
-        while member is not None:
-            take = min(room, len(documents[member]) - int(begin[member]))
-            place.append((member, int(begin[member]), take))
-            inside.add(doc_ids[member])
-            begin[member] += take
-            room -= take
-            if not room:
-                seed = member if begin[member] < len(documents[member]) else None
-                break
-            member = None
-            for other in order:
-                if doc_ids[other] is None or doc_ids[other] not in inside:
-                    member = other
+    full = [[(i, start, window)] for i, count in enumerate(tokens) for start in range(0, count - window + 1, window)]
+    begun, spare = [], deque()
+    for chain in chains:
+        parts, room, inside = [], window, set()
+        for i in chain:
+            start, length = tokens[i] // window * window, tokens[i] % window
+            if doc_ids[i] is not None and doc_ids[i] in inside:
+                if length:
+                    spare.append((i, start, length))
+                continue
+            while length:
+                take = min(room, length)
+                parts.append((i, start, take))
+                inside.add(doc_ids[i])
+                start, length, room = start + take, length - take, room - take
+                if not room:
+                    full.append(parts)
+                    parts, room, inside = [], window, set()
+        if len(parts) > 1:
+            begun.append((room, parts))
+        else:
+            spare.extend(parts)
+    begun = deque(parts for _, parts in sorted(begun))
+    parts = []
+    while begun or spare:
+        parts = begun.popleft() if begun else []
+        inside, room = {doc_ids[i] for i, _, _ in parts}, window - sum(length for _, _, length in parts)
+        while room and (spare or begun):
+            if not spare:
+                spare.extend(begun.pop())
+            for _ in range(len(spare)):
+                if doc_ids[spare[0][0]] is None or doc_ids[spare[0][0]] not in inside:
                     break
-                waiting.append(other)
-            if member is None and waiting:
-                member = waiting.pop(0)
-            if member is not None:
-                unused[member] = False
+                spare.rotate(-1)
+            i, start, length = spare.popleft()
+            take = min(room, length)
+            parts.append((i, start, take))
+            inside.add(doc_ids[i])
+            room -= take
+            if take < length:
+                spare.appendleft((i, start + take, length - take))
         if not room:
-            offset = 0
-            for i, start, length in place:
-                pieces.append((i, start, length, sequence, offset))
-                offset += length
-            sequence, place = sequence + 1, []
-    left = sum(length for _, _, length in place)
-    room = offset = 0
-    for i, start, length in place:
+            full.append(parts)
+            parts = []
+    left, room = sum(length for _, _, length in parts), 0  # the last window, cut at powers of two
+    for i, start, length in parts:
         while length:
             if not room:
-                room, offset = 1 << left.bit_length() - 1, 0
+                room = 1 << left.bit_length() - 1
                 left -= room
-                sequence += 1
+                full.append([])
             take = min(room, length)
-            pieces.append((i, start, take, sequence - 1, offset))
-            start, length, room, offset = start + take, length - take, room - take, offset + take
+            full[-1].append((i, start, take))
+            start, length, room = start + take, length - take, room - take
+    pieces = []
+    for sequence, parts in enumerate(full):
+        offset = 0
+        for i, start, length in parts:
+            pieces.append((i, start, length, sequence, offset))
+            offset += length
     return pieces
 
 
-def packed(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int = WINDOW, with_ids: bool = True) -> DataFrame:
+def placed(members: DataFrame, groups: int, window: int) -> DataFrame:
+    """Per row its pieces, as 64-bit numbers: start, length, sequence_id, offset."""
+    def run(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("chain", "ascending"), ("place", "ascending"), ("row", "ascending")])
+        chain = group.column("chain").to_numpy()
+        chains = [c.tolist() for c in np.split(np.arange(len(chain)), np.flatnonzero(np.diff(chain)) + 1)]
+        pieces = np.array(fill(chains, group.column("doc_id").to_pylist(), group.column("tokens").to_pylist(), window), "<i8")
+        pieces = pieces[np.lexsort((pieces[:, 1], pieces[:, 0]))]
+        pieces[:, 3] += group.column("part")[0].as_py() << 32
+        ends = np.searchsorted(pieces[:, 0], np.arange(len(chain) + 1))
+        return pa.table({"row": group.column("row"), "pieces": [pieces[a:b, 1:].tobytes() for a, b in zip(ends, ends[1:])]})
+
+    return (members.withColumn("part", F.pmod(F.xxhash64("chain"), F.lit(groups)))
+            .groupBy("part").applyInArrow(run, "row long, pieces binary"))
+
+
+def packed(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int = WINDOW, with_ids: bool = True,
+           shard_postings: int = SHARD_POSTINGS) -> DataFrame:
     """One row per piece of a document, with its place in a sequence and, on demand, its ids (32-bit, little-endian).
 
     A null text counts as empty: its document is its end id. Repeated rows and null doc_ids are packed
     as rows of their own. Pieces of a sequence share ``sequence_id``; ``offset`` runs from 0 without gaps.
+    The ids are written once to the shared work folder and stay there.
     """
-    shards = max(1, -(-docs.count() // SHARD_DOCUMENTS))
-    text = F.col("text").cast("binary")
+    spark = docs.sparkSession
+    ship_package(spark)
+    folder = new_work_dir(spark, "packing")
+    tokenized(docs, tokenizer, end_id).withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
+    documents = spark.read.parquet(folder)
+    links = claimed(related(documents, window, shard_postings))
+    members = (documents.select("row", "doc_id", "tokens").join(links, "row", "left")
+               .withColumn("chain", F.coalesce("chain", "row")).withColumn("place", F.coalesce("place", F.lit(-1.0))))
 
-    def run(group: pa.Table) -> pa.Table:
-        encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
-        group = group.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        doc_ids, shard = group.column("doc_id").to_pylist(), group.column("shard")[0].as_py()
-        documents = [np.frombuffer(encode(t.as_py() or b"") + end, "<u4") for t in group.column("text")]
-        pieces = pack(doc_ids, documents, window)
-        parts = [documents[i][start:start + length].tobytes() for i, start, length, _, _ in pieces]
-        i, start, length, sequence, offset = np.array(pieces, np.int64).T
-        return pa.table({
-            "doc_id": group.column("doc_id").combine_chunks().take(pa.array(i)), "start": start, "length": length,
-            "ids_crc32": pa.array([zlib.crc32(p) for p in parts], pa.int64()),
-            "doc_tokens": np.array([len(d) for d in documents], np.int64)[i],
-            "sequence_id": (shard << 32) + sequence, "offset": offset,
-            "ids": pa.array(parts if with_ids else [None] * len(parts), pa.binary())})
-
-    ship_package(docs.sparkSession)
-    rows = docs.select(F.col("doc_id").cast("long"), text.alias("text"),
-                       F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard"))
-    return rows.groupBy("shard").applyInArrow(run, PIECES)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_ids, sizes, ids, pieces = (batch.column(i) for i in range(4))
+            pieces = [np.frombuffer(p, "<i8").reshape(-1, 4) for p in pieces.to_pylist()]
+            of = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
+            start, length, sequence, offset = np.concatenate(pieces or [np.zeros((0, 4), int)]).T
+            ids = ids.to_pylist()
+            parts = [ids[i][4 * a:4 * (a + n)] for i, a, n in zip(of.tolist(), start.tolist(), length.tolist())]
+            yield as_rows(PIECES, [doc_ids.take(pa.array(of)), start, length, pa.array(map(zlib.crc32, parts), pa.int64()),
+                                   sizes.take(pa.array(of)), sequence, offset,
+                                   pa.array(parts if with_ids else [None] * len(parts), pa.binary())])
+
+    where = placed(members, max(1, -(-documents.count() // GROUP_DOCUMENTS)), window)
+    return documents.join(where, "row").select("doc_id", "tokens", "ids", "pieces").mapInArrow(cut, PIECES)
