@@ -28,7 +28,7 @@ WINDOW = 2048
 #: Terms of a seed's query: those with the greatest weight in the seed.
 QUERY_TERMS = 32
 #: Neighbours that a seed asks for, in multiples of those that fill its window.
-NEIGHBOURS = 6
+NEIGHBOURS = 3
 #: Postings of one index shard and documents placed by one task; both bound a task's memory.
 SHARD_POSTINGS, GROUP_DOCUMENTS = 2_000_000, 8192
 #: Times that documents which found their seed's window full are offered to the next best seed.
@@ -47,26 +47,34 @@ def as_rows(schema: str, columns: list) -> pa.RecordBatch:
     return pa.record_batch(columns, [column.split()[0] for column in schema.split(", ")])
 
 
+def id_type(tokenizer: str, end_id: int) -> str:
+    """The smallest type that holds all of a tokenizer's ids."""
+    return "<u2" if max(encoder(tokenizer).tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+
+
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """Per document its ids, and its distinct ids with their counts."""
+    """Per document its ids, and its distinct ids with their counts (up to 65,535), each in as few bytes as will do."""
+    kind = id_type(tokenizer, end_id)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            ids = [encode(t.as_py() or b"") + end for t in batch.column(1)]
-            counted = [np.unique(np.frombuffer(i, "<u4"), return_counts=True) for i in ids]
-            yield as_rows(TOKENS, [batch.column(0), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()),
+            ids = [np.frombuffer(encode(t.as_py() or b"") + end, "<u4").astype(kind) for t in batch.column(1)]
+            counted = [np.unique(i, return_counts=True) for i in ids]
+            yield as_rows(TOKENS, [batch.column(0), pa.array([len(i) for i in ids], pa.int64()),
+                                   pa.array([i.tobytes() for i in ids], pa.binary()),
                                    pa.array([t.tobytes() for t, _ in counted], pa.binary()),
-                                   pa.array([c.astype("<u4").tobytes() for _, c in counted], pa.binary())])
+                                   pa.array([c.clip(max=65535).astype("<u2").tobytes() for _, c in counted], pa.binary())])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, TOKENS)
 
 
-def document_frequencies(documents: DataFrame) -> np.ndarray:
+def document_frequencies(documents: DataFrame, kind: str) -> np.ndarray:
     """In how many documents each token id occurs; as long as the vocabulary."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            part = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"), minlength=len(total))
+            part = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), kind), minlength=len(total))
             part[:len(total)] += total
             total = part
         yield pa.record_batch([np.flatnonzero(total), total[total > 0]], ["term", "documents"])
@@ -78,21 +86,21 @@ def document_frequencies(documents: DataFrame) -> np.ndarray:
     return frequencies
 
 
-def entries(documents: DataFrame, total: int, mean_tokens: float, window: int = WINDOW) -> DataFrame:
+def entries(documents: DataFrame, kind: str, total: int, mean_tokens: float, window: int) -> DataFrame:
     """Queries of the seeds and BM25 postings of the others; terms in half of all documents or more weigh nothing."""
-    frequencies = document_frequencies(documents)
+    frequencies = document_frequencies(documents, kind)
     idf = np.log((total - frequencies + 0.5) / (frequencies + 0.5)).clip(0).astype(np.float32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             all_terms, all_weights = [], []
             for tokens, seed, terms, counts in zip(*(batch.column(i).to_pylist() for i in range(2, 6))):
-                terms, counts = np.frombuffer(terms, "<u4"), np.frombuffer(counts, "<u4").astype(np.float32)
+                terms, counts = np.frombuffer(terms, kind), np.frombuffer(counts, "<u2").astype(np.float32)
                 weights = idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * tokens / mean_tokens))
                 chosen = np.argsort(-weights, kind="stable")[:QUERY_TERMS] if seed else slice(None)
                 terms, weights = terms[chosen], weights[chosen]
                 all_terms.append(terms[weights > 0].tobytes())
-                all_weights.append(weights[weights > 0].astype("<f4").tobytes())
+                all_weights.append(None if seed else weights[weights > 0].astype("<f2").tobytes())
             tokens, seed = batch.column(2).to_numpy(), batch.column(3).to_numpy(zero_copy_only=False)
             size = np.where(seed, window - tokens % window, tokens % window)
             yield as_rows(ENTRIES, [batch.column(0), batch.column(1), size, batch.column(3),
@@ -104,37 +112,43 @@ def entries(documents: DataFrame, total: int, mean_tokens: float, window: int =
 class Bm25Index:
     """Inverted index over one shard's documents, given as record batches of entries."""
 
-    def __init__(self, batches: list[pa.RecordBatch]):
-        self.documents = pa.Table.from_batches(batches)
-        self.rows, self.sizes = (self.documents.column(name).to_numpy() for name in ("row", "size"))
-        self.doc_ids = self.documents.column("doc_id").to_pylist()
-        parts = self.documents.column("terms").to_pylist()
-        terms = np.frombuffer(b"".join(parts), "<u4")
-        order = np.argsort(terms.astype(np.uint16) if terms.max(initial=0) < 1 << 16 else terms, kind="stable")
-        self.places = np.repeat(np.arange(len(parts)), [len(p) // 4 for p in parts])[order]
-        self.weights = np.frombuffer(b"".join(self.documents.column("weights").to_pylist()), "<f4")[order]
+    def __init__(self, batches: list[pa.RecordBatch], kind: str):
+        documents = pa.Table.from_batches(batches)
+        self.rows, self.sizes = (documents.column(name).to_numpy() for name in ("row", "size"))
+        self.doc_ids = documents.column("doc_id").to_pylist()
+        weights = documents.column("weights").to_pylist()
+        terms = np.frombuffer(b"".join(documents.column("terms").to_pylist()), kind)
+        order = np.argsort(terms, kind="stable")
+        self.places = np.repeat(np.arange(len(weights)), [len(w) // 2 for w in weights])[order]
+        self.weights = np.frombuffer(b"".join(weights), "<f2")[order].astype(float)
         self.first = np.concatenate(([0], np.cumsum(np.bincount(terms, minlength=1))))
-        del self.documents
-        self.jitter = np.tile(np.random.default_rng(3).random(len(parts), np.float32) * SPREAD, 2)
+        self.spread = np.tile(np.random.default_rng(3).random(len(weights)) * SPREAD, 2)
 
     def scores(self, terms: np.ndarray) -> np.ndarray:
         """Every document's BM25 score for the query ``terms``."""
         terms = terms[terms < len(self.first) - 1]
         first, last = self.first[terms], self.first[terms + 1]
         at = np.concatenate([np.arange(a, b) for a, b in zip(first, last)] or [np.zeros(0, int)])
-        return np.bincount(self.places[at], self.weights[at], len(self.rows)).astype(np.float32)
+        return np.bincount(self.places[at], self.weights[at], len(self.rows)).astype(float, copy=False)
 
     def neighbours(self, seed: int, doc_id: int | None, terms: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
         """Places and scores of the best documents other than copies under the seed's own doc_id."""
         scores = self.scores(terms)
-        begin = seed * 7919 % len(scores)
-        scores += self.jitter[begin:begin + len(scores)] * scores.max() * (scores > 0)
-        best = np.argpartition(-scores, most)[:most] if most < len(scores) else np.arange(len(scores))
-        best = np.array([i for i in best if scores[i] > 0 and (doc_id is None or self.doc_ids[i] != doc_id)], int)
-        return best, scores[best].astype(float)
-
-
-def neighbours(found: DataFrame, shards: int, most: int) -> DataFrame:
+        found = np.flatnonzero(scores)
+        if not len(found):
+            return found, scores[found]
+        scores = scores[found]
+        scores += self.spread[found + seed * 7919 % len(self.rows)] * scores.max()
+        if most < len(found):
+            best = np.argpartition(scores, len(found) - most)[-most:]
+            found, scores = found[best], scores[best]
+        if doc_id is not None:
+            other = np.array([self.doc_ids[i] != doc_id for i in found.tolist()])
+            found, scores = found[other], scores[other]
+        return found, scores
+
+
+def neighbours(found: DataFrame, kind: str, shards: int, most: int) -> DataFrame:
     """Each seed's ``most`` best neighbours of all shards: seed, row, score, room of the seed, size of the neighbour."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents, index = [], None
@@ -144,10 +158,10 @@ def neighbours(found: DataFrame, shards: int, most: int) -> DataFrame:
                 documents.append(batch.slice(0, batch.num_rows - queries.num_rows))
             if not queries.num_rows or not documents:
                 continue
-            index = index or Bm25Index(documents)
+            index = index or Bm25Index(documents, kind)
             links = []
             for seed, doc_id, room, terms in zip(*(queries.column(c).to_pylist() for c in ("row", "doc_id", "size", "terms"))):
-                best, scores = index.neighbours(seed, doc_id, np.frombuffer(terms, "<u4"), most)
+                best, scores = index.neighbours(seed, doc_id, np.frombuffer(terms, kind), most)
                 links.append((np.full(len(best), seed), index.rows[best], scores, np.full(len(best), room), index.sizes[best]))
             yield as_rows(LINKS, [np.concatenate(column) for column in zip(*links)])
 
@@ -158,17 +172,17 @@ def neighbours(found: DataFrame, shards: int, most: int) -> DataFrame:
     return dealt.drop("shard").mapInArrow(run, LINKS).withColumn("rank", rank).where(F.col("rank") <= most).drop("rank")
 
 
-def related(documents: DataFrame, window: int = WINDOW, shard_postings: int = SHARD_POSTINGS) -> DataFrame:
+def related(documents: DataFrame, kind: str, window: int = WINDOW, shard_postings: int = SHARD_POSTINGS) -> DataFrame:
     """Draw one seed for each window that the rests of all documents fill, and find the seeds' neighbours."""
     rest = F.col("tokens") % window
     total, tokens, rests, shared, postings = documents.agg(
-        F.count("*"), F.sum("tokens"), F.sum(rest), F.count_if(rest > 0), F.sum(F.length("terms") / 4)).first()
+        F.count("*"), F.sum("tokens"), F.sum(rest), F.count_if(rest > 0), F.sum(F.length("counts") / 2)).first()
     if not shared:
         return documents.sparkSession.createDataFrame([], LINKS)
     share = rests / (window * shared)
     seed = F.pmod(F.xxhash64(F.lit("seed"), "row"), F.lit(1 << 20)) < share * (1 << 20)
-    found = entries(documents.where(rest > 0).withColumn("seed", seed), total, tokens / total, window)
-    return neighbours(found, -(-int(postings) // shard_postings), 4 + round(NEIGHBOURS / share))
+    found = entries(documents.where(rest > 0).withColumn("seed", seed), kind, total, tokens / total, window)
+    return neighbours(found, kind, -(-int(postings) // shard_postings), 4 + round(NEIGHBOURS / share))
 
 
 def claimed(links: DataFrame) -> DataFrame:
@@ -297,7 +311,8 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int = WINDO
     folder = new_work_dir(spark, "packing")
     tokenized(docs, tokenizer, end_id).withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
     documents = spark.read.parquet(folder)
-    links = claimed(related(documents, window, shard_postings))
+    kind = id_type(tokenizer, end_id)
+    links = claimed(related(documents, kind, window, shard_postings))
     members = (documents.select("row", "doc_id", "tokens").join(links, "row", "left")
                .withColumn("chain", F.coalesce("chain", "row")).withColumn("place", F.coalesce("place", F.lit(-1.0))))
 
@@ -307,8 +322,8 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int = WINDO
             pieces = [np.frombuffer(p, "<i8").reshape(-1, 4) for p in pieces.to_pylist()]
             of = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
             start, length, sequence, offset = np.concatenate(pieces or [np.zeros((0, 4), int)]).T
-            ids = ids.to_pylist()
-            parts = [ids[i][4 * a:4 * (a + n)] for i, a, n in zip(of.tolist(), start.tolist(), length.tolist())]
+            ids = [np.frombuffer(i, kind).astype("<u4", copy=False) for i in ids.to_pylist()]
+            parts = [ids[i][a:a + n].tobytes() for i, a, n in zip(of.tolist(), start.tolist(), length.tolist())]
             yield as_rows(PIECES, [doc_ids.take(pa.array(of)), start, length, pa.array(map(zlib.crc32, parts), pa.int64()),
                                    sizes.take(pa.array(of)), sequence, offset,
                                    pa.array(parts if with_ids else [None] * len(parts), pa.binary())])

@@ -29,13 +29,14 @@ def topics(spark):
 
 def test_neighbours_are_those_of_plain_bm25_over_all_documents(spark, topics, tmp_path):
     packing.ship_package(spark)
+    kind = packing.id_type(default_tokenizer(), 1)
     (packing.tokenized(topics, default_tokenizer(), 1).withColumn("row", F.monotonically_increasing_id())
      .write.parquet(f"{tmp_path}/tokens"))
     documents = spark.read.parquet(f"{tmp_path}/tokens")
     found = defaultdict(list)
-    for link in packing.related(documents, shard_postings=8000).collect():  # about ten shards
+    for link in packing.related(documents, kind, shard_postings=8000).collect():  # about ten shards
         found[link.seed].append(link.row)
-    counts = {r.row: Counter(np.frombuffer(r.ids, "<u4").tolist()) for r in documents.collect()}
+    counts = {r.row: Counter(np.frombuffer(r.ids, kind).tolist()) for r in documents.collect()}
     spread = Counter(t for c in counts.values() for t in c)
     mean = sum(sum(c.values()) for c in counts.values()) / len(counts)
 
