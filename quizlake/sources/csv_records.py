@@ -147,16 +147,20 @@ def file_records(lines: DataFrame, source_file: Column, table_name: Column) -> D
         F.map_from_arrays("names", F.when(F.col("line") == 0, blank).otherwise(fit)).alias("fields"))
 
 
-def text_records(files: DataFrame) -> DataFrame:
-    """Records of CSV texts that are already rows: source_file, table_name and content.
+def text_parser():
+    """The function that parses batches of source_file, table_name and content, for workers.
 
-    An empty field is null, quoted or not.
+    A content is decoded bit by bit from where it lies in its batch, so a large file needs no further copies.
     """
     def parse(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
         csv.field_size_limit(sys.maxsize)
         for batch in batches:
-            for path, table, content in zip(*[column.to_pylist() for column in batch.columns]):
-                records = csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""), strict=True)
+            contents = batch.column(2)
+            for i, (path, table) in enumerate(zip(*[batch.column(c).to_pylist() for c in range(2)])):
+                text = io.TextIOWrapper(io.BufferedReader(pa.BufferReader(contents[i].as_buffer()), 1 << 20), "utf-8-sig", newline="")
+                records = csv.reader(text, strict=True)
                 header, rows = next(records, []), []
                 rows.append((path, table, 0, [(name, None) for name in header]))
                 for line, record in enumerate((r for r in records if r), 1):
@@ -174,7 +178,15 @@ def text_records(files: DataFrame) -> DataFrame:
                             ("fields", pa.map_(pa.string(), pa.string()))])
         return pa.record_batch([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(schema)], schema=schema)
 
-    return files.select("source_file", "table_name", "content").mapInArrow(parse, RECORDS)
+    return parse
+
+
+def text_records(files: DataFrame) -> DataFrame:
+    """Records of CSV texts that are already rows: source_file, table_name and content.
+
+    An empty field is null, quoted or not.
+    """
+    return files.select("source_file", "table_name", "content").mapInArrow(text_parser(), RECORDS)
 
 
 def inferred_types(records: DataFrame) -> DataFrame:

@@ -5,13 +5,15 @@ from __future__ import annotations
 import csv
 import io
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quizlake.plans import pipeline, stages
 from quizlake.sources.catalog import Lakehouse
-from quizlake.sources.csv_records import file_lines, file_records, inferred_types, text_records
+from quizlake.sources.csv_records import file_lines, file_records, inferred_types, text_parser, text_records
 
 
 @pytest.fixture
@@ -96,3 +98,18 @@ def test_a_load_that_stops_loads_nothing_twice(spark, monkeypatch):
     assert (report.files_added, report.rows_added) == (0, 0)
     assert sorted(r.n for r in lh.read("bronze_t").collect()) == [1, 2, 3]
     assert sorted(r.source_file for r in lh.read("load_history").collect()) == ["/l/a.csv", "/l/b.csv"]
+
+
+def test_a_large_text_is_parsed_without_copies_of_it():
+    text = "\ufeffid,note\r\n" + '1,"café, ""open""\nlate"\r\n' * 400_000  # made up for the test
+    batch = pa.record_batch([["f"], ["t"], [text]], ["source_file", "table_name", "content"])
+    tracemalloc.start()
+    try:
+        lines = last = 0
+        for records in text_parser()(iter([batch])):
+            lines, last = lines + records.num_rows, records.slice(records.num_rows - 1)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert lines == 400_001 and last.to_pylist()[0]["fields"] == [("id", "1"), ("note", 'café, "open"\nlate')]
+    assert peak < len(text)
