@@ -140,6 +140,16 @@ def test_rasch_fit_matches_dense_newton(spark):
     assert est[("question", 100)][1] == sum(n for (u, q), n in pairs.items() if q == 100)
 
 
+def test_rasch_parameters_are_not_broadcast(spark):
+    pairs = spark.createDataFrame([(1, 100, 2, 1), (2, 100, 1, 1)], "user_id bigint, question_id bigint, n bigint, k bigint")
+    theta = spark.createDataFrame([(1, 0.0), (2, 0.0)], "user_id bigint, theta double")
+    b = spark.createDataFrame([(100, 0.0)], "question_id bigint, b double")
+    for step in (irt._step(pairs, theta, b, "question_id", "b", 1), irt._step(pairs, theta, b, "user_id", "theta", -1)):
+        step.collect()
+        plan = step._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+
+
 def test_app_bank_keeps_every_row(spark):
     bank = spark.createDataFrame([(1, " Jobs", "q", "[", 9, None, None, "f"), (1, "Jobs", "q", "[]", 0, None, None, "f"),
                                   (None, "x", "q", "[]", 0, None, None, "f")],
