@@ -127,9 +127,9 @@ class Bm25Index:
     def scores(self, terms: np.ndarray) -> np.ndarray:
         """Every document's BM25 score for the query ``terms``."""
         terms = terms[terms < len(self.first) - 1]
-        first, last = self.first[terms], self.first[terms + 1]
-        at = np.concatenate([np.arange(a, b) for a, b in zip(first, last)] or [np.zeros(0, int)])
-        return np.bincount(self.places[at], self.weights[at], len(self.rows)).astype(float, copy=False)
+        runs = [slice(a, b) for a, b in zip(self.first[terms].tolist(), self.first[terms + 1].tolist())] or [slice(0)]
+        places, weights = (np.concatenate([column[run] for run in runs]) for column in (self.places, self.weights))
+        return np.bincount(places, weights, len(self.rows)).astype(float, copy=False)
 
     def neighbours(self, seed: int, doc_id: int | None, terms: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
         """Places and scores of the best documents other than copies under the seed's own doc_id."""
