@@ -2,8 +2,9 @@
 
 A document's full windows stand alone; what is left of it, its rest, shares a window. As many
 documents as there are such windows are drawn as seeds. All others lie in a sharded BM25 inverted
-index whose term statistics cover the whole corpus. Every seed searches every shard with its most
-telling terms. Neighbours that several seeds want go to the seed they suit best, and each seed
+index whose term statistics cover the whole corpus. Related documents share a shard, and every seed
+searches the shards nearest to its most telling terms, so that a seed costs as much in a large corpus
+as in a small one. Neighbours that several seeds want go to the seed they suit best, and each seed
 takes its own, best first, until its window is full. A rest that does not fit is cut. What is left
 fills the windows that still have room, so only a group's last window can fall short, and that is
 cut into sequences whose lengths are powers of two, which need no padding.
@@ -11,6 +12,7 @@ cut into sequences whose lengths are powers of two, which need no padding.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -30,14 +32,20 @@ QUERY_TERMS = 32
 #: Neighbours that a seed asks for, in multiples of those that fill its window.
 NEIGHBOURS = 3
 #: Postings of one index shard and documents placed by one task; both bound a task's memory.
-SHARD_POSTINGS, GROUP_DOCUMENTS = 2_000_000, 8192
+SHARD_POSTINGS, GROUP_DOCUMENTS = 1_000_000, 8192
+#: Index shards that a seed searches; as many as there are make the search exact.
+SEARCHED = 12
+#: Documents by which cells of related documents are found: for each cell, and at most in all.
+CELL_SAMPLE, SAMPLE = 64, 32_768
+#: Terms that describe a cell, and rounds of dealing the sample to the cells.
+CELL_TERMS, CELL_ROUNDS = 1024, 5
 #: Times that documents which found their seed's window full are offered to the next best seed.
 OFFERS = 3
 #: Nearly equal neighbours, such as copies, are dealt to different seeds by this share of the best score.
 SPREAD = 0.02
 K1, B = 1.2, 0.75
 TOKENS = "doc_id long, tokens long, ids binary, terms binary, counts binary"
-ENTRIES = "row long, doc_id long, size long, seed boolean, terms binary, weights binary"
+ENTRIES = "row long, doc_id long, size long, seed boolean, terms binary, weights binary, shard int"
 LINKS = "seed long, row long, score double, room long, size long"
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
           "ids binary")
@@ -86,25 +94,104 @@ def document_frequencies(documents: DataFrame, kind: str) -> np.ndarray:
     return frequencies
 
 
-def entries(documents: DataFrame, kind: str, total: int, mean_tokens: float, window: int) -> DataFrame:
-    """Queries of the seeds and BM25 postings of the others; terms in half of all documents or more weigh nothing."""
-    frequencies = document_frequencies(documents, kind)
-    idf = np.log((total - frequencies + 0.5) / (frequencies + 0.5)).clip(0).astype(np.float32)
+def ranked_terms(batch: pa.RecordBatch, kind: str, idf: np.ndarray, mean_tokens: float) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per document its terms with a BM25 weight above zero, and these weights, the weightiest first."""
+    ranked = []
+    for tokens, terms, counts in zip(*(batch.column(c).to_pylist() for c in ("tokens", "terms", "counts"))):
+        terms, counts = np.frombuffer(terms, kind), np.frombuffer(counts, "<u2").astype(np.float32)
+        weights = idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * tokens / mean_tokens))
+        order = np.argsort(-weights, kind="stable")[:np.count_nonzero(weights)]
+        ranked.append((terms[order], weights[order]))
+    return ranked
+
+
+class Cells:
+    """Cells of documents that share telling terms, found by k-means over a sample, and the index shards they fill.
 
+    A cell that fills several shards is dealt evenly over them.
+    """
+
+    def __init__(self, sample: list[np.ndarray], postings: np.ndarray, idf: np.ndarray, cells: int, shards: float):
+        """``sample`` holds telling terms, ``postings`` the numbers of all terms; all documents fill ``shards``."""
+        self.cells = max(1, min(cells, len(sample)))
+        terms = np.concatenate([np.zeros(0, int), *sample])
+        of = np.repeat(np.arange(len(sample)), [len(t) for t in sample])
+        cell = np.full(len(sample), -1)
+        cell[np.random.default_rng(5).permutation(len(sample))[:self.cells]] = np.arange(self.cells)
+        for _ in range(CELL_ROUNDS):
+            self._describe(cell[of], terms, idf)
+            cell = self.nearest(sample, 1)[:, 0]
+        share = np.bincount(cell, postings, self.cells) / max(1, postings.sum())
+        self.parts = np.ceil(share * shards).astype(int).clip(1)
+        self.start = np.cumsum(self.parts) - self.parts
+
+    def _describe(self, cell: np.ndarray, terms: np.ndarray, idf: np.ndarray) -> None:
+        """Keep each cell's weightiest terms, as postings of an index over the cells."""
+        found, counts = np.unique(cell[cell >= 0] * len(idf) + terms[cell >= 0], return_counts=True)
+        cell, terms = np.divmod(found, len(idf))
+        weights = counts * idf[terms].astype(float) ** 2
+        weights /= np.sqrt(np.bincount(cell, weights ** 2, self.cells))[cell]
+        order = np.lexsort((-weights, cell))
+        order = order[np.arange(len(cell)) - np.searchsorted(cell, cell) < CELL_TERMS]
+        order = order[np.argsort(terms[order], kind="stable")]
+        self.places, self.weights = cell[order].astype("<u2"), weights[order].astype("<f4")
+        self.first = np.concatenate(([0], np.cumsum(np.bincount(terms[order], minlength=len(idf)))))
+
+    def nearest(self, queries: list[np.ndarray], most: int) -> np.ndarray:
+        """Per query, given by its telling terms, its ``most`` nearest cells, nearest first."""
+        best = [np.zeros((0, min(most, self.cells)), int)]
+        for some in (queries[i:i + 128] for i in range(0, len(queries), 128)):
+            terms = np.concatenate(some)
+            of = np.repeat(np.arange(len(some)) * self.cells, [len(t) for t in some])
+            first = self.first[terms]
+            counts = self.first[terms.astype(int) + 1] - first
+            at = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
+            scores = np.bincount(np.repeat(of, counts) + self.places[at], self.weights[at], len(some) * self.cells)
+            scores = scores.reshape(-1, self.cells)
+            best.append(scores.argmax(1)[:, None] if most == 1 else np.argsort(-scores, 1, kind="stable")[:, :most])
+        return np.concatenate(best)
+
+    def shards(self, queries: list[np.ndarray], rows: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``most`` nearest shards of every query: places of the queries, and shards."""
+        near = self.nearest(queries, most)
+        parts = self.parts[near].clip(max=most).ravel()
+        cell, of = np.repeat(near.ravel(), parts), np.repeat(np.arange(near.size) // near.shape[1], parts)
+        part = np.arange(len(cell)) - np.repeat(np.cumsum(parts) - parts, parts) + rows[of]
+        kept = np.arange(len(of)) - np.searchsorted(of, of) < most
+        return of[kept], (self.start[cell] + part % self.parts[cell])[kept]
+
+
+def fitted_cells(documents: DataFrame, kind: str, idf: np.ndarray, mean_tokens: float, count: int, shards: float) -> Cells:
+    """Cells for documents that fill ``shards`` index shards, about two for each, from a sample of ``count`` documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            all_terms, all_weights = [], []
-            for tokens, seed, terms, counts in zip(*(batch.column(i).to_pylist() for i in range(2, 6))):
-                terms, counts = np.frombuffer(terms, kind), np.frombuffer(counts, "<u2").astype(np.float32)
-                weights = idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * tokens / mean_tokens))
-                chosen = np.argsort(-weights, kind="stable")[:QUERY_TERMS] if seed else slice(None)
-                terms, weights = terms[chosen], weights[chosen]
-                all_terms.append(terms[weights > 0].tobytes())
-                all_weights.append(None if seed else weights[weights > 0].astype("<f2").tobytes())
-            tokens, seed = batch.column(2).to_numpy(), batch.column(3).to_numpy(zero_copy_only=False)
-            size = np.where(seed, window - tokens % window, tokens % window)
-            yield as_rows(ENTRIES, [batch.column(0), batch.column(1), size, batch.column(3),
-                                    pa.array(all_terms, pa.binary()), pa.array(all_weights, pa.binary())])
+            ranked = [terms for terms, _ in ranked_terms(batch, kind, idf, mean_tokens)]
+            yield pa.record_batch([batch.column(0), pa.array([t[:QUERY_TERMS].tobytes() for t in ranked], pa.binary()),
+                                   pa.array([len(t) for t in ranked], pa.int64())], ["row", "terms", "postings"])
+
+    cells = min(math.ceil(2 * shards), SAMPLE // 8)
+    share = min(SAMPLE, CELL_SAMPLE * cells) / count
+    drawn = F.pmod(F.xxhash64(F.lit("cell"), "row"), F.lit(1 << 40)) < share * (1 << 40)
+    sample = sorted(documents.where(drawn).select("row", "tokens", "terms", "counts")
+                    .mapInArrow(run, "row long, terms binary, postings long").collect())
+    return Cells([np.frombuffer(r.terms, kind) for r in sample], np.array([r.postings for r in sample], int), idf, cells, shards)
+
+
+def entries(documents: DataFrame, kind: str, idf: np.ndarray, mean_tokens: float, window: int, cells: Cells, searched: int) -> DataFrame:
+    """Queries of the seeds, once for each shard they search, and BM25 postings of the others, each in its shard."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ranked = ranked_terms(batch, kind, idf, mean_tokens)
+            tokens, rows = batch.column(2).to_numpy(), batch.column(0).to_numpy()
+            seeds = batch.column(3).to_numpy(zero_copy_only=False)
+            size = pa.array(np.where(seeds, window - tokens % window, tokens % window))
+            telling = [terms[:QUERY_TERMS] for terms, _ in ranked]
+            terms = pa.array([(few if seed else all_terms).tobytes() for seed, few, (all_terms, _) in zip(seeds, telling, ranked)], pa.binary())
+            weights = pa.array([None if seed else w.astype("<f2").tobytes() for seed, (_, w) in zip(seeds, ranked)], pa.binary())
+            for chosen, most in ((np.flatnonzero(~seeds), 1), (np.flatnonzero(seeds), searched)):
+                of, shard = cells.shards([telling[i] for i in chosen], rows[chosen], most)
+                columns = (batch.column(0), batch.column(1), size, batch.column(3), terms, weights)
+                yield as_rows(ENTRIES, [*(c.take(pa.array(chosen[of])) for c in columns), pa.array(shard, pa.int32())])
 
     return documents.select("row", "doc_id", "tokens", "seed", "terms", "counts").mapInArrow(run, ENTRIES)
 
@@ -149,7 +236,7 @@ class Bm25Index:
 
 
 def neighbours(found: DataFrame, kind: str, shards: int, most: int) -> DataFrame:
-    """Each seed's ``most`` best neighbours of all shards: seed, row, score, room of the seed, size of the neighbour."""
+    """Each seed's ``most`` best neighbours in the shards it searches: seed, row, score, room of the seed, size of the neighbour."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents, index = [], None
         for batch in batches:  # documents come first, then the seeds
@@ -165,14 +252,13 @@ def neighbours(found: DataFrame, kind: str, shards: int, most: int) -> DataFrame
                 links.append((np.full(len(best), seed), index.rows[best], scores, np.full(len(best), room), index.sizes[best]))
             yield as_rows(LINKS, [np.concatenate(column) for column in zip(*links)])
 
-    shard = F.when(F.col("seed"), F.sequence(F.lit(0), F.lit(shards - 1))).otherwise(
-        F.array(F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")))
-    dealt = found.withColumn("shard", F.explode(shard)).repartitionById(shards, F.col("shard")).sortWithinPartitions("seed")
+    dealt = found.repartitionById(shards, F.col("shard")).sortWithinPartitions("seed")
     rank = F.row_number().over(Window.partitionBy("seed").orderBy(F.desc("score"), "row"))
     return dealt.drop("shard").mapInArrow(run, LINKS).withColumn("rank", rank).where(F.col("rank") <= most).drop("rank")
 
 
-def related(documents: DataFrame, kind: str, window: int = WINDOW, shard_postings: int = SHARD_POSTINGS) -> DataFrame:
+def related(documents: DataFrame, kind: str, window: int = WINDOW, shard_postings: int = SHARD_POSTINGS,
+            searched: int = SEARCHED) -> DataFrame:
     """Draw one seed for each window that the rests of all documents fill, and find the seeds' neighbours."""
     rest = F.col("tokens") % window
     total, tokens, rests, shared, postings = documents.agg(
@@ -181,8 +267,12 @@ def related(documents: DataFrame, kind: str, window: int = WINDOW, shard_posting
         return documents.sparkSession.createDataFrame([], LINKS)
     share = rests / (window * shared)
     seed = F.pmod(F.xxhash64(F.lit("seed"), "row"), F.lit(1 << 20)) < share * (1 << 20)
-    found = entries(documents.where(rest > 0).withColumn("seed", seed), kind, total, tokens / total, window)
-    return neighbours(found, kind, -(-int(postings) // shard_postings), 4 + round(NEIGHBOURS / share))
+    documents = documents.where(rest > 0).withColumn("seed", seed)
+    frequencies = document_frequencies(documents, kind)
+    idf = np.log((total - frequencies + 0.5) / (frequencies + 0.5)).clip(0).astype(np.float32)
+    cells = fitted_cells(documents, kind, idf, tokens / total, shared, postings / shard_postings)
+    found = entries(documents, kind, idf, tokens / total, window, cells, searched)
+    return neighbours(found, kind, int(cells.parts.sum()), 4 + round(NEIGHBOURS / share))
 
 
 def claimed(links: DataFrame) -> DataFrame:

@@ -50,6 +50,29 @@ def test_neighbours_are_those_of_plain_bm25_over_all_documents(spark, topics, tm
     assert len(found) > 20 and sum(best[seed] in found[seed] for seed in found) >= 0.9 * len(found)
 
 
+def test_a_seed_searches_few_shards_and_still_finds_its_best_neighbour(spark, topics, tmp_path, monkeypatch):
+    searches, neighbours = [], packing.neighbours
+
+    def counted(found, kind, shards, most):
+        searches.append((found.where("seed").groupBy("row").count().agg(F.max("count")).first()[0], shards,
+                         found.where("NOT seed").groupBy("row").count().where("count > 1").count()))
+        return neighbours(found, kind, shards, most)
+
+    monkeypatch.setattr(packing, "neighbours", counted)
+    packing.ship_package(spark)
+    (packing.tokenized(topics, default_tokenizer(), 1).withColumn("row", F.monotonically_increasing_id())
+     .write.parquet(f"{tmp_path}/tokens"))
+    documents = spark.read.parquet(f"{tmp_path}/tokens")
+    best = []
+    for searched in (packing.SEARCHED, 1000):
+        links = packing.related(documents, packing.id_type(default_tokenizer(), 1), shard_postings=4000, searched=searched)
+        best.append({r.seed: r.best.row for r in links.groupBy("seed").agg(F.max(F.struct("score", "row")).alias("best")).collect()})
+    few, every = best
+    (most, shards, repeated), (all_shards, _, _) = searches
+    assert most == packing.SEARCHED < shards == all_shards and not repeated
+    assert sum(few.get(seed) == row for seed, row in every.items()) >= 0.9 * len(every)
+
+
 def test_windows_hold_related_texts(topics):
     windows = defaultdict(list)
     for piece in packing.packed(topics, default_tokenizer(), with_ids=False, shard_postings=8000).collect():
