@@ -33,6 +33,8 @@ QUERY_TERMS = 32
 NEIGHBOURS = 3
 #: Postings of one index shard and documents placed by one task; both bound a task's memory.
 SHARD_POSTINGS, GROUP_DOCUMENTS = 1_000_000, 8192
+#: Documents whose ids or terms a worker handles at once.
+BATCH_ROWS = 512
 #: Index shards that a seed searches; as many as there are make the search exact.
 SEARCHED = 12
 #: Documents by which cells of related documents are found: for each cell, and at most in all.
@@ -55,6 +57,13 @@ def as_rows(schema: str, columns: list) -> pa.RecordBatch:
     return pa.record_batch(columns, [column.split()[0] for column in schema.split(", ")])
 
 
+def small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``BATCH_ROWS``, so that a worker never holds the results of many texts."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(at, BATCH_ROWS)
+
+
 def id_type(tokenizer: str, end_id: int) -> str:
     """The smallest type that holds all of a tokenizer's ids."""
     return "<u2" if max(encoder(tokenizer).tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
@@ -66,7 +75,7 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for batch in small(batches):
             ids = [np.frombuffer(encode(t.as_py() or b"") + end, "<u4").astype(kind) for t in batch.column(1)]
             counted = [np.unique(i, return_counts=True) for i in ids]
             yield as_rows(TOKENS, [batch.column(0), pa.array([len(i) for i in ids], pa.int64()),
@@ -164,7 +173,7 @@ class Cells:
 def fitted_cells(documents: DataFrame, kind: str, idf: np.ndarray, mean_tokens: float, count: int, shards: float) -> Cells:
     """Cells for documents that fill ``shards`` index shards, about two for each, from a sample of ``count`` documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             ranked = [terms for terms, _ in ranked_terms(batch, kind, idf, mean_tokens)]
             yield pa.record_batch([batch.column(0), pa.array([t[:QUERY_TERMS].tobytes() for t in ranked], pa.binary()),
                                    pa.array([len(t) for t in ranked], pa.int64())], ["row", "terms", "postings"])
@@ -180,7 +189,7 @@ def fitted_cells(documents: DataFrame, kind: str, idf: np.ndarray, mean_tokens:
 def entries(documents: DataFrame, kind: str, idf: np.ndarray, mean_tokens: float, window: int, cells: Cells, searched: int) -> DataFrame:
     """Queries of the seeds, once for each shard they search, and BM25 postings of the others, each in its shard."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             ranked = ranked_terms(batch, kind, idf, mean_tokens)
             tokens, rows = batch.column(2).to_numpy(), batch.column(0).to_numpy()
             seeds = batch.column(3).to_numpy(zero_copy_only=False)
@@ -407,7 +416,7 @@ def packed(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int = WINDO
                .withColumn("chain", F.coalesce("chain", "row")).withColumn("place", F.coalesce("place", F.lit(-1.0))))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             doc_ids, sizes, ids, pieces = (batch.column(i) for i in range(4))
             pieces = [np.frombuffer(p, "<i8").reshape(-1, 4) for p in pieces.to_pylist()]
             of = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])

@@ -2,21 +2,24 @@
 
 The tokenizer never joins characters across white space, so a text's ids are
 the ids of its white-space-separated chunks in order. Chunks repeat a lot:
-each worker keeps the ids of those it has seen, and only new ones go through
-the ``tokenizers`` library.
+each worker keeps the ids of those it has seen. Of new ones only the words,
+digits and runs of punctuation go through the BPE model; what normalisation
+could change goes through the whole ``tokenizers`` pipeline.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import struct
 
-import numpy as np
-
-CACHED_CHUNKS = 600_000
+#: Chunks whose ids a worker keeps, and the longest of them; some 80 MB in all.
+CACHED_CHUNKS = 500_000
 CACHED_CHUNK_BYTES = 64
-#: Lower-case Latin letters that Unicode normalisation leaves as they are.
-WORDS = re.compile(r"[a-zß-öø-ÿ]+")
+#: Lower-case Latin letters, digits and punctuation that Unicode normalisation leaves as they are.
+PLAIN = re.compile(r"[!-~ß-öø-ÿ]+")
+#: How the tokenizer splits a plain chunk before it merges letters.
+PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 
 
 def default_tokenizer() -> str:
@@ -32,45 +35,39 @@ class ChunkEncoder:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.bytes_as_text = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.model = self.tokenizer.model
+        byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.bytes_as_text = {ord(c): byte_level.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xDF, 0x100))}
+        self.added = re.compile("|".join(re.escape(t.content.lower()) for t in self.tokenizer.get_added_tokens_decoder().values()) or "(?!)")
         self.chunks: dict[bytes, bytes] = {}
-        self.words: dict[str, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
-        parts = text.split()
-        try:
-            return b"".join(map(self.chunks.__getitem__, parts))
-        except KeyError:
-            return b"".join([self.chunks.get(part) or self._new(part) for part in parts])
+        parts, chunks = text.split(), self.chunks
+        new = set(parts).difference(chunks)
+        if new:
+            chunks.update(zip(new, map(self._new, new)))
+        ids = b"".join(map(chunks.__getitem__, parts))
+        for chunk in new:
+            if len(chunk) > CACHED_CHUNK_BYTES:
+                del chunks[chunk]
+        if len(chunks) > CACHED_CHUNKS:  # those seen first are the frequent ones, so the latest go
+            for _ in range(len(chunks) - CACHED_CHUNKS // 2):
+                chunks.popitem()
+        return ids
 
     def _new(self, chunk: bytes) -> bytes:
         text = chunk.decode("utf-8")
-        word, tail = text[:-1].lower(), text[-1]
-        if WORDS.fullmatch(word + tail.lower()):
-            ids = self._word(word + tail.lower())
-        elif WORDS.fullmatch(word) and tail.isascii():  # punctuation or a digit is a piece of its own
-            ids = self._word(word) + (self.chunks.get(tail.encode()) or self._new(tail.encode()))
-        else:
-            ids = self._library(text)
-        if len(chunk) <= CACHED_CHUNK_BYTES:
-            if len(self.chunks) >= CACHED_CHUNKS:
-                self.chunks.clear()
-            self.chunks[chunk] = ids
-        return ids
+        plain = text.lower()
+        if not PLAIN.fullmatch(plain) or self.added.search(plain):
+            return self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return b"".join([self.chunks.get(piece.encode()) or self._piece(piece) for piece in PIECES.findall(plain)])
 
-    def _word(self, word: str) -> bytes:
-        """Ids of lower-case letters, which need no normalising or splitting."""
-        ids = self.words.get(word)
-        if ids is None:
-            piece = word if word.isascii() else self.bytes_as_text(word)[0][0]
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(piece)], "<u4").tobytes()
-            if len(self.words) >= CACHED_CHUNKS:
-                self.words.clear()
-            self.words[word] = ids
-        return ids
+    def _piece(self, piece: str) -> bytes:
+        return self._packed([t.id for t in self.model.tokenize(piece if piece.isascii() else piece.translate(self.bytes_as_text))])
 
-    def _library(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 _encoders: dict[str, ChunkEncoder] = {}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import brute_force as plain
-from quizlake.llm import exact_dedup, jobs, licenses, mixing, packing, pii, quality, secret_scan, simhash, token_files
+from quizlake.llm import exact_dedup, jobs, licenses, mixing, packing, pii, quality, secret_scan, simhash, token_files, tokens
 from quizlake.llm.tokens import ChunkEncoder, default_tokenizer
 from quizlake.session import new_work_dir
 
@@ -182,6 +182,16 @@ def test_chunk_encoder_equals_the_library():
             assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_chunk_encoder_keeps_a_bounded_number_of_chunks_and_the_frequent_ones(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_CHUNKS", 100)
+    tokenizer, encoder = Tokenizer.from_file(default_tokenizer()), ChunkEncoder(default_tokenizer())
+    for n in range(40):  # invented words
+        text = "the river, " + " ".join(f"w{chr(97 + n % 26)}{chr(97 + i % 26)}{'xyz'[i % 3]}o{n}" for i in range(30)) + " " + "long" * 30
+        assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(encoder.chunks) <= 100 and max(map(len, encoder.chunks)) <= tokens.CACHED_CHUNK_BYTES
+        assert {b"the", b"river,"} <= encoder.chunks.keys()
+
+
 def test_license_expressions():
     assert licenses.parse("MIT OR GPL-3.0 AND Apache-2.0") == (["mit", "gpl-3.0", "apache-2.0"], 0)
     assert licenses.parse("(MIT OR GPL-3.0) AND CC-BY-NC-4.0") == (["mit", "gpl-3.0", "cc-by-nc-4.0"], 3)

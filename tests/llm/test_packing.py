@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -86,6 +87,13 @@ def test_windows_hold_related_texts(topics):
     assert alike(list(windows.values())) > 3 * alike([g.tolist() for g in by_chance])
 
 
+def test_workers_handle_few_texts_at_once():
+    batch = pa.record_batch([pa.array(range(2 * packing.BATCH_ROWS + 3))], ["row"])
+    parts = list(packing.small(iter([batch, batch.slice(0, 0), batch.slice(5, 1)])))
+    assert [p.num_rows for p in parts] == [packing.BATCH_ROWS, packing.BATCH_ROWS, 3, 1]
+    assert pa.Table.from_batches(parts).column("row").to_pylist() == [*range(batch.num_rows), 5]
+
+
 def test_copies_under_one_id_share_no_window_while_others_are_left():
     pieces = packing.fill([[0, 1, 2], [3], [4], [5]], [7, 7, 8, 9, 10, 11], [600, 600, 600, 600, 600, 600], window=1200)
     windows = defaultdict(list)
